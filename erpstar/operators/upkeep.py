@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erpstar import schemas
+from erpstar.functions import code_key
 from erpstar.functions.clock import DEFAULT_AS_OF, ts_lit
 from erpstar.operators.keys import surrogate_keys
 
@@ -68,18 +69,59 @@ def append_rows(existing: DataFrame, rows: DataFrame, table: str,
 
 
 def insert_if_absent(existing: DataFrame, candidates: DataFrame, keys: list[str],
-                     existing_filter: Column | None = None) -> DataFrame:
-    """Candidates (de-duplicated on ``keys``) that no existing row matches
-    on ``keys``, nulls equal to nulls.  ``existing_filter`` limits which
-    existing rows count (e.g. only active rules)."""
+                     existing_filter: Column | None = None,
+                     collated: tuple[str, ...] = ()) -> DataFrame:
+    """Candidates (one per key) that no existing row matches on ``keys``,
+    nulls equal to nulls.  ``existing_filter`` limits which existing rows
+    count (e.g. only active rules); keys in ``collated`` compare ignoring
+    case, accents and trailing spaces."""
+    def key_cols(df: DataFrame, prefix: str) -> list[Column]:
+        return [(code_key(k) if k in collated else F.col(k)).alias(f"{prefix}{i}")
+                for i, k in enumerate(keys)]
+
     ex = existing if existing_filter is None else existing.filter(existing_filter)
-    ex = ex.select(*[F.col(k).alias(f"_x_{k}") for k in keys]).distinct()
-    cand = candidates.dropDuplicates(keys)
+    ex = ex.select(*key_cols(ex, "_x")).distinct()
+    cand = candidates.select("*", *key_cols(candidates, "_c"))
+    # one candidate per key: the first in the candidates' column order
+    order = [f"_c{i}" for i in range(len(keys))]
+    cand = cand.dropDuplicates(order)
     cond = None
-    for k in keys:
-        c = cand[k].eqNullSafe(ex[f"_x_{k}"])
+    for i in range(len(keys)):
+        c = cand[f"_c{i}"].eqNullSafe(ex[f"_x{i}"])
         cond = c if cond is None else cond & c
-    return cand.join(ex, cond, "left_anti")
+    return cand.join(ex, cond, "left_anti").drop(*order)
+
+
+def own_interval(kind: str = "kind") -> Column:
+    """The interval column of a rule's own kind."""
+    k = F.col(kind)
+    out = None
+    for name, column in schemas.RULE_KINDS.items():
+        out = (F.when(k == name, F.col(column)) if out is None
+               else out.when(k == name, F.col(column)))
+    return out
+
+
+def new_rules(rules: DataFrame, candidates: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Candidate rules to insert: those without an active rule of the same
+    task, kind and own-kind interval (nulls equal), repeats inserted once;
+    with new ids and defaults (active 1, created at ``as_of``)."""
+    cand = fill_defaults(candidates, "maintenance_rules", as_of).withColumn(
+        "_interval", own_interval())
+    ex = rules.withColumn("_interval", own_interval())
+    fresh = insert_if_absent(ex, cand, ["task_id", "kind", "_interval"],
+                             F.col("active") == 1).drop("_interval")
+    return append_rows(rules, fresh, "maintenance_rules", as_of)
+
+
+def record_completions(events: DataFrame, completions: DataFrame,
+                       as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Completions to append, stamped ``as_of``: task_id,
+    done_by_operator_id and notes from ``completions``, a new id each.
+    No duplicate check: recording the same input twice appends twice."""
+    rows = completions.select("task_id", "done_by_operator_id", "notes",
+                              ts_lit(as_of).alias("done_at"))
+    return append_rows(events, rows, "maintenance_events", as_of)
 
 
 def delete_where(table: DataFrame, predicate: Column) -> DataFrame:

@@ -91,10 +91,17 @@ class RunResult:
 COUNTER_SCHEMA = "rows_found bigint, distinct_recipients bigint, sent bigint, skipped bigint"
 
 
-def _log_rows(spark: SparkSession, rows: DataFrame, store: TableStore) -> DataFrame:
-    existing = store.read(LOG_TABLE)
-    keyed = with_new_ids(rows, existing)
-    return keyed.select("id", "task_id", "recipient_email", "sent_at", "subject", "reason")
+def append_log(store: TableStore, rows: DataFrame) -> DataFrame:
+    """Append notification rows (task_id, recipient_email, sent_at,
+    subject, reason) to the store's log with new ids; returns them."""
+    keyed = with_new_ids(rows, store.read(LOG_TABLE)).select(
+        "id", "task_id", "recipient_email", "sent_at", "subject", "reason")
+    return store.append(LOG_TABLE, keyed)
+
+
+def log_delivered(store: TableStore, delivered: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Log one row per (task, recipient) of each delivered owner digest."""
+    return append_log(store, N.notification_rows(delivered, as_of))
 
 
 def reminder_run(spark: SparkSession, t: MaintenanceTables, store: TableStore,
@@ -142,7 +149,7 @@ def reminder_run(spark: SparkSession, t: MaintenanceTables, store: TableStore,
             rows = kept.select("task_id", F.col("recipient").alias("recipient_email"),
                                ts_lit(as_of).alias("sent_at"), "subject",
                                F.lit(N.REASON_DUE).alias("reason"))
-        logged = store.append(LOG_TABLE, _log_rows(spark, rows, store))
+        logged = append_log(store, rows)
     if mode == "owner":
         counts = (n_due, k, sent, failed)
     else:

@@ -49,6 +49,10 @@ class FileSystem:
         fs, p = self._path(path)
         return bool(fs.exists(p))
 
+    def is_dir(self, path: str) -> bool:
+        fs, p = self._path(path)
+        return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
     def touch(self, path: str) -> None:
         fs, p = self._path(path)
         fs.create(p, False).close()
