@@ -188,16 +188,25 @@ def schedule_forecast(tasks: DataFrame, rules: DataFrame, events: DataFrame,
     """Every active task's due times up to as_of + horizon_days, assuming
     each occurrence is completed exactly when due.
 
-    The occurrences of one task are generated inside one row by folding
-    over at most ``horizon_days + 1`` steps (no rule moves time forward by
-    less than a day), then exploded.
+    The occurrences of one task are generated inside its row by folding
+    over a per-task number of steps, then exploded.  The number is exact,
+    not a cap: a step moves time forward by at least the task's smallest
+    interval (a month step by at least 28 days), so a task starting at
+    ``first`` can have at most (end - first) / smallest + 1 occurrences
+    up to ``end``; the fold stops early once a step passes ``end``.
     """
-    end = ts_lit(as_datetime(as_of) + dt.timedelta(days=horizon_days))
+    end_dt = as_datetime(as_of) + dt.timedelta(days=horizon_days)
+    end = ts_lit(end_dt)
     t = active(tasks).select(F.col("id").alias("task_id"), "created_at")
     base = (t.join(rule_steps(rules), "task_id").join(last_done(events), "task_id", "left"))
     first = earliest_step(F.coalesce("last_done_at", "created_at"), F.col("steps"))
     base = base.select("task_id", "steps", first.alias("_first")).filter(
         F.col("_first").isNotNull())
+    smallest = F.array_min(F.transform(
+        "steps", lambda r: F.when(r["n_months"] != 0, r["n_months"] * 28).otherwise(r["n_days"])))
+    span_days = F.timestamp_diff("SECOND", F.col("_first"), end) / 86400.0
+    n_steps = (F.when((smallest > 0) & (span_days > 0), F.ceil(span_days / smallest) + 1)
+               .otherwise(F.lit(1)).cast("int"))
 
     def step(acc, _i):
         last = F.element_at(acc["dates"], -1)
@@ -208,7 +217,7 @@ def schedule_forecast(tasks: DataFrame, rules: DataFrame, events: DataFrame,
 
     init = F.struct(F.array(F.col("_first")).alias("dates"),
                     (F.col("_first") > end).alias("stop"))
-    dates = F.aggregate(F.sequence(F.lit(1), F.lit(horizon_days + 1)), init, step)["dates"]
+    dates = F.aggregate(F.sequence(F.lit(1), n_steps), init, step)["dates"]
     return (base.select("task_id", F.posexplode(dates).alias("_pos", "due_at"))
             .filter(F.col("due_at") <= end)
             .select("task_id", (F.col("_pos") + 1).cast("int").alias("occurrence"), "due_at"))
