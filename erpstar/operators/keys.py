@@ -121,3 +121,34 @@ def row_ids(df: DataFrame, name: str = "fact_id") -> DataFrame:
     Values are not dense; they are fixed once the table is written.
     """
     return df.withColumn(name, F.monotonically_increasing_id() + 1)
+
+
+def global_positions(df: DataFrame, order: list[str], name: str = "position",
+                     partitions: int | None = None) -> DataFrame:
+    """``df`` plus ``name``, each row's 1-based place in the total order
+    of ``order`` (ties broken by the remaining columns), without a
+    single-partition window.
+
+    Rows are range-partitioned on the order, the partition id is fixed by
+    a reliable checkpoint, one small job counts rows per partition (a list
+    of ``partitions`` numbers reaches the driver), and each partition's
+    start is a literal in the position expression.
+    """
+    tie_break = [c for c in df.columns if c not in order]
+    cols = order + tie_break
+    n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
+    ranged = (df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in cols])
+              .withColumn("_p", F.spark_partition_id())
+              .checkpoint())
+    sizes = [0] * n
+    for row in ranged.groupBy("_p").agg(F.count(F.lit(1)).alias("_n")).collect():
+        sizes[row._p] = row._n
+    starts, total = [], 0
+    for size in sizes:
+        starts.append(total)
+        total += size
+    start = F.element_at(F.array(*[F.lit(s) for s in starts]).cast("array<bigint>"),
+                         F.col("_p") + 1)
+    pos = F.row_number().over(Window.partitionBy("_p").orderBy(
+        *[F.col(c).asc_nulls_first() for c in cols]))
+    return ranged.withColumn(name, start + pos).drop("_p")
