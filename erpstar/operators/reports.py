@@ -70,17 +70,19 @@ def _code_attr(dim: DataFrame, prefix: str) -> DataFrame:
 
 def article_groups(dim_article: DataFrame, dim_art_group: DataFrame,
                    dim_art_class: DataFrame | None,
-                   broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                   broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                   dim_rows: dict[str, int] | None = None) -> DataFrame:
     """article_key with its group's and class's code and description,
     matched on the article's gruppo and classe ignoring case, accents and
     trailing spaces."""
     a = dim_article.select("article_key", code_key("gruppo").alias("_g"),
                            code_key("classe").alias("_c"))
-    g = maybe_broadcast(_code_attr(dim_art_group, "art_group"), broadcast_rows)
+    g = _side(_code_attr(dim_art_group, "art_group"), "dim_art_group", broadcast_rows, dim_rows)
     out = a.join(g, a["_g"] == g["_art_group_k"], "left")
     cols = ["article_key", "art_group_code", "art_group_descr"]
     if dim_art_class is not None:
-        c = maybe_broadcast(_code_attr(dim_art_class, "art_class"), broadcast_rows)
+        c = _side(_code_attr(dim_art_class, "art_class"), "dim_art_class", broadcast_rows,
+                  dim_rows)
         out = out.join(c, out["_c"] == c["_art_class_k"], "left")
         cols += ["art_class_code", "art_class_descr"]
     return out.select(cols)
@@ -88,17 +90,20 @@ def article_groups(dim_article: DataFrame, dim_art_group: DataFrame,
 
 def sales_by_month_group_class(fact: DataFrame, dim_article: DataFrame,
                                dim_art_group: DataFrame, dim_art_class: DataFrame,
-                               broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                               broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                               dim_rows: dict[str, int] | None = None) -> DataFrame:
     """Lines, quantity and euro amount per month, article group and class."""
     by = ["art_group_code", "art_group_descr", "art_class_code", "art_class_descr"]
     partial = monthly_partials(fact, ["article_key"])
-    attrs = article_groups(dim_article, dim_art_group, dim_art_class, broadcast_rows)
-    joined = partial.join(maybe_broadcast(attrs, broadcast_rows), "article_key", "left")
+    attrs = article_groups(dim_article, dim_art_group, dim_art_class, broadcast_rows, dim_rows)
+    joined = partial.join(_side(attrs, "dim_article", broadcast_rows, dim_rows),
+                          "article_key", "left")
     return _finish(_resum(joined, by), by)
 
 
 def sales_by_month_customer(fact: DataFrame, dim_customer: DataFrame,
-                            broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                            broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                            dim_rows: dict[str, int] | None = None) -> DataFrame:
     """Lines, quantity and euro amount per month and customer; lines of
     unknown customers form one null-customer row per month."""
     partial = monthly_partials(fact, ["customer_key"])
@@ -110,28 +115,41 @@ def sales_by_month_customer(fact: DataFrame, dim_customer: DataFrame,
           "provincia"]
     # one partial row per (month, customer key) and customer keys are unique,
     # so the lookup needs no second aggregation
-    joined = partial.join(maybe_broadcast(cust, broadcast_rows), "customer_key", "left")
+    joined = partial.join(_side(cust, "dim_customer", broadcast_rows, dim_rows),
+                          "customer_key", "left")
     return _finish(joined, by)
 
 
-def sales_by_month_tipodoc(fact: DataFrame, dim_tipodoc: DataFrame) -> DataFrame:
+def sales_by_month_tipodoc(fact: DataFrame, dim_tipodoc: DataFrame,
+                           broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                           dim_rows: dict[str, int] | None = None) -> DataFrame:
     """Lines, quantity and euro amount per month, fiscal type and direction."""
     partial = monthly_partials(fact, ["tipodoc_key"])
-    t = F.broadcast(dim_tipodoc.select("tipodoc_key", "tipo_fiscale", "direction"))
+    t = _side(dim_tipodoc.select("tipodoc_key", "tipo_fiscale", "direction"), "dim_tipodoc",
+              broadcast_rows, dim_rows)
     by = ["tipo_fiscale", "direction"]
     return _finish(_resum(partial.join(t, "tipodoc_key", "left"), by), by)
 
 
-def sales_by_month_warehouse(fact: DataFrame, dim_warehouse: DataFrame) -> DataFrame:
+def sales_by_month_warehouse(fact: DataFrame, dim_warehouse: DataFrame,
+                             broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                             dim_rows: dict[str, int] | None = None) -> DataFrame:
     """Lines, quantity and euro amount per month and departure warehouse."""
     partial = monthly_partials(fact, ["warehouse_key"])
-    w = F.broadcast(dim_warehouse.select(
+    w = _side(dim_warehouse.select(
         "warehouse_key", F.col("codice").alias("warehouse_code"),
-        F.col("descrizion").alias("warehouse_descr")))
+        F.col("descrizion").alias("warehouse_descr")), "dim_warehouse", broadcast_rows, dim_rows)
     by = ["warehouse_code", "warehouse_descr"]
     return _finish(_resum(partial.join(w, "warehouse_key", "left"), by), by)
 
 
+def _side(df: DataFrame, dim: str, broadcast_rows: int,
+          dim_rows: dict[str, int] | None) -> DataFrame:
+    """A dimension-sized join side, broadcast when the dimension's known
+    (or counted) row count is at most ``broadcast_rows``."""
+    return maybe_broadcast(df, broadcast_rows, (dim_rows or {}).get(dim))
+
+
 def _date_of_key(key: Column) -> Column:
     return F.make_date(F.floor(key / 10000), F.pmod(F.floor(key / 100), F.lit(100)),
                        F.pmod(key, F.lit(100)))
@@ -140,7 +158,8 @@ def _date_of_key(key: Column) -> Column:
 def fact_docrig_detail(fact: DataFrame, dim_customer: DataFrame, dim_article: DataFrame,
                        dim_art_group: DataFrame, dim_art_class: DataFrame,
                        dim_warehouse: DataFrame, dim_tipodoc: DataFrame,
-                       broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                       broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                       dim_rows: dict[str, int] | None = None) -> DataFrame:
     """One flat row per fact row with its dimension attributes and the euro
     amount; undated rows included."""
     cust = dim_customer.select(
@@ -151,7 +170,8 @@ def fact_docrig_detail(fact: DataFrame, dim_customer: DataFrame, dim_article: Da
         "article_key", F.col("codicearti").alias("article_code"),
         F.col("descrizion").alias("article_descr"), F.col("unmisura").alias("article_um"),
         F.col("gruppo").alias("article_group_code"), F.col("classe").alias("article_class_code"))
-    groups = article_groups(dim_article, dim_art_group, dim_art_class, broadcast_rows).select(
+    groups = article_groups(dim_article, dim_art_group, dim_art_class, broadcast_rows,
+                            dim_rows).select(
         "article_key", F.col("art_group_descr").alias("article_group_descr"),
         F.col("art_class_descr").alias("article_class_descr"))
     art = art.join(groups, "article_key", "left")
@@ -163,9 +183,11 @@ def fact_docrig_detail(fact: DataFrame, dim_customer: DataFrame, dim_article: Da
         F.col("tipo_fiscale").alias("tipodoc_tipo_fiscale"),
         F.col("direction").alias("tipodoc_direction"))
     f = fact
-    for dim, key in ((cust, "customer_key"), (art, "article_key"), (wh, "warehouse_key"),
-                     (td, "tipodoc_key")):
-        f = f.join(maybe_broadcast(dim, broadcast_rows), key, "left")
+    for dim, key, name in ((cust, "customer_key", "dim_customer"),
+                           (art, "article_key", "dim_article"),
+                           (wh, "warehouse_key", "dim_warehouse"),
+                           (td, "tipodoc_key", "dim_tipodoc")):
+        f = f.join(_side(dim, name, broadcast_rows, dim_rows), key, "left")
     dk, vk = F.col("doc_date_key"), F.col("deliv_date_key")
     return f.select(
         "tipodoc", "esanno", "numerodoc", "numeroriga",
@@ -189,7 +211,8 @@ def fact_docrig_detail(fact: DataFrame, dim_customer: DataFrame, dim_article: Da
 
 def top_customers_by_year(fact: DataFrame, dim_customer: DataFrame, top_n: int = 10,
                           buckets: int = 64,
-                          broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                          broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                          dim_rows: dict[str, int] | None = None) -> DataFrame:
     """Per calendar year the ``top_n`` known customers by euro amount.
 
     Ranked in two rounds so no single task sorts a whole year: first
@@ -203,7 +226,7 @@ def top_customers_by_year(fact: DataFrame, dim_customer: DataFrame, top_n: int =
            .filter(F.col("amount_eur").isNotNull()))
     cust = dim_customer.select("customer_key", F.col("codice").alias("customer_code"),
                                F.col("descrizion").alias("customer_name"))
-    per = per.join(maybe_broadcast(cust, broadcast_rows), "customer_key")
+    per = per.join(_side(cust, "dim_customer", broadcast_rows, dim_rows), "customer_key")
     order = [F.col("amount_eur").desc(), F.col("customer_code").asc()]
     bucket = F.pmod(F.xxhash64("customer_key"), F.lit(buckets))
     local = (per.withColumn("_b", bucket)
@@ -269,16 +292,17 @@ def approx_distinct_customers_by_month(fact: DataFrame, rsd: float = 0.01) -> Da
 
 def approx_amount_quantiles_by_group(fact: DataFrame, dim_article: DataFrame,
                                      dim_art_group: DataFrame, accuracy: int = 10000,
-                                     broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                                     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                                     dim_rows: dict[str, int] | None = None) -> DataFrame:
     """Per article group: line count and approximate 50th, 90th and 99th
     percentiles of the euro line amount.  The sketch merges map-side, so a
     hot group costs no more than any other; its rank error is at most
     n / accuracy."""
-    groups = article_groups(dim_article, dim_art_group, None, broadcast_rows)
+    groups = article_groups(dim_article, dim_art_group, None, broadcast_rows, dim_rows)
     amount = amount_eur()
     lines = (fact.select("article_key", amount.alias("amount"))
              .filter(F.col("amount").isNotNull())
-             .join(maybe_broadcast(groups, broadcast_rows), "article_key", "left"))
+             .join(_side(groups, "dim_article", broadcast_rows, dim_rows), "article_key", "left"))
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
     return (lines.groupBy("art_group_code")
             .agg(F.count(F.lit(1)).alias("lines"), q.alias("_q"))
@@ -290,11 +314,13 @@ def approx_amount_quantiles_by_group(fact: DataFrame, dim_article: DataFrame,
 
 def monthly_group_amounts(fact: DataFrame, dim_article: DataFrame,
                           dim_art_group: DataFrame,
-                          broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                          broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                          dim_rows: dict[str, int] | None = None) -> DataFrame:
     """Euro amount per (yyyymm, article group code) over dated lines."""
     partial = monthly_partials(fact, ["article_key"])
-    groups = article_groups(dim_article, dim_art_group, None, broadcast_rows)
-    joined = partial.join(maybe_broadcast(groups, broadcast_rows), "article_key", "left")
+    groups = article_groups(dim_article, dim_art_group, None, broadcast_rows, dim_rows)
+    joined = partial.join(_side(groups, "dim_article", broadcast_rows, dim_rows),
+                          "article_key", "left")
     return _resum(joined, ["art_group_code"]).select("_month_key", "art_group_code",
                                                      "amount_eur")
 
@@ -306,7 +332,8 @@ def _month_index(month_key: Column) -> Column:
 
 def monthly_amount_forecast(fact: DataFrame, dim_article: DataFrame, dim_art_group: DataFrame,
                             horizon_months: int = 3, history_months: int = 24,
-                            through_month: int | None = None) -> DataFrame:
+                            through_month: int | None = None,
+                            dim_rows: dict[str, int] | None = None) -> DataFrame:
     """Forecast each article group's euro amount for the months after the
     history.
 
@@ -316,10 +343,14 @@ def monthly_amount_forecast(fact: DataFrame, dim_article: DataFrame, dim_art_gro
     zero.  The fit uses only sums per group, so it is one aggregation; the
     forecast for month h after the history is intercept + slope * t.
     """
-    amounts = monthly_group_amounts(fact, dim_article, dim_art_group)
+    amounts = monthly_group_amounts(fact, dim_article, dim_art_group, dim_rows=dim_rows)
     idx = _month_index(F.col("_month_key"))
-    last = (F.lit(_month_index(F.lit(through_month))) if through_month is not None
-            else F.max(idx).over(Window.partitionBy()))
+    if through_month is None:
+        # the latest dated month: one number from a map-side aggregate
+        through_month = amounts.agg(F.max("_month_key")).first()[0]
+        if through_month is None:
+            through_month = 0
+    last = _month_index(F.lit(through_month))
     hist = amounts.withColumn("_t", idx).withColumn("_last", last)
     hist = hist.filter((F.col("_t") > F.col("_last") - history_months)
                        & (F.col("_t") <= F.col("_last")))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,10 +41,33 @@ FACT_INPUTS = {
 }
 
 
+class StagingTables(Mapping):
+    """The staging tables under a root, each opened with its declared
+    schema on first use, so a report touches only the tables it needs."""
+
+    def __init__(self, spark: SparkSession, root: str, names: list[str]):
+        self.spark, self.root, self.names = spark, root, list(names)
+        self._open: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self.names:
+            raise KeyError(name)
+        if name not in self._open:
+            self._open[name] = scan_table(self.spark, self.root, name)
+        return self._open[name]
+
+    def __iter__(self):
+        return iter(self.names)
+
+    def __len__(self) -> int:
+        return len(self.names)
+
+
 def read_staging(spark: SparkSession, root: str,
-                 names: list[str] | None = None) -> dict[str, DataFrame]:
-    """The staging tables under ``root`` with their declared schemas."""
-    return {n: scan_table(spark, root, n) for n in (names or STAGING_TABLES)}
+                 names: list[str] | None = None) -> StagingTables:
+    """The staging tables under ``root`` with their declared schemas,
+    opened lazily."""
+    return StagingTables(spark, root, names or STAGING_TABLES)
 
 
 def build_dimension(name: str, staging: dict[str, DataFrame], spark: SparkSession,
@@ -69,16 +93,19 @@ def build_fact(name: str, staging: dict[str, DataFrame], dims, start: dt.date =
                           dim_rows=dim_rows)
 
 
-def build_view(name: str, tables: dict[str, DataFrame]) -> DataFrame:
+def build_view(name: str, tables, dim_rows: dict[str, int] | None = None) -> DataFrame:
+    """A reporting view over the given tables; ``dim_rows`` holds known
+    dimension row counts for the broadcast decisions."""
     t = tables
     if name == "sales_by_month_group_class":
         return R.sales_by_month_group_class(t["fact_docrig"], t["dim_article"],
-                                            t["dim_art_group"], t["dim_art_class"])
+                                            t["dim_art_group"], t["dim_art_class"],
+                                            dim_rows=dim_rows)
     if name == "sales_by_month_customer":
-        return R.sales_by_month_customer(t["fact_docrig"], t["dim_customer"])
+        return R.sales_by_month_customer(t["fact_docrig"], t["dim_customer"], dim_rows=dim_rows)
     return R.fact_docrig_detail(t["fact_docrig"], t["dim_customer"], t["dim_article"],
                                 t["dim_art_group"], t["dim_art_class"], t["dim_warehouse"],
-                                t["dim_tipodoc"])
+                                t["dim_tipodoc"], dim_rows=dim_rows)
 
 
 class Warehouse:
@@ -114,7 +141,7 @@ class Warehouse:
                 self.prepare(FACT_INPUTS[name])
                 df = build_fact(name, self.staging, self, self.start, self.end, self.rows)
             else:
-                df = build_view(name, self)
+                df = build_view(name, self, self.rows)
             self._built[name] = df
         return self._built[name]
 
@@ -152,7 +179,7 @@ def refresh_warehouse(spark: SparkSession, staging_root: str, target_root: str,
         store.write(snap, name, df)
         written[name] = store.read(name, snap)
     store.publish(snap)
-    views = {name: build_view(name, written) for name in VIEWS}
+    views = {name: build_view(name, written, rows) for name in VIEWS}
     if register_views:
         for name, df in views.items():
             df.createOrReplaceTempView(name)

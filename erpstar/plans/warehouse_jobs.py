@@ -93,17 +93,17 @@ def fact_docrig_detail(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_by_month_tipodoc(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
-    return R.sales_by_month_tipodoc(w["fact_docrig"], w["dim_tipodoc"])
+    return R.sales_by_month_tipodoc(w["fact_docrig"], w["dim_tipodoc"], dim_rows=w.rows)
 
 
 def sales_by_month_warehouse(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
-    return R.sales_by_month_warehouse(w["fact_docrig"], w["dim_warehouse"])
+    return R.sales_by_month_warehouse(w["fact_docrig"], w["dim_warehouse"], dim_rows=w.rows)
 
 
 def top_customers_by_year(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
-    return R.top_customers_by_year(w["fact_docrig"], w["dim_customer"])
+    return R.top_customers_by_year(w["fact_docrig"], w["dim_customer"], dim_rows=w.rows)
 
 
 def delivery_lead_time_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -127,14 +127,15 @@ def approx_amount_quantiles_by_group(spark: SparkSession, root: str) -> DataFram
     w.prepare(["dim_customer", "dim_article", "dim_warehouse", "dim_art_group",
                "dim_art_class"])
     return R.approx_amount_quantiles_by_group(w["fact_docrig"], w["dim_article"],
-                                              w["dim_art_group"])
+                                              w["dim_art_group"], dim_rows=w.rows)
 
 
 def monthly_amount_forecast(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
     w.prepare(["dim_customer", "dim_article", "dim_warehouse", "dim_art_group",
                "dim_art_class"])
-    return R.monthly_amount_forecast(w["fact_docrig"], w["dim_article"], w["dim_art_group"])
+    return R.monthly_amount_forecast(w["fact_docrig"], w["dim_article"], w["dim_art_group"],
+                                     dim_rows=w.rows)
 
 
 def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
