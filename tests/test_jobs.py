@@ -125,3 +125,19 @@ def test_approximate_distinct_counts_stay_close(spark, data_root):
         month, notices, n = truth[r.month]
         assert r.notices == notices
         assert abs(r.recipients - n) <= max(2, 0.05 * n)
+
+
+def test_reports_do_not_depend_on_partitioning(spark, data_root):
+    from compare import spark_rows
+    root = small(data_root)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("3", "29"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append((spark_rows(W.sales_by_month_customer(spark, root)),
+                            spark_rows(W.top_customers_by_year(spark, root)),
+                            spark_rows(M.next_due(spark, root))))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
