@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erpstar.functions import CALENDAR_END, CALENDAR_START, clean_code, code_key, is_blank
-from erpstar.operators.keys import (DEFAULT_BUCKETS, KeyedTable, bucket_counts,
+from erpstar.operators.keys import (KeyedTable, bucket_counts, default_buckets,
                                     bucket_counts_many,
                                     number_rows)
 from erpstar.sources.tables import apply_schema
@@ -97,7 +97,7 @@ def build_dimension_keyed(staging: DataFrame, spec: DimensionSpec,
     typed = apply_schema(staging, spec.source)
     nk = list(spec.natural_key)
     extra = duplicate_code_rows(typed, nk) if check else None
-    sizes, dups = bucket_counts(typed, nk, DEFAULT_BUCKETS, extra)
+    sizes, dups = bucket_counts(typed, nk, default_buckets(typed), extra)
     if dups:
         raise DuplicateKeyError(
             f"{spec.source}: duplicate natural key {tuple(nk)}: {[r._s for r in dups]}")
@@ -116,7 +116,7 @@ def build_dimensions_keyed(staging: dict[str, DataFrame], names: list[str],
         nk = list(spec.natural_key)
         typed[name] = apply_schema(staging[spec.source], spec.source)
         requests[name] = (typed[name], nk, duplicate_code_rows(typed[name], nk) if check else None)
-    counted = bucket_counts_many(requests, DEFAULT_BUCKETS)
+    counted = bucket_counts_many(requests)
     out = {}
     for name in names:
         spec = DIMENSIONS[name]
@@ -191,7 +191,7 @@ def dim_tipodoc_keyed(doctes: DataFrame) -> KeyedTable:
     types = (spellings.groupBy(code_key("tipodoc").alias("_k"))
              .agg(F.min(clean_code("tipodoc")).alias("tipodoc"))
              .select("tipodoc"))
-    sizes, _ = bucket_counts(types, ["tipodoc"], DEFAULT_BUCKETS)
+    sizes, _ = bucket_counts(types, ["tipodoc"], default_buckets(types))
     keyed = number_rows(types, ["tipodoc"], "tipodoc_key", sizes)
     tipo, direction, is_order, is_invoice, is_ddt = classify_tipodoc(F.col("tipodoc"))
     return KeyedTable(keyed.df.select(

@@ -21,6 +21,16 @@ DEFAULT_BUCKETS = 1024
 INT_MAX = 2**31 - 1
 
 
+def default_buckets(df: DataFrame) -> int:
+    """Buckets for numbering ``df``: at least 1,024, and four per core of
+    the cluster so every core takes part in the numbering."""
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+    except (AttributeError, NotImplementedError):
+        cores = 0
+    return max(DEFAULT_BUCKETS, 4 * cores)
+
+
 @dataclass
 class KeyedTable:
     df: DataFrame
@@ -55,13 +65,15 @@ def bucket_counts(df: DataFrame, natural_key: list[str], buckets: int,
 
 
 def bucket_counts_many(requests: dict[str, tuple[DataFrame, list[str], DataFrame | None]],
-                       buckets: int = DEFAULT_BUCKETS) -> dict[str, tuple[list[int], list]]:
+                       buckets: int | None = None) -> dict[str, tuple[list[int], list]]:
     """:func:`bucket_counts` for several tables in a single job.
 
     ``requests`` maps a name to (table, natural key, diagnostic frame or
     None); the result maps it to (per-bucket counts, diagnostic rows).
     """
     union = None
+    if buckets is None:
+        buckets = max([default_buckets(df) for df, _, _ in requests.values()] or [DEFAULT_BUCKETS])
     for name, (df, natural_key, extra) in requests.items():
         part = (df.groupBy(_bucket(natural_key, buckets).alias("_b"))
                 .agg(F.count(F.lit(1)).alias("_n"))
@@ -106,12 +118,12 @@ def number_rows(df: DataFrame, natural_key: list[str], name: str, sizes: list[in
 
 
 def surrogate_keys(df: DataFrame, natural_key: list[str], name: str, offset: int = 0,
-                   key_type: str = "int", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                   key_type: str = "int", buckets: int | None = None) -> DataFrame:
     """Every row of ``df`` plus ``name``, a distinct key above ``offset``.
 
     With ``key_type='int'`` the job raises if a key would not fit 32 bits.
     """
-    sizes, _ = bucket_counts(df, natural_key, buckets)
+    sizes, _ = bucket_counts(df, natural_key, buckets or default_buckets(df))
     return number_rows(df, natural_key, name, sizes, offset, key_type).df
 
 
