@@ -15,7 +15,8 @@ import datetime as dt
 import time
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from erpstar.functions import CALENDAR_END, CALENDAR_START
 from erpstar.operators import dimensions as D
@@ -175,15 +176,17 @@ def refresh_warehouse(spark: SparkSession, staging_root: str, target_root: str,
         store.write(snap, name, keyed.df)
         written[name], rows[name] = store.read(name, snap), keyed.rows
     for name in FACT_TABLES:
+        # the row count is observed while the fact is written, not re-read
+        seen = Observation(name)
         df = build_fact(name, staging, written, start, end, rows)
-        store.write(snap, name, df)
-        written[name] = store.read(name, snap)
+        store.write(snap, name, df.observe(seen, F.count(F.lit(1)).alias("rows")))
+        written[name], rows[name] = store.read(name, snap), seen.get["rows"]
     store.publish(snap)
     views = {name: build_view(name, written, rows) for name in VIEWS}
     if register_views:
         for name, df in views.items():
             df.createOrReplaceTempView(name)
-    counts = [(n, "table", written[n].count()) for n in DIMENSION_TABLES + FACT_TABLES]
+    counts = [(n, "table", rows[n]) for n in DIMENSION_TABLES + FACT_TABLES]
     counts += [(n, "view", views[n].count()) for n in VIEWS]
     summary = {"snapshot": snap, "objects": len(counts), "elapsed_sec": round(time.time() - t0, 3)}
     result = spark.createDataFrame(counts, "object string, kind string, rows bigint")
