@@ -73,12 +73,24 @@ FACT_DOCRIG_COLUMNS = [
     "eurocambio"]
 
 
-def fact_docrig(docrig: DataFrame, doctes: DataFrame, dim_customer: DataFrame,
-                dim_article: DataFrame, dim_warehouse: DataFrame, dim_tipodoc: DataFrame,
-                start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
-                broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                dim_rows: dict[str, int] | None = None) -> DataFrame:
-    """Document-line fact: lines joined to headers, keys looked up."""
+# Dimension keys of a document line: line or header code, dimension, and
+# the dimension's code column.
+DOCRIG_LOOKUPS = {
+    "customer_key": ("codicecf", "dim_customer", "codice"),
+    "article_key": ("codicearti", "dim_article", "codicearti"),
+    "warehouse_key": ("magpartenz", "dim_warehouse", "codice"),
+    "tipodoc_key": ("tipodoc", "dim_tipodoc", "tipodoc"),
+}
+
+
+def docrig_lines(docrig: DataFrame, doctes: DataFrame, dims, keys: list[str],
+                 start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
+                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                 dim_rows: dict[str, int] | None = None) -> DataFrame:
+    """Lines joined to their headers, with calendar keys and only the
+    dimension keys in ``keys`` looked up (a subset of
+    :data:`DOCRIG_LOOKUPS`).  A report that needs one key then pays for
+    one lookup join instead of four; the rows are those of the fact."""
     rows = dim_rows or {}
     header_cols = ["datadoc", "dataconseg", "codicecf", "valuta", "cambio", "eurocambio"]
     f = header_join(docrig, doctes, header_cols)
@@ -87,15 +99,24 @@ def fact_docrig(docrig: DataFrame, doctes: DataFrame, dim_customer: DataFrame,
          .withColumnRenamed("_h_codicecf", "codicecf")
          .withColumnRenamed("_h_valuta", "valuta")
          .withColumnRenamed("_h_cambio", "cambio")
-         .withColumnRenamed("_h_eurocambio", "eurocambio"))
-    f = code_lookup(f, "codicecf", dim_customer, "codice", "customer_key", "customer_key",
-                    broadcast_rows, rows.get("dim_customer"))
-    f = code_lookup(f, "codicearti", dim_article, "codicearti", "article_key", "article_key",
-                    broadcast_rows, rows.get("dim_article"))
-    f = code_lookup(f, "magpartenz", dim_warehouse, "codice", "warehouse_key",
-                    "warehouse_key", broadcast_rows, rows.get("dim_warehouse"))
-    f = code_lookup(f, "tipodoc", dim_tipodoc, "tipodoc", "tipodoc_key", "tipodoc_key",
-                    broadcast_rows, rows.get("dim_tipodoc"))
+         .withColumnRenamed("_h_eurocambio", "eurocambio")
+         .drop("_h_datadoc", "_h_dataconseg"))
+    for key in keys:
+        code, dim, dim_code = DOCRIG_LOOKUPS[key]
+        f = code_lookup(f, code, dims[dim], dim_code, key, key, broadcast_rows, rows.get(dim))
+    return f
+
+
+def fact_docrig(docrig: DataFrame, doctes: DataFrame, dim_customer: DataFrame,
+                dim_article: DataFrame, dim_warehouse: DataFrame, dim_tipodoc: DataFrame,
+                start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
+                broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                dim_rows: dict[str, int] | None = None) -> DataFrame:
+    """Document-line fact: lines joined to headers, keys looked up."""
+    dims = {"dim_customer": dim_customer, "dim_article": dim_article,
+            "dim_warehouse": dim_warehouse, "dim_tipodoc": dim_tipodoc}
+    f = docrig_lines(docrig, doctes, dims, list(DOCRIG_LOOKUPS), start, end, broadcast_rows,
+                     dim_rows)
     return row_ids(f, "fact_id").select(FACT_DOCRIG_COLUMNS)
 
 

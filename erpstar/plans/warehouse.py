@@ -133,6 +133,15 @@ class Warehouse:
         for n in names:
             self[n]
 
+    def lines(self, keys: list[str]) -> DataFrame:
+        """Document lines with calendar keys and only the given dimension
+        keys looked up (the fact itself when it is already built)."""
+        if "fact_docrig" in self._built:
+            return self._built["fact_docrig"]
+        self.prepare([FA.DOCRIG_LOOKUPS[k][1] for k in keys])
+        return FA.docrig_lines(self.staging["docrig"], self.staging["doctes"], self, keys,
+                               self.start, self.end, dim_rows=self.rows)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._built:
             if name in DIMENSION_TABLES:

@@ -75,13 +75,15 @@ def fact_magmov(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_by_month_group_class(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
-    w.prepare(["dim_customer", "dim_article", "dim_warehouse", "dim_art_group",
-               "dim_art_class"])
-    return w["sales_by_month_group_class"]
+    w.prepare(["dim_article", "dim_art_group", "dim_art_class"])
+    return R.sales_by_month_group_class(w.lines(["article_key"]), w["dim_article"],
+                                        w["dim_art_group"], w["dim_art_class"], dim_rows=w.rows)
 
 
 def sales_by_month_customer(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root)["sales_by_month_customer"]
+    w = _wh(spark, root)
+    return R.sales_by_month_customer(w.lines(["customer_key"]), w["dim_customer"],
+                                     dim_rows=w.rows)
 
 
 def fact_docrig_detail(spark: SparkSession, root: str) -> DataFrame:
@@ -93,21 +95,21 @@ def fact_docrig_detail(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_by_month_tipodoc(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
-    return R.sales_by_month_tipodoc(w["fact_docrig"], w["dim_tipodoc"], dim_rows=w.rows)
+    return R.sales_by_month_tipodoc(w.lines(["tipodoc_key"]), w["dim_tipodoc"], dim_rows=w.rows)
 
 
 def sales_by_month_warehouse(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
-    return R.sales_by_month_warehouse(w["fact_docrig"], w["dim_warehouse"], dim_rows=w.rows)
+    return R.sales_by_month_warehouse(w.lines(["warehouse_key"]), w["dim_warehouse"], dim_rows=w.rows)
 
 
 def top_customers_by_year(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
-    return R.top_customers_by_year(w["fact_docrig"], w["dim_customer"], dim_rows=w.rows)
+    return R.top_customers_by_year(w.lines(["customer_key"]), w["dim_customer"], dim_rows=w.rows)
 
 
 def delivery_lead_time_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return R.delivery_lead_time_by_month(_wh(spark, root)["fact_docrig"])
+    return R.delivery_lead_time_by_month(_wh(spark, root).lines([]))
 
 
 def reconcile_sales_views(spark: SparkSession, root: str) -> DataFrame:
@@ -119,22 +121,21 @@ def reconcile_sales_views(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return R.approx_distinct_customers_by_month(_wh(spark, root)["fact_docrig"])
+    return R.approx_distinct_customers_by_month(_wh(spark, root).lines(["customer_key"]))
 
 
 def approx_amount_quantiles_by_group(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
-    w.prepare(["dim_customer", "dim_article", "dim_warehouse", "dim_art_group",
-               "dim_art_class"])
-    return R.approx_amount_quantiles_by_group(w["fact_docrig"], w["dim_article"],
+    w.prepare(["dim_article", "dim_art_group"])
+    return R.approx_amount_quantiles_by_group(w.lines(["article_key"]), w["dim_article"],
                                               w["dim_art_group"], dim_rows=w.rows)
 
 
 def monthly_amount_forecast(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
-    w.prepare(["dim_customer", "dim_article", "dim_warehouse", "dim_art_group",
-               "dim_art_class"])
-    return R.monthly_amount_forecast(w["fact_docrig"], w["dim_article"], w["dim_art_group"],
+    w.prepare(["dim_article", "dim_art_group"])
+    return R.monthly_amount_forecast(w.lines(["article_key"]), w["dim_article"],
+                                     w["dim_art_group"],
                                      dim_rows=w.rows)
 
 
@@ -178,7 +179,7 @@ def code_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 def customers_without_documents(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
-    return DG.customers_without_documents(w["dim_customer"], w["fact_docrig"])
+    return DG.customers_without_documents(w["dim_customer"], w.lines(["customer_key"]))
 
 
 def undated_documents(spark: SparkSession, root: str) -> DataFrame:
