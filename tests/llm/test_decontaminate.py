@@ -11,7 +11,7 @@ def benchmark(spark, items):
 
 
 def test_leaks_with_and_without_edits(spark):
-    rng = Random(8)
+    rng = Random(18)
     items = [sentence(rng, 20) for _ in range(12)] + ["short", None, ""]
     texts, expected = mixed_texts(8), set()
     for i, item in enumerate(items[:12]):
