@@ -11,13 +11,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erpstar.llm.tables import stored
 from erpstar.llm.texts import Texts, mixed, repeated, sliced, windows
 
 WORD_GRAMS, CHAR_GRAMS = (1, 2), (3, 4)
@@ -27,7 +23,8 @@ SYMBOLS = "#*$%&|<>"
 
 #: The classifier is fitted on at most so many labelled rows, taken in the
 #: order of a hash of their ids.
-TRAIN_ROWS = 6000
+TRAIN_ROWS = 4000
+EPOCHS = 8
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: Texts less likely to be good than this are rejected.
@@ -81,8 +78,8 @@ def base_counts(t: Texts) -> dict[str, np.ndarray]:
             "n_dup_lines": t.per_text(again, line_text), "n_repeat_words": t.per_text(covered, text)}
 
 
-def _training_rows(documents: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
-    """``label``, ``held`` and sparse ``features`` of the labelled sample."""
+def _training_rows(documents: DataFrame, labels: DataFrame, rows: int) -> pa.Table:
+    """``held``, ``label`` and the sparse features (``indices``, ``shares``) of the labelled sample."""
     known = (labels.where("doc_id is not null and quality is not null").groupBy("doc_id")
              .agg(F.min("quality").cast("double").alias("label"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
@@ -105,15 +102,42 @@ def _training_rows(documents: DataFrame, labels: DataFrame, rows: int) -> DataFr
                 yield pa.record_batch(
                     [rest.column(0), rest.column(2),
                      pa.array([np.concatenate(f).astype(np.int32) for f in features], pa.list_(pa.int32())),
-                     pa.array([np.concatenate(s) for s in shares], pa.list_(pa.float64()))],
+                     pa.array([np.concatenate(s).astype(np.float32) for s in shares], pa.list_(pa.float32()))],
                     names=["held", "label", "indices", "shares"])
 
-    vector = F.udf(lambda i, v: Vectors.sparse(SIZE, i, v), VectorUDT())
     found = documents.join(F.broadcast(known), documents["doc_id"] == known["labelled"]).where("text is not null")
     held = F.pmod(F.xxhash64(F.lit("fold"), "labelled"), F.lit(5)) == 0
-    return (stored(found.select(held.alias("held"), "text", "label").mapInArrow(
-        run, "held boolean, label double, indices array<int>, shares array<double>"), "quality")
-        .select("held", "label", vector("indices", "shares").alias("features")))
+    return found.select(held.alias("held"), "text", "label").mapInArrow(
+        run, "held boolean, label double, indices array<int>, shares array<float>").toArrow()
+
+
+def _fitted(features: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and intercept of a logistic regression, by adaptive gradient
+    steps over the rows in shuffled order."""
+    weights, squares = np.zeros(SIZE, np.float32), np.full(SIZE, 1e-8, np.float32)
+    intercept, order = 0.0, np.random.default_rng(0)
+    for epoch in range(EPOCHS):
+        for i in order.permutation(len(labels)):
+            at, share = features[i]
+            error = 1 / (1 + np.exp(-(weights[at] @ share + intercept))) - labels[i]
+            step = np.float32(error) * share
+            squares[at] += step * step
+            weights[at] -= step / np.sqrt(squares[at])
+            intercept -= 0.1 * error / (1 + epoch)
+    return weights, float(intercept)
+
+
+def _calibrated(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """Slope and shift that turn margins into log odds: Newton steps with
+    labels drawn in a little, so that separable rows give finite odds."""
+    good = labels.sum()
+    aim = np.where(labels > 0, (good + 1) / (good + 2), 1 / (len(labels) - good + 2))
+    x = np.column_stack([margins / (spread := margins.std() + 1e-9), np.ones(len(margins))])
+    w = np.zeros(2)
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        w -= np.clip(np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2), x.T @ (p - aim) + 1e-3 * w), -3, 3)
+    return float(w[0] / spread), float(w[1])
 
 
 def train_quality(documents: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> QualityModel | None:
@@ -124,17 +148,16 @@ def train_quality(documents: DataFrame, labels: DataFrame, rows: int = TRAIN_ROW
     used; a fifth of them only calibrate.  None if either part lacks good or
     bad rows.
     """
-    sample = _training_rows(documents, labels, rows)
-    seen = {(r.held, r.label) for r in sample.select("held", "label").distinct().collect()}
-    if len(seen) < 4:
+    sample = _training_rows(documents, labels, rows).combine_chunks()
+    held, label = sample["held"].to_numpy(), sample["label"].to_numpy()
+    if len(set(zip(held, label))) < 4:
         return None
-    fitted = LogisticRegression(maxIter=60, regParam=1e-5, standardization=False).fit(sample.where("not held"))
-    margin = F.udf(lambda m: Vectors.dense(m), VectorUDT())
-    tested = (fitted.transform(sample.where("held"))
-              .select("label", margin(vector_to_array("rawPrediction")[1]).alias("features")))
-    calibrated = LogisticRegression(maxIter=50, regParam=1e-3).fit(tested)
-    return QualityModel(fitted.coefficients.toArray().astype(np.float32), fitted.intercept,
-                        float(calibrated.coefficients[0]), calibrated.intercept)
+    indices, shares = sample["indices"].combine_chunks(), sample["shares"].combine_chunks()
+    starts, at, share = indices.offsets.to_numpy(), indices.values.to_numpy(), shares.values.to_numpy()
+    features = [(at[a:b], share[a:b]) for a, b in zip(starts, starts[1:])]
+    weights, intercept = _fitted([features[i] for i in np.flatnonzero(~held)], label[~held])
+    margins = np.array([weights[at] @ share + intercept for at, share in (features[i] for i in np.flatnonzero(held))])
+    return QualityModel(weights, intercept, *_calibrated(margins, label[held]))
 
 
 def quality_verdicts(documents: DataFrame, model: QualityModel | None,
