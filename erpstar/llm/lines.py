@@ -26,6 +26,7 @@ from erpstar.llm.texts import Texts, mixed, sliced
 SIMILARITY = 0.8
 #: Word counts are kept for so many hash buckets, whatever the vocabulary.
 BUCKET_BITS = 18
+WORD_BITS = 48
 #: Words that open more lines than this are split into pieces that meet pairwise.
 SHARD_ROWS = 20_000
 #: Pairs compared at once.
@@ -37,19 +38,36 @@ def _text_mark(text: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(text), 44).bitwiseAND(0x7FFFF) * F.lit(1 << 44)
 
 
+def _ranks(counts: np.ndarray) -> np.ndarray:
+    """The place of each bucket from rare to common."""
+    out = np.empty(len(counts), np.uint64)
+    out[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    return out
+
+
 class _Lines:
-    """The word sets of the lines of some texts, words from rare to common."""
+    """The word sets of the lines of some texts, words from rare to common.
 
-    def __init__(self, texts: list[str], rarity: np.ndarray) -> None:
+    A word is a number of 48 bits, the rank of its bucket and more of its hash,
+    so that numbers sort by rarity.
+    """
+
+    def __init__(self, texts: list[str], ranks: np.ndarray) -> None:
         t = Texts(texts, fold_case=True)
         start = t.line_starts()
         text = np.searchsorted(t.start, start, side="right") - 1
         number = np.arange(len(start)) - np.searchsorted(start, t.start)[text]
         per_line = np.diff(np.searchsorted(t.word_start, np.append(start, len(t.chars))))
         line = np.repeat(np.arange(len(start)), per_line)
-        words = t.word_hashes()
-        order = np.lexsort((words, rarity[words >> np.uint64(64 - BUCKET_BITS)], line))
-        words, line = words[order], line[order]
+        hashes = t.word_hashes()
+        more = np.uint64(WORD_BITS - BUCKET_BITS)
+        words = ranks[hashes >> np.uint64(64 - BUCKET_BITS)] << more | hashes & ((np.uint64(1) << more) - np.uint64(1))
+        # Line numbers go into the 16 bits above the words, so one sort does both.
+        for low in range(0, len(start), 1 << 16):
+            part = slice(*np.searchsorted(line, (low, low + (1 << 16))))
+            words[part] |= (line[part] - low).astype(np.uint64) << np.uint64(WORD_BITS)
+            words[part].sort()
+        words &= np.uint64((1 << WORD_BITS) - 1)
         new = np.append(True, (words[1:] != words[:-1]) | (line[1:] != line[:-1]))[:len(words)]
         self.words, line = words[new], line[new]
         #: First word of each line that has one, its text, its number there and its size.
@@ -87,19 +105,19 @@ def _line_keys(doc: np.ndarray, place: np.ndarray) -> np.ndarray:
     return mixed(doc.view(np.uint64) ^ mixed(place.view(np.uint64)))
 
 
-def _dealt(sets: DataFrame, asking: DataFrame | None) -> DataFrame:
+def _dealt(sets: DataFrame, every: bool) -> DataFrame:
     """A row for each line and opening word, in the shard where the word's lines
-    meet.  ``asking`` limits the words to those that open its lines."""
+    meet.  With ``every`` only words that open a line that asks."""
     def openers(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield batch.column(0).flatten().to_numpy() >> (64 - BUCKET_BITS) & ((1 << BUCKET_BITS) - 1)
 
     pieces = -(-_bucket_counts(sets.select("opening"), openers) // SHARD_ROWS)
-    wanted = None if asking is None else key_filter(asking.select(F.explode("opening").alias("word")), "word")
+    wanted = key_filter(sets.where("asks").select(F.explode("opening").alias("word")), "word") if every else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = batch.column(4).flatten().to_numpy().view(np.uint64)
-            size = np.diff(batch.column(4).offsets.to_numpy())
+            words = batch.column(5).flatten().to_numpy().view(np.uint64)
+            size = np.diff(batch.column(5).offsets.to_numpy())
             row = np.repeat(np.arange(len(size)), size)
             position = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
             if wanted is not None:
@@ -113,28 +131,25 @@ def _dealt(sets: DataFrame, asking: DataFrame | None) -> DataFrame:
             pair = np.minimum(own, other) * (1 << 24) + np.maximum(own, other)
             shard = np.where(many[entry] > 1, mixed(words[entry] ^ mixed(pair.astype(np.uint64))), words[entry])
             take = pa.array(row[entry])
-            yield pa.record_batch([pa.array(shard.view(np.int64)), *(batch.column(i).take(take) for i in range(4)),
+            yield pa.record_batch([pa.array(shard.view(np.int64)), *(batch.column(i).take(take) for i in range(5)),
                                    pa.array(position[entry], pa.int32())],
-                                  names=["shard", "doc_id", "place", "size", "sketch", "position"])
+                                  names=["shard", "doc_id", "place", "size", "sketch", "asks", "position"])
 
-    return (sets.select("doc_id", "place", "size", "sketch", "opening").mapInArrow(
-        run, "shard long, doc_id long, place long, size int, sketch long, position int")
+    return (sets.select("doc_id", "place", "size", "sketch", "asks", "opening").mapInArrow(
+        run, "shard long, doc_id long, place long, size int, sketch long, asks boolean, position int")
         .repartition("shard").sortWithinPartitions("shard", "doc_id", "place"))
 
 
-def _partners(sets: DataFrame, similarity: float, asking: DataFrame | None = None) -> DataFrame:
-    """Possible earlier partners ``doc_2``, ``place_2`` of lines.
+def _partners(sets: DataFrame, similarity: float, every: bool) -> DataFrame:
+    """Possible earlier partners ``doc_2``, ``place_2`` of the lines that ask.
 
-    Without ``asking`` the likeliest one in each shard, with ``more`` where there
-    are others; with it all partners of lines that share an opening word with
-    its lines.
+    The likeliest one in each shard, with ``more`` where there are others, or
+    ``every`` one.
     """
-    every = asking is not None
-
     def matched(part: pa.Table) -> pa.RecordBatch:
-        shard, doc, place, size, sketch, position = (c.to_numpy() for c in part.columns)
+        shard, doc, place, size, sketch, asks, position = (c.to_numpy() for c in part.columns)
         new = np.append(True, shard[1:] != shard[:-1])
-        earlier = np.arange(len(shard)) - np.flatnonzero(new)[np.cumsum(new) - 1]
+        earlier = np.where(asks, np.arange(len(shard)) - np.flatnonzero(new)[np.cumsum(new) - 1], 0)
         bits = sketch.view(np.uint64)
         ends = np.searchsorted(np.cumsum(earlier), np.arange(PAIRS, earlier.sum() + PAIRS, PAIRS))
         found: list[np.ndarray] = []
@@ -154,22 +169,21 @@ def _partners(sets: DataFrame, similarity: float, asking: DataFrame | None = Non
                 order = np.lexsort((b, apart, a))
                 first = np.flatnonzero(np.diff(a[order], prepend=-1))
                 more = np.diff(first, append=len(order)) > 1
-                a, b, apart = (x[order][first] for x in (a, b, apart))
+                a, b = a[order][first], b[order][first]
             else:
                 more = np.zeros(len(a), bool)
-            found.append(np.array([a, b, apart, more], np.int64))
-        a, b, apart, more = np.concatenate(found, axis=1) if found else np.zeros((4, 0), np.int64)
-        return pa.record_batch([pa.array(x) for x in (doc[a], place[a], apart, doc[b], place[b], more > 0)],
-                               names=["doc_id", "place", "apart", "doc_2", "place_2", "more"])
+            found.append(np.array([a, b, more], np.int64))
+        a, b, more = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
+        return pa.record_batch([pa.array(x) for x in (doc[a], place[a], doc[b], place[b], more > 0)],
+                               names=["doc_id", "place", "doc_2", "place_2", "more"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(matched, whole_shards(batches, 1 << 16))
 
-    return _dealt(sets, asking).mapInArrow(
-        run, "doc_id long, place long, apart long, doc_2 long, place_2 long, more boolean")
+    return _dealt(sets, every).mapInArrow(run, "doc_id long, place long, doc_2 long, place_2 long, more boolean")
 
 
-def _confirmed(texts: DataFrame, pairs: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
+def _confirmed(texts: DataFrame, pairs: DataFrame, ranks: np.ndarray, similarity: float) -> DataFrame:
     """The pairs whose word sets are as similar as asked."""
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -182,11 +196,16 @@ def _confirmed(texts: DataFrame, pairs: DataFrame, rarity: np.ndarray, similarit
         for batch in batches:
             ids, marks = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             for first, part in sliced(batch.column(2).to_pylist()):
-                lines = _Lines(part, rarity)
-                doc, place = ids[first + lines.text], marks[first + lines.text] | lines.number
-                keep = pa.array(in_filter(wanted, _line_keys(doc, place)))
-                words = lines.lists(pa.array(lines.words.view(np.int64)), lines.size)
-                yield pa.record_batch([pa.array(doc), pa.array(place), words], names=["doc", "line", "words"]).filter(keep)
+                count = np.array([t.count("\n") + 1 for t in part])
+                text = np.repeat(np.arange(len(part)), count)
+                number = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
+                doc, place = ids[first + text], marks[first + text] | number
+                keep = np.flatnonzero(in_filter(wanted, _line_keys(doc, place)))
+                split = {i: part[i].split("\n") for i in set(text[keep].tolist())}
+                lines = _Lines([split[i][n] for i, n in zip(text[keep].tolist(), number[keep].tolist())], ranks)
+                keep = keep[lines.text]
+                yield pa.record_batch([pa.array(doc[keep]), pa.array(place[keep]), lines.lists(pa.array(lines.words.view(np.int64)), lines.size)],
+                                      names=["doc", "line", "words"])
 
     words = texts.mapInArrow(run, "doc long, line long, words array<long>").dropDuplicates(["doc", "line"])
     one, two = words.withColumnRenamed("words", "words_1"), words.withColumnRenamed("words", "words_2")
@@ -213,20 +232,20 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
         for _, part in sliced(batch.column(0).to_pylist()):
             yield (Texts(part, fold_case=True).word_hashes() >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
-    rarity = _bucket_counts(texts.select("text"), buckets)
+    ranks = _ranks(_bucket_counts(texts.select("text"), buckets))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, marks = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             for first, part in sliced(batch.column(2).to_pylist()):
-                lines = _Lines(part, rarity)
+                lines = _Lines(part, ranks)
                 # Words toggle bits, so sets that differ in few words have close sketches.
                 sketch = lines.sums(np.uint64(1) << (lines.words & np.uint64(63)), np.bitwise_xor)
                 opening = lines.size - np.ceil(similarity * lines.size - 1e-9).astype(np.int64) + 1
                 yield pa.record_batch(
                     [pa.array(mixed(lines.sums(mixed(lines.words), np.add)).view(np.int64)), pa.array(ids[first + lines.text]),
                      pa.array(marks[first + lines.text] | lines.number), pa.array(lines.size, pa.int32()),
-                     pa.array(sketch.view(np.int64)), lines.lists(pa.array(lines.words.view(np.int64)), opening)],
+                     pa.array(sketch.view(np.int64)), lines.lists(pa.array(mixed(lines.words).view(np.int64)), opening)],
                     names=["words_hash", "doc_id", "place", "size", "sketch", "opening"])
 
     lines = stored(texts.mapInArrow(run, "words_hash long, doc_id long, place long, size int, sketch long, opening array<long>"), "lines")
@@ -235,16 +254,15 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
              .select("words_hash", "first.*"))
     first = stored(first, "lines")
 
-    asked = stored(_partners(first, similarity).groupBy("doc_id", "place").agg(
-        F.min(F.struct("apart", "doc_2", "place_2")).alias("best"),
-        ((F.count("*") > 1) | F.max("more")).alias("more")).select("doc_id", "place", "best.*", "more"), "lines")
-    near = stored(_confirmed(texts, asked, rarity, similarity), "lines")
-    unsure = asked.where("more").join(near, ["doc_id", "place"], "left_anti").select("doc_id", "place")
-    asking = stored(first.join(unsure, ["doc_id", "place"]), "lines")
-    if not asking.isEmpty():
-        others = stored(_partners(first, similarity, asking).select("doc_id", "place", "doc_2", "place_2")
-                        .join(unsure, ["doc_id", "place"], "left_semi").distinct(), "lines")
-        near = near.union(_confirmed(texts, others, rarity, similarity))
+    asked = stored(_partners(first.withColumn("asks", F.lit(True)), similarity, every=False)
+                   .groupBy("doc_id", "place", "doc_2", "place_2").agg(F.max("more").alias("more")), "lines")
+    near = stored(_confirmed(texts, asked, ranks, similarity), "lines")
+    unsure = asked.where("more").select("doc_id", "place").distinct().join(near, ["doc_id", "place"], "left_anti")
+    if not unsure.isEmpty():
+        asking = stored(first.join(unsure.withColumn("asks", F.lit(True)), ["doc_id", "place"], "left")
+                        .withColumn("asks", F.coalesce("asks", F.lit(False))), "lines")
+        others = stored(_partners(asking, similarity, every=True).drop("more").distinct(), "lines")
+        near = near.union(_confirmed(texts, others, ranks, similarity))
 
     settled = first.select("words_hash", F.col("doc_id").alias("first_doc"), F.col("place").alias("first_place")).join(
         near.select(F.col("doc_id").alias("first_doc"), F.col("place").alias("first_place"), F.lit(True).alias("near")),
