@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -29,6 +30,11 @@ CACHED_WORDS = 1 << 20
 RANK_BUCKETS = 256
 
 
+#: Words of plain letters, and marks after them.
+PLAIN = re.compile(rb"([A-Za-z]+)([.,;:!?]*)")
+PROBES = (b"Probing", b"words.", b"OF,?!", b"thereabouts;:")
+
+
 class WordTokenizer:
     """Token ids of texts, as little-endian unsigned 32-bit bytes.
 
@@ -39,6 +45,20 @@ class WordTokenizer:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.words: dict[bytes, bytes] = {}
+        # Where plain words reach the tokenizer's model in lower case and apart
+        # from the marks after them, they can go there directly, which is faster.
+        self.direct = False
+        expected = [self._encoded([w]) for w in PROBES]
+        self.direct = True
+        self.direct = expected == [self._encoded([w]) for w in PROBES]
+
+    def _encoded(self, words: list[bytes]) -> list[bytes]:
+        plain = [PLAIN.fullmatch(w) if self.direct else None for w in words]
+        rest = iter(self.tokenizer.encode_batch_fast(
+            [w.decode() for w, p in zip(words, plain) if not p], add_special_tokens=False))
+        model = self.tokenizer.model
+        return [np.array([t.id for part in p.groups() if part for t in model.tokenize(part.decode().lower())]
+                         if p else next(rest).ids, "<u4").tobytes() for p in plain]
 
     def encode(self, text: str) -> bytes:
         parts = text.encode("utf-8", "replace").split()
@@ -48,8 +68,7 @@ class WordTokenizer:
             if len(known) + len(new) > CACHED_WORDS:
                 known.clear()
                 new = list(set(parts))
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+            known.update(zip(new, self._encoded(new)))
         return b"".join([known[w] for w in parts])
 
 

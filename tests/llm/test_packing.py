@@ -13,7 +13,7 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def test_every_id_lies_in_one_piece(spark):
-    texts = mixed_texts(7) + ["Don't  <|endoftext|> stop É\u0301 100% 'S", "ΑΣ İx\x0b\x0cy\u2028z"]
+    texts = mixed_texts(7) + ["Don't  <|endoftext|> stop É\u0301 100% 'S", "Plain words, all of them; it's A.B.?! x.,y", "ΑΣ İx\x0b\x0cy\u2028z"]
     tokenizer = Tokenizer.from_file(PATH)
     rows = pack_documents(frame(spark, texts), PATH, sequence=256).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
