@@ -50,15 +50,16 @@ def _pair_keys(history: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 def _counted(documents: DataFrame, names: list[str],
              items: Callable[[np.ndarray], tuple[np.ndarray, list[np.ndarray]]]) -> DataFrame:
-    """Count the items that ``items`` finds in a word sequence: a key for each
-    and the columns that it stands for."""
+    """Count the items that ``items`` finds in a word sequence: a sort key for
+    each and the columns that tell it from others."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, list[np.ndarray]]] = []
 
         def added() -> pa.RecordBatch:
-            key = np.concatenate([k for k, _ in held])
-            _, first, count = np.unique(key, return_index=True, return_counts=True)
-            columns = [np.concatenate(c)[first].view(np.int64) for c in zip(*(c for _, c in held))]
+            order = np.argsort(np.concatenate([k for k, _ in held]))
+            columns = [np.concatenate(c)[order].view(np.int64) for c in zip(*(c for _, c in held))]
+            first = np.flatnonzero(np.append(True, np.any([c[1:] != c[:-1] for c in columns], axis=0)))
+            columns, count = [c[first] for c in columns], np.diff(first, append=len(order))
             held.clear()
             return pa.record_batch([*map(pa.array, columns), pa.array(count)], names=[*names, "count"])
 
@@ -112,7 +113,9 @@ def train_katz(documents: DataFrame) -> KatzModel:
     """Count all words and pairs of ``documents`` (null texts count as empty)
     and work out the model's terms."""
     words = stored(_counted(documents, ["word"], lambda s: (s[1:], [s[1:]])), "katz")
-    pairs = stored(_counted(documents, ["history", "word"], lambda s: (_pair_keys(s[:-1], s[1:]), [s[:-1], s[1:]]))
+    # Pairs go out by history, which makes the shuffled bytes repeat.
+    high = np.uint64(0xFFFFFFFF00000000)
+    pairs = stored(_counted(documents, ["history", "word"], lambda s: (s[:-1] & high | s[1:] >> np.uint64(32), [s[:-1], s[1:]]))
                    .where(F.col("count") >= LEAST_PAIRS), "katz")
     total = words.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     tokens, spread = total.n, total.n + 0.5 * (total.v + 1)
@@ -198,22 +201,22 @@ def score_texts(documents: DataFrame, model: KatzModel) -> DataFrame:
                     missed = missed[in_filter(rest, key[missed])]
                     owner.append(text[missed])
                     open_keys.append(key[missed])
+                own = pa.StructArray.from_arrays([pa.array(c) for c in (tokens, *sums)], ["n_tokens", "known", "base", "score"])
                 # First a row of sums for each text, then the terms to be joined.
                 of, more = np.concatenate(owner), sum(map(len, owner[1:]))
                 yield pa.record_batch(
                     [ids.slice(first).take(pa.array(of)), marks.slice(first).take(pa.array(of)),
                      pa.array(np.concatenate(open_keys).view(np.int64)),
-                     *(pa.array(np.append(c, np.zeros(more, c.dtype))) for c in (tokens, *sums))],
-                    names=["doc_id", "mark", "term", "n_tokens", "n_known", "base_score", "score"])
+                     pa.concat_arrays([own, pa.nulls(more, own.type)])],
+                    names=["doc_id", "mark", "term", "own"])
 
     found = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("mark"), "text").mapInArrow(
-        run, "doc_id long, mark long, term long, n_tokens long, n_known double, base_score double, score double")
-    sums = (found.join(terms, (F.col("term") == F.col("key")) & (F.col("n_tokens") == 0), "left")
+        run, "doc_id long, mark long, term long, own struct<n_tokens: long, known: double, base: double, score: double>")
+    total = lambda name: F.sum(F.coalesce(f"own.{name}", name, F.lit(0.0)))
+    sums = (found.join(terms, (F.col("term") == F.col("key")) & F.col("own").isNull(), "left")
             .groupBy("doc_id", "mark").agg(
-                F.sum(F.when(F.col("n_tokens") > 0, 1).otherwise(0)).alias("rows"), F.sum("n_tokens").alias("n_tokens"),
-                F.sum(F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-                F.sum(F.col("base_score") + F.coalesce("base", F.lit(0.0))).alias("base_score"),
-                F.sum(found["score"] + F.coalesce(terms["score"], F.lit(0.0))).alias("score")))
+                F.count("own").alias("rows"), F.sum("own.n_tokens").alias("n_tokens"), total("known").alias("n_known"),
+                total("base").alias("base_score"), total("score").alias("score")))
     # Rows with the same id and text were summed up together.
     return (sums.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))))
             .select("doc_id", (F.col("n_tokens") / F.col("rows")).cast("long").alias("n_tokens"),
