@@ -201,6 +201,8 @@ def _confirmed(texts: DataFrame, pairs: DataFrame, ranks: np.ndarray, similarity
                 number = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
                 doc, place = ids[first + text], marks[first + text] | number
                 keep = np.flatnonzero(in_filter(wanted, _line_keys(doc, place)))
+                if not len(keep):
+                    continue
                 split = {i: part[i].split("\n") for i in set(text[keep].tolist())}
                 lines = _Lines([split[i][n] for i, n in zip(text[keep].tolist(), number[keep].tolist())], ranks)
                 keep = keep[lines.text]
