@@ -331,25 +331,28 @@ def _month_index(month_key: Column) -> Column:
 
 
 def monthly_amount_forecast(fact: DataFrame, dim_article: DataFrame, dim_art_group: DataFrame,
-                            horizon_months: int = 3, history_months: int = 24,
+                            horizon_months: int = 3, history_months: int | None = None,
                             through_month: int | None = None,
                             dim_rows: dict[str, int] | None = None) -> DataFrame:
     """Forecast each article group's euro amount for the months after the
     history.
 
     Model: a least-squares line through the group's monthly amounts over
-    the last ``history_months`` months up to ``through_month`` (yyyymm,
-    default the latest dated month), with months without sales counted as
-    zero.  The fit uses only sums per group, so it is one aggregation; the
+    all dated months up to ``through_month`` (yyyymm, default the latest
+    dated month), or over the last ``history_months`` of them, with months
+    without sales counted as zero.  The fit uses only sums per group, so it is one aggregation; the
     forecast for month h after the history is intercept + slope * t.
     """
-    amounts = monthly_group_amounts(fact, dim_article, dim_art_group, dim_rows=dim_rows)
+    # a row per month and group: kept, so that the fact is summed up once
+    amounts = monthly_group_amounts(fact, dim_article, dim_art_group, dim_rows=dim_rows).persist()
     idx = _month_index(F.col("_month_key"))
-    if through_month is None:
-        # the latest dated month: one number from a map-side aggregate
-        through_month = amounts.agg(F.max("_month_key")).first()[0]
-        if through_month is None:
-            through_month = 0
+    if through_month is None or history_months is None:
+        first, latest = amounts.agg(F.min("_month_key"), F.max("_month_key")).first()
+        through_month = through_month or latest or 0
+        if history_months is None:
+            since = first or through_month
+            history_months = max(12 * (through_month // 100 - since // 100)
+                                 + through_month % 100 - since % 100 + 1, 1)
     last = _month_index(F.lit(through_month))
     hist = amounts.withColumn("_t", idx).withColumn("_last", last)
     hist = hist.filter((F.col("_t") > F.col("_last") - history_months)
@@ -363,7 +366,7 @@ def monthly_amount_forecast(fact: DataFrame, dim_article: DataFrame, dim_art_gro
     fit = (hist.groupBy("art_group_code", "_last")
            .agg(F.sum(y).alias("_sy"), F.sum(x * y).alias("_sxy"),
                 F.count(F.lit(1)).alias("_months_with_sales")))
-    slope = (n * F.col("_sxy") - sx * F.col("_sy")) / (n * sxx - sx * sx)
+    slope = (n * F.col("_sxy") - sx * F.col("_sy")) / max(n * sxx - sx * sx, 1.0)
     intercept = (F.col("_sy") - slope * sx) / n
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon_months))).alias("_h")
     out = fit.select("*", slope.alias("_b"), intercept.alias("_a"), steps)

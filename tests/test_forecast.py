@@ -91,3 +91,11 @@ def test_amount_quantiles_stay_within_their_rank_error(spark, data_root):
             lo = values[max(0, math.floor(exact - 0.01 * n) - 1)]
             hi = values[min(n - 1, math.ceil(exact + 0.01 * n) - 1)]
             assert lo - 1e-6 <= est <= hi + 1e-6
+
+
+def test_groups_without_recent_sales_are_forecast_too(spark):
+    keys, rows, fact, articles, groups = build(spark)
+    late = fact.limit(1).selectExpr("2 as article_key", "20270615 as doc_date_key", "quantita", "prezzotot", "eurocambio")
+    got = monthly_amount_forecast(fact.union(late), articles, groups, horizon_months=1).collect()
+    assert {r.art_group_code: r.history_months_with_sales for r in got} == {"GA": 24, "GB": 24}
+    assert {r.forecast_month for r in got} == {"2027-07"}
