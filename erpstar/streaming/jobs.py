@@ -86,10 +86,9 @@ def sales_by_month_customer_stream(spark: SparkSession, root: str, work_dir: str
     out, ck = _dirs(spark, work_dir, "sales-customer")
     w, dims = _materialised_dims(spark, root, ["dim_customer"], out.rsplit("/", 1)[0])
     lines = I.read_stream(spark, root, "docrig", max_files_per_trigger)
-    I.run_to_end(I.line_partials(lines, w.staging["doctes"], dims, "customer_key",
-                                 dim_rows=w.rows), out, ck)
-    partials = I.current(spark, out, ["_month_key", "customer_key"],
-                         I.PARTIAL_SCHEMA.format(key="customer_key"))
+    I.run_to_end(I.line_partials(lines, w.staging["doctes"], "_h_codicecf"), out, ck)
+    partials = I.keyed_partials(I.current(spark, out, ["_month_key", "code"], I.PARTIAL_SCHEMA),
+                                dims["dim_customer"], "codice", "customer_key", w.rows.get("dim_customer"))
     return I.customer_report(partials, dims["dim_customer"])
 
 
@@ -102,9 +101,8 @@ def sales_by_month_group_class_stream(spark: SparkSession, root: str,
     names = ["dim_article", "dim_art_group", "dim_art_class"]
     w, dims = _materialised_dims(spark, root, names, out.rsplit("/", 1)[0])
     lines = I.read_stream(spark, root, "docrig", max_files_per_trigger)
-    I.run_to_end(I.line_partials(lines, w.staging["doctes"], dims, "article_key",
-                                 dim_rows=w.rows), out, ck)
-    partials = I.current(spark, out, ["_month_key", "article_key"],
-                         I.PARTIAL_SCHEMA.format(key="article_key"))
+    I.run_to_end(I.line_partials(lines, w.staging["doctes"], "codicearti"), out, ck)
+    partials = I.keyed_partials(I.current(spark, out, ["_month_key", "code"], I.PARTIAL_SCHEMA),
+                                dims["dim_article"], "codicearti", "article_key", w.rows.get("dim_article"))
     return I.group_class_report(partials, dims["dim_article"], dims["dim_art_group"],
                                 dims["dim_art_class"])
