@@ -134,16 +134,25 @@ class TableStore:
         version = self.current_version(table)
         if version is None:
             raise FileNotFoundError(f"table {table} has no published version")
-        return (self.spark.read.option("recursiveFileLookup", "true")
-                .parquet(f"{self._table_dir(table)}/{version}"))
+        base = f"{self._table_dir(table)}/{version}"
+        # a segment counts once its marker is there: half-written ones do not show
+        whole = [f"{base}/{s}" for s in self.fs.list_dirs(base)
+                 if self.fs.exists(f"{base}/{s}/{MARKER}")]
+        return self.spark.read.parquet(*whole)
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Write ``df`` as the table's new version and publish it."""
         version = _new_name("v")
         base = f"{self._table_dir(table)}/{version}"
-        df.write.mode("errorifexists").parquet(f"{base}/{_new_name('seg')}")
+        self._write_segment(base, df)
         self.fs.touch(f"{base}/{MARKER}")
 
+    def _write_segment(self, base: str, df: DataFrame) -> str:
+        path = f"{base}/{_new_name('seg')}"
+        df.write.mode("errorifexists").parquet(path)
+        self.fs.touch(f"{path}/{MARKER}")
+        return path
+
     def append(self, table: str, df: DataFrame) -> DataFrame:
         """Append ``df`` as a new segment; returns the appended rows as
         written, so later reads do not re-evaluate the input plan."""
@@ -151,6 +160,5 @@ class TableStore:
         if version is None:
             self.replace(table, self.spark.createDataFrame([], df.schema))
             version = self.current_version(table)
-        path = f"{self._table_dir(table)}/{version}/{_new_name('seg')}"
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(
+            self._write_segment(f"{self._table_dir(table)}/{version}", df))

@@ -59,12 +59,11 @@ def apply_schema(df: DataFrame, table: str) -> DataFrame:
 def scan_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read one staging or operational table with its declared schema.
 
-    The schema is handed to the Parquet reader, so nothing is inferred;
-    a stored type that cannot be read as the declared one fails the read.
+    The files' own schema is read first: a missing column fails at once, a
+    stored type other than the declared one is cast, and values that do not
+    fit fail the job.
     """
-    declared = schemas.struct_type(table)
-    nullable = T.StructType([T.StructField(f.name, f.dataType, True) for f in declared])
-    return apply_schema(spark.read.schema(nullable).parquet(table_path(root, table)), table)
+    return apply_schema(spark.read.parquet(table_path(root, table)), table)
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str,

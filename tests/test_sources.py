@@ -8,7 +8,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from erpstar import schemas
-from erpstar.sources.tables import apply_schema
+from erpstar.sources.store import TableStore
+from erpstar.sources.tables import apply_schema, scan_table
 
 
 def stored(spark, overrides):
@@ -36,3 +37,31 @@ def test_lost_decimal_digits_fail_the_read(spark):
     df = apply_schema(wide.select("*", *cols), "magart")
     with pytest.raises(PySparkException):
         df.collect()
+
+
+def written(spark, tmp_path, df):
+    df.write.parquet(f"{tmp_path}/maggrp.parquet")
+    return scan_table(spark, str(tmp_path), "maggrp")
+
+
+def test_files_with_a_wider_type_are_read_if_values_fit(spark, tmp_path):
+    assert written(spark, tmp_path, stored(spark, [(3, "Group", "G1")])).first().livello == 3
+
+
+def test_files_with_values_that_do_not_fit_fail(spark, tmp_path):
+    with pytest.raises(PySparkException):
+        written(spark, tmp_path, stored(spark, [(2**40, "Too big", "G2")])).collect()
+
+
+def test_files_without_a_declared_column_fail(spark, tmp_path):
+    with pytest.raises(ValueError, match="descrizion"):
+        written(spark, tmp_path, stored(spark, [(3, "Group", "G1")]).drop("descrizion"))
+
+
+def test_half_written_segments_do_not_show(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.replace("t", spark.range(3))
+    store.append("t", spark.range(2))
+    # A segment of a writer that stopped before its marker.
+    spark.range(100).write.parquet(f"{tmp_path}/t/{store.current_version('t')}/seg-unfinished")
+    assert store.read("t").count() == 5
