@@ -26,9 +26,8 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def small_enough(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts at most
-    max_rows + 1 of them)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows."""
+    return df.count() <= max_rows
 
 
 def maybe_broadcast(df: DataFrame, max_rows: int, rows: int | None = None) -> DataFrame:

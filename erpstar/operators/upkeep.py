@@ -68,6 +68,15 @@ def append_rows(existing: DataFrame, rows: DataFrame, table: str,
     return keyed.select(schemas.column_names(table))
 
 
+def least_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key (nulls equal): the least in column order, nulls
+    first, however the rows are partitioned."""
+    rest = [c for c in rows.columns if c not in keys]
+    least = rows.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("_least"))
+    return least.select(*[F.col(c) if c in keys else F.col("_least")[c].alias(c)
+                          for c in rows.columns])
+
+
 def insert_if_absent(existing: DataFrame, candidates: DataFrame, keys: list[str],
                      existing_filter: Column | None = None,
                      collated: tuple[str, ...] = ()) -> DataFrame:
@@ -82,9 +91,8 @@ def insert_if_absent(existing: DataFrame, candidates: DataFrame, keys: list[str]
     ex = existing if existing_filter is None else existing.filter(existing_filter)
     ex = ex.select(*key_cols(ex, "_x")).distinct()
     cand = candidates.select("*", *key_cols(candidates, "_c"))
-    # one candidate per key: the first in the candidates' column order
     order = [f"_c{i}" for i in range(len(keys))]
-    cand = cand.dropDuplicates(order)
+    cand = least_per_key(cand, order)
     cond = None
     for i in range(len(keys)):
         c = cand[f"_c{i}"].eqNullSafe(ex[f"_x{i}"])
@@ -143,7 +151,8 @@ def cascade_delete(tables: dict[str, DataFrame], task_ids: DataFrame
     """
     ids = task_ids.select("task_id").distinct()
     remaining, removed = {}, None
-    parts = [("maintenance_tasks", "id")] + [(t, "task_id") for t in TASK_CHILDREN]
+    # children first: replaced in this order, a stop leaves no orphans
+    parts = [(t, "task_id") for t in TASK_CHILDREN] + [("maintenance_tasks", "id")]
     for name, ref in parts:
         df = tables[name]
         keyed = ids.withColumnRenamed("task_id", ref)

@@ -66,8 +66,7 @@ def baseline_events(events: DataFrame, chosen: DataFrame, as_of=DEFAULT_AS_OF,
                                    + F.make_dt_interval(F.lit(0), F.lit(ANCHOR_HOUR.hour)))
                                   .alias("done_at"), "notes")))
     days = remaining.select("task_id", F.to_date("done_at").alias("_day")).distinct()
-    fresh = (candidates.withColumn("_day", F.to_date("done_at"))
-             .dropDuplicates(["task_id", "_day"])
+    fresh = (U.least_per_key(candidates.withColumn("_day", F.to_date("done_at")), ["task_id", "_day"])
              .join(days, ["task_id", "_day"], "left_anti").drop("_day")
              .withColumn("done_by_operator_id", F.lit(None).cast("bigint")))
     inserted = U.append_rows(remaining, fresh, "maintenance_events", as_of)
@@ -87,12 +86,14 @@ def task_ids_by_title(tasks: DataFrame) -> DataFrame:
 
 def seed_maintenance(spark: SparkSession, store: TableStore, site_tasks: DataFrame,
                      site_rules: DataFrame, departments: DataFrame, as_of=DEFAULT_AS_OF,
-                     june_titles: DataFrame | None = None) -> DataFrame:
+                     june_titles: DataFrame | None = None,
+                     fixed_titles: DataFrame | None = None) -> DataFrame:
     """Seed tasks, rules and anchors into the store's tables.
 
     ``site_tasks``: title, notes_oper, estimated_minutes, department_name,
     area_label.  ``site_rules``: title, kind and the interval columns.
-    ``june_titles``: titles anchored in June.  Tasks whose title exists
+    ``june_titles``: titles anchored in June.  ``fixed_titles``: title, day
+    and notes of anchors on a date of their own.  Tasks whose title exists
     (ignoring case, accents and trailing spaces) are skipped; unknown
     department names give a null department.  Returns (table_name,
     inserted) per table.
@@ -118,7 +119,11 @@ def seed_maintenance(spark: SparkSession, store: TableStore, site_tasks: DataFra
         june = june_titles.select(code_key("title").alias("_tk")).join(ids, "_tk") \
             .select("task_id")
     events = store.read("maintenance_events")
-    remaining, inserted = baseline_events(events, seeded, as_of, june)
+    fixed = None
+    if fixed_titles is not None:
+        fixed = (fixed_titles.withColumn("_tk", code_key("title")).join(ids, "_tk")
+                 .select("task_id", "day", "notes"))
+    remaining, inserted = baseline_events(events, seeded, as_of, june, fixed)
     if june is not None:
         store.replace("maintenance_events", remaining)
     new_events = store.append("maintenance_events", inserted)

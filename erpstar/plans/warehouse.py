@@ -190,13 +190,15 @@ def refresh_warehouse(spark: SparkSession, staging_root: str, target_root: str,
         df = build_fact(name, staging, written, start, end, rows)
         store.write(snap, name, df.observe(seen, F.count(F.lit(1)).alias("rows")))
         written[name], rows[name] = store.read(name, snap), seen.get["rows"]
-    store.publish(snap)
+    # views are built and counted first, so a failing one publishes nothing
     views = {name: build_view(name, written, rows) for name in VIEWS}
+    view_rows = [(n, "view", views[n].count()) for n in VIEWS]
+    store.publish(snap)
     if register_views:
         for name, df in views.items():
             df.createOrReplaceTempView(name)
     counts = [(n, "table", rows[n]) for n in DIMENSION_TABLES + FACT_TABLES]
-    counts += [(n, "view", views[n].count()) for n in VIEWS]
+    counts += view_rows
     summary = {"snapshot": snap, "objects": len(counts), "elapsed_sec": round(time.time() - t0, 3)}
     result = spark.createDataFrame(counts, "object string, kind string, rows bigint")
     return result, summary
