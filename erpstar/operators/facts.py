@@ -6,9 +6,10 @@ never an "unknown" member.  Calendar keys need no join: the key is the
 date's yyyymmdd number when the date lies inside the calendar.
 
 Dimension sides are broadcast only after their row count has been checked
-against ``broadcast_rows``; bigger dimensions take a shuffled join, where
-adaptive execution splits skewed fact partitions (a few articles and one
-customer carry a large share of the lines).
+against ``broadcast_rows`` and their estimated size against
+``BROADCAST_BYTES``; bigger dimensions take a shuffled join, where adaptive
+execution splits skewed fact partitions (a few articles and one customer
+carry a large share of the lines).
 """
 
 from __future__ import annotations
@@ -17,24 +18,30 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from erpstar.functions import CALENDAR_END, CALENDAR_START, code_key, date_key, is_blank
 from erpstar.operators.keys import row_ids
 
-# Largest dimension (rows) joined by broadcast; a key and a code per row.
+# Largest join side sent by broadcast, in rows and in bytes.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 128 << 20
+# Bytes reckoned for a text cell (the longest declared code or name) and
+# for any other.
+TEXT_BYTES, OTHER_BYTES = 80, 16
 
 
-def small_enough(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows."""
-    return df.count() <= max_rows
+def row_bytes(df: DataFrame) -> int:
+    """Estimated bytes of one row of ``df``."""
+    return sum(TEXT_BYTES if isinstance(f.dataType, StringType) else OTHER_BYTES for f in df.schema)
 
 
 def maybe_broadcast(df: DataFrame, max_rows: int, rows: int | None = None) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows; ``rows`` is
-    its known row count, counted here when not given."""
-    small = rows <= max_rows if rows is not None else small_enough(df, max_rows)
-    return F.broadcast(df) if small else df
+    """Broadcast ``df`` when it has at most ``max_rows`` rows that together
+    stay within ``BROADCAST_BYTES``; ``rows`` is its known row count,
+    counted here when not given."""
+    rows = df.count() if rows is None else rows
+    return F.broadcast(df) if rows <= min(max_rows, BROADCAST_BYTES // row_bytes(df)) else df
 
 
 def code_lookup(facts: DataFrame, code_col: str, dim: DataFrame, dim_code: str,
@@ -89,17 +96,14 @@ def docrig_lines(docrig: DataFrame, doctes: DataFrame, dims, keys: list[str],
     """Lines joined to their headers, with calendar keys and only the
     dimension keys in ``keys`` looked up (a subset of
     :data:`DOCRIG_LOOKUPS`).  A report that needs one key then pays for
-    one lookup join instead of four; the rows are those of the fact."""
+    one lookup join instead of four; the rows are those of the fact, with
+    the header's ``datadoc`` and ``dataconseg`` beside the calendar keys."""
     rows = dim_rows or {}
     header_cols = ["datadoc", "dataconseg", "codicecf", "valuta", "cambio", "eurocambio"]
     f = header_join(docrig, doctes, header_cols)
-    f = (f.withColumn("doc_date_key", date_key("_h_datadoc", start, end))
-         .withColumn("deliv_date_key", date_key("_h_dataconseg", start, end))
-         .withColumnRenamed("_h_codicecf", "codicecf")
-         .withColumnRenamed("_h_valuta", "valuta")
-         .withColumnRenamed("_h_cambio", "cambio")
-         .withColumnRenamed("_h_eurocambio", "eurocambio")
-         .drop("_h_datadoc", "_h_dataconseg"))
+    f = (f.withColumnsRenamed({f"_h_{c}": c for c in header_cols})
+         .withColumn("doc_date_key", date_key("datadoc", start, end))
+         .withColumn("deliv_date_key", date_key("dataconseg", start, end)))
     for key in keys:
         code, dim, dim_code = DOCRIG_LOOKUPS[key]
         f = code_lookup(f, code, dims[dim], dim_code, key, key, broadcast_rows, rows.get(dim))
@@ -126,6 +130,30 @@ FACT_MAGMOV_COLUMNS = [
     "qtacar", "qtascar", "qtatcar", "qtatscar", "qtaret"]
 
 
+# Dimension keys of a stock movement, as for document lines.
+MAGMOV_LOOKUPS = {
+    "customer_key": ("codicecf", "dim_customer", "codice"),
+    "article_key": ("codicearti", "dim_article", "codicearti"),
+    "warehouse_key": ("magazzino", "dim_warehouse", "codice"),
+    "causale_key": ("codcausale", "dim_causale_mag", "codice"),
+}
+
+
+def magmov_lines(magmov: DataFrame, dims, keys: list[str],
+                 start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
+                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                 dim_rows: dict[str, int] | None = None) -> DataFrame:
+    """Stock movements with their calendar key and only the dimension keys
+    in ``keys`` looked up (a subset of :data:`MAGMOV_LOOKUPS`)."""
+    rows = dim_rows or {}
+    f = (magmov.withColumn("mov_id", F.col("id"))
+         .withColumn("mov_date_key", date_key("datamov", start, end)))
+    for key in keys:
+        code, dim, dim_code = MAGMOV_LOOKUPS[key]
+        f = code_lookup(f, code, dims[dim], dim_code, key, key, broadcast_rows, rows.get(dim))
+    return f
+
+
 def fact_magmov(magmov: DataFrame, dim_customer: DataFrame, dim_article: DataFrame,
                 dim_warehouse: DataFrame, dim_causale_mag: DataFrame,
                 start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
@@ -133,15 +161,17 @@ def fact_magmov(magmov: DataFrame, dim_customer: DataFrame, dim_article: DataFra
                 dim_rows: dict[str, int] | None = None) -> DataFrame:
     """Stock-movement fact: every movement, duplicates included, with its
     calendar, customer, article, warehouse and reason keys."""
-    rows = dim_rows or {}
-    f = (magmov.withColumn("mov_id", F.col("id"))
-         .withColumn("mov_date_key", date_key("datamov", start, end)))
-    f = code_lookup(f, "codicecf", dim_customer, "codice", "customer_key", "customer_key",
-                    broadcast_rows, rows.get("dim_customer"))
-    f = code_lookup(f, "codicearti", dim_article, "codicearti", "article_key", "article_key",
-                    broadcast_rows, rows.get("dim_article"))
-    f = code_lookup(f, "magazzino", dim_warehouse, "codice", "warehouse_key",
-                    "warehouse_key", broadcast_rows, rows.get("dim_warehouse"))
-    f = code_lookup(f, "codcausale", dim_causale_mag, "codice", "causale_key", "causale_key",
-                    broadcast_rows, rows.get("dim_causale_mag"))
+    dims = {"dim_customer": dim_customer, "dim_article": dim_article,
+            "dim_warehouse": dim_warehouse, "dim_causale_mag": dim_causale_mag}
+    f = magmov_lines(magmov, dims, list(MAGMOV_LOOKUPS), start, end, broadcast_rows, dim_rows)
     return row_ids(f, "fact_id").select(FACT_MAGMOV_COLUMNS)
+
+
+def by_year(fact: DataFrame, date_key_column: str) -> DataFrame:
+    """The fact plus ``year_num``, the year of a calendar key, with rows of a
+    year brought together for writing one folder per year.  Large years are
+    spread over several tasks.  Row ids are given anew after that exchange."""
+    dealt = (fact.drop("fact_id")
+             .withColumn("year_num", F.floor(F.col(date_key_column) / 10000).cast("int"))
+             .hint("rebalance", F.col("year_num")))
+    return row_ids(dealt, "fact_id").select(*fact.columns, "year_num")

@@ -71,15 +71,16 @@ def _code_attr(dim: DataFrame, prefix: str) -> DataFrame:
 def article_groups(dim_article: DataFrame, dim_art_group: DataFrame,
                    dim_art_class: DataFrame | None,
                    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                   dim_rows: dict[str, int] | None = None) -> DataFrame:
+                   dim_rows: dict[str, int] | None = None,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
     """article_key with its group's and class's code and description,
     matched on the article's gruppo and classe ignoring case, accents and
-    trailing spaces."""
-    a = dim_article.select("article_key", code_key("gruppo").alias("_g"),
+    trailing spaces.  Article columns in ``keep`` come along."""
+    a = dim_article.select("article_key", *keep, code_key("gruppo").alias("_g"),
                            code_key("classe").alias("_c"))
     g = _side(_code_attr(dim_art_group, "art_group"), "dim_art_group", broadcast_rows, dim_rows)
     out = a.join(g, a["_g"] == g["_art_group_k"], "left")
-    cols = ["article_key", "art_group_code", "art_group_descr"]
+    cols = ["article_key", *keep, "art_group_code", "art_group_descr"]
     if dim_art_class is not None:
         c = _side(_code_attr(dim_art_class, "art_class"), "dim_art_class", broadcast_rows,
                   dim_rows)
@@ -166,15 +167,13 @@ def fact_docrig_detail(fact: DataFrame, dim_customer: DataFrame, dim_article: Da
         "customer_key", F.col("codice").alias("customer_code"),
         F.col("descrizion").alias("customer_name"), F.col("partita_iva").alias("customer_piva"),
         F.col("localita").alias("customer_city"), F.col("provincia").alias("customer_prov"))
-    art = dim_article.select(
+    art = article_groups(dim_article, dim_art_group, dim_art_class, broadcast_rows, dim_rows,
+                         keep=("codicearti", "descrizion", "unmisura", "gruppo", "classe")).select(
         "article_key", F.col("codicearti").alias("article_code"),
         F.col("descrizion").alias("article_descr"), F.col("unmisura").alias("article_um"),
-        F.col("gruppo").alias("article_group_code"), F.col("classe").alias("article_class_code"))
-    groups = article_groups(dim_article, dim_art_group, dim_art_class, broadcast_rows,
-                            dim_rows).select(
-        "article_key", F.col("art_group_descr").alias("article_group_descr"),
+        F.col("gruppo").alias("article_group_code"), F.col("classe").alias("article_class_code"),
+        F.col("art_group_descr").alias("article_group_descr"),
         F.col("art_class_descr").alias("article_class_descr"))
-    art = art.join(groups, "article_key", "left")
     wh = dim_warehouse.select(
         "warehouse_key", F.col("codice").alias("warehouse_code"),
         F.col("descrizion").alias("warehouse_descr"))
@@ -335,7 +334,16 @@ def monthly_amount_forecast(fact: DataFrame, dim_article: DataFrame, dim_art_gro
                             through_month: int | None = None,
                             dim_rows: dict[str, int] | None = None) -> DataFrame:
     """Forecast each article group's euro amount for the months after the
-    history.
+    history (see :func:`forecast_amounts`)."""
+    # a row per month and group: kept, so that the fact is summed up once
+    amounts = monthly_group_amounts(fact, dim_article, dim_art_group, dim_rows=dim_rows).persist()
+    return forecast_amounts(amounts, horizon_months, history_months, through_month)
+
+
+def forecast_amounts(amounts: DataFrame, horizon_months: int = 3, history_months: int | None = None,
+                     through_month: int | None = None) -> DataFrame:
+    """Forecast per group from ``amounts`` (_month_key, art_group_code,
+    amount_eur).
 
     Model: a least-squares line through the group's monthly amounts over
     all dated months up to ``through_month`` (yyyymm, default the latest
@@ -343,8 +351,6 @@ def monthly_amount_forecast(fact: DataFrame, dim_article: DataFrame, dim_art_gro
     without sales counted as zero.  The fit uses only sums per group, so it is one aggregation; the
     forecast for month h after the history is intercept + slope * t.
     """
-    # a row per month and group: kept, so that the fact is summed up once
-    amounts = monthly_group_amounts(fact, dim_article, dim_art_group, dim_rows=dim_rows).persist()
     idx = _month_index(F.col("_month_key"))
     if through_month is None or history_months is None:
         first, latest = amounts.agg(F.min("_month_key"), F.max("_month_key")).first()
@@ -377,3 +383,114 @@ def monthly_amount_forecast(fact: DataFrame, dim_article: DataFrame, dim_art_gro
         F.col("_h").cast("int").alias("months_ahead"),
         (F.col("_a") + F.col("_b") * (n - 1 + F.col("_h"))).alias("amount_eur_forecast"),
         F.col("_months_with_sales").cast("int").alias("history_months_with_sales"))
+
+
+def _key_of_month(month: int) -> int:
+    """yyyymm of a month number."""
+    return month // 12 * 100 + month % 12 + 1
+
+
+def monthly_amount_forecast_backtest(fact: DataFrame, dim_article: DataFrame, dim_art_group: DataFrame,
+                                     months: int = 6, dim_rows: dict[str, int] | None = None) -> DataFrame:
+    """Actual and forecast amount per article group for the last ``months``
+    months, forecast from the months before them alone.
+
+    ``baseline_eur`` is the amount twelve months earlier and ``group_error``
+    the group's absolute error over its absolute amount.  Groups without
+    earlier sales are forecast to sell nothing.
+    """
+    amounts = monthly_group_amounts(fact, dim_article, dim_art_group, dim_rows=dim_rows).persist()
+    latest = amounts.agg(_month_index(F.max("_month_key")).alias("m")).first().m
+    last = int(latest or 0)
+    held_out = F.col("_t").between(last - months + 1, last)
+    through = _key_of_month(last - months)
+    sold = amounts.select("art_group_code", _month_index(F.col("_month_key")).cast("int").alias("_t"),
+                          F.coalesce(F.col("amount_eur").cast("double"), F.lit(0.0)).alias("_eur"))
+    forecast = forecast_amounts(amounts.where(F.col("_month_key") <= through), months, through_month=through)
+
+    def part(df: DataFrame, month: Column, **values: Column) -> DataFrame:
+        return df.select("art_group_code", month.cast("int").alias("_t"), *[
+            values.get(c, F.lit(0.0)).alias(c) for c in ("actual_eur", "forecast_eur", "baseline_eur")])
+
+    grid = sold.select("art_group_code").distinct().withColumn(
+        "_t", F.explode(F.sequence(F.lit(last - months + 1), F.lit(last))))
+    rows = (part(grid, F.col("_t")).union(part(sold, F.col("_t"), actual_eur=F.col("_eur")))
+            .union(part(sold, F.col("_t") + 12, baseline_eur=F.col("_eur")))
+            .union(part(forecast, F.lit(last - months) + F.col("months_ahead"),
+                        forecast_eur=F.col("amount_eur_forecast"))))
+    rows = (rows.where(held_out).groupBy("art_group_code", "_t")
+            .agg(*[F.sum(c).alias(c) for c in ("actual_eur", "forecast_eur", "baseline_eur")]))
+    group = Window.partitionBy("art_group_code")
+    size = F.sum(F.abs("actual_eur")).over(group)
+    error = F.sum(F.abs(F.col("actual_eur") - F.col("forecast_eur"))).over(group)
+    month = F.format_string("%04d-%02d", F.floor(F.col("_t") / 12), F.pmod("_t", F.lit(12)) + 1)
+    return rows.select("art_group_code", month.alias("doc_year_month"), "actual_eur", "forecast_eur",
+                       "baseline_eur", F.when(size != 0, error / size).alias("group_error"))
+
+
+def open_order_quantity_by_customer(fact: DataFrame, dim_tipodoc: DataFrame, dim_customer: DataFrame,
+                                    dim_rows: dict[str, int] | None = None) -> DataFrame:
+    """Open order lines and their open quantity per document month and
+    customer.  Unknown customers form one row per month."""
+    orders = dim_tipodoc.where("is_order = 1").select("tipodoc_key")
+    lines = (fact.where("doc_date_key is not null and quantitare != 0")
+             .join(_side(orders, "dim_tipodoc", DEFAULT_BROADCAST_ROWS, dim_rows), "tipodoc_key", "left_semi"))
+    partial = (lines.groupBy(F.floor(F.col("doc_date_key") / 100).cast("int").alias("_month_key"), "customer_key")
+               .agg(F.count(F.lit(1)).alias("open_lines"), F.sum("quantitare").cast(QTY_TYPE).alias("open_qty")))
+    names = dim_customer.select("customer_key", F.col("codice").alias("customer_code"),
+                                F.col("descrizion").alias("customer_name"))
+    return (partial.join(_side(names, "dim_customer", DEFAULT_BROADCAST_ROWS, dim_rows), "customer_key", "left")
+            .select(month_columns()[2], "customer_code", "customer_name", "open_lines", "open_qty"))
+
+
+# An article is in the class while the articles before it have less than this
+# share of the year's amount.
+ABC_SHARES = (("A", "0.80"), ("B", "0.95"))
+
+
+def article_abc_by_year(fact: DataFrame, dim_article: DataFrame,
+                        dim_rows: dict[str, int] | None = None) -> DataFrame:
+    """Each year's articles in classes A, B and C by euro amount, beside the
+    class stored in the master.
+
+    The running total over a year comes in two steps: over steps of similar
+    amounts, of which there are few, and inside each step.  No task sorts a
+    whole year.
+    """
+    sold = (fact.where("doc_date_key is not null and article_key is not null")
+            .groupBy(_year(F.col("doc_date_key")).alias("year_num"), "article_key")
+            .agg(F.sum(amount_eur()).cast(AMOUNT_TYPE).alias("amount_eur")))
+    articles = dim_article.select("article_key", F.col("codicearti").alias("article_code"),
+                                  F.col("classeabc").alias("stored_class"))
+    sold = (sold.join(_side(articles, "dim_article", DEFAULT_BROADCAST_ROWS, dim_rows), "article_key")
+            .withColumn("_step", F.when(F.col("amount_eur") > 0,
+                                        F.floor(16 * F.log2(F.col("amount_eur").cast("double"))))))
+    steps = (sold.where("_step is not null").groupBy("year_num", "_step").agg(F.sum("amount_eur").alias("_sum"))
+             .select(F.col("year_num").alias("_year"), F.col("_step").alias("_s"),
+                     F.sum("_sum").over(Window.partitionBy("year_num")).alias("_total"),
+                     F.coalesce(F.sum("_sum").over(Window.partitionBy("year_num").orderBy(F.desc("_step"))
+                                                   .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_above")))
+    inside = (Window.partitionBy("year_num", "_step").orderBy(F.desc("amount_eur"), "article_code")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    before = F.col("_above") + F.coalesce(F.sum("amount_eur").over(inside), F.lit(0))
+    placed = (sold.join(F.broadcast(steps), (F.col("year_num") == F.col("_year")) & (F.col("_step") == F.col("_s")), "left")
+              .withColumn("_before", before))
+    classes = F.lit("C")
+    for name, share in reversed(ABC_SHARES):
+        classes = F.when(F.col("_before") < F.col("_total") * F.lit(share).cast("decimal(2,2)"), name).otherwise(classes)
+    return placed.select("year_num", "article_code", "amount_eur", classes.alias("abc_class"), "stored_class")
+
+
+def is_mistyped_total() -> Column:
+    """True where a line total is over ten times quantity times unit price."""
+    product = F.abs(F.col("quantita") * F.col("prezzoun"))
+    return F.coalesce((product != 0) & (F.abs("prezzotot") > product * 10), F.lit(False))
+
+
+def mistyped_totals_by_month(detail: DataFrame) -> DataFrame:
+    """Rows and euro amount per month, with and without mistyped totals."""
+    bad = is_mistyped_total()
+    return (detail.where("doc_date is not null").groupBy("doc_year_month")
+            .agg(F.count(F.lit(1)).alias("rows_count"), F.count(F.when(bad, 1)).alias("suspect_rows"),
+                 F.sum("amount_eur").cast(AMOUNT_TYPE).alias("amount_eur"),
+                 F.sum(F.when(~bad, F.col("amount_eur"))).cast(AMOUNT_TYPE).alias("clean_amount_eur")))

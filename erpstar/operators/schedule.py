@@ -188,12 +188,13 @@ def schedule_forecast(tasks: DataFrame, rules: DataFrame, events: DataFrame,
     """Every active task's due times up to as_of + horizon_days, assuming
     each occurrence is completed exactly when due.
 
-    The occurrences of one task are generated inside its row by folding
-    over a per-task number of steps, then exploded.  The number is exact,
-    not a cap: a step moves time forward by at least the task's smallest
-    interval (a month step by at least 28 days), so a task starting at
-    ``first`` can have at most (end - first) / smallest + 1 occurrences
-    up to ``end``; the fold stops early once a step passes ``end``.
+    The occurrences of one task are generated inside its row, then exploded.
+    Where all its rules count days, they are evenly spaced by the least
+    interval.  Where months take part, they are found by folding over a
+    per-task number of steps.  The number is exact, not a cap: a step moves
+    time forward by at least the task's smallest interval (a month step by at
+    least 28 days), so a task starting at ``first`` can have at most
+    (end - first) / smallest + 1 occurrences up to ``end``.
     """
     end_dt = as_datetime(as_of) + dt.timedelta(days=horizon_days)
     end = ts_lit(end_dt)
@@ -205,7 +206,9 @@ def schedule_forecast(tasks: DataFrame, rules: DataFrame, events: DataFrame,
     smallest = F.array_min(F.transform(
         "steps", lambda r: F.when(r["n_months"] != 0, r["n_months"] * 28).otherwise(r["n_days"])))
     span_days = F.timestamp_diff("SECOND", F.col("_first"), end) / 86400.0
-    n_steps = (F.when((smallest > 0) & (span_days > 0), F.ceil(span_days / smallest) + 1)
+    even = (smallest > 0) & (F.col("_first") <= end) & F.forall(
+        "steps", lambda r: F.coalesce(r["n_months"], F.lit(0)) == 0)
+    n_steps = (F.when((smallest > 0) & (span_days > 0) & ~even, F.ceil(span_days / smallest) + 1)
                .otherwise(F.lit(1)).cast("int"))
 
     def step(acc, _i):
@@ -217,12 +220,35 @@ def schedule_forecast(tasks: DataFrame, rules: DataFrame, events: DataFrame,
 
     init = F.struct(F.array(F.col("_first")).alias("dates"),
                     (F.col("_first") > end).alias("stop"))
-    dates = F.aggregate(F.sequence(F.lit(1), n_steps), init, step)["dates"]
+    spaced = F.sequence("_first", F.greatest(end, "_first"),
+                        F.make_dt_interval(F.greatest(smallest, F.lit(1)).cast("int")))
+    dates = F.when(even, spaced).otherwise(F.aggregate(F.sequence(F.lit(1), n_steps), init, step)["dates"])
     return (base.select("task_id", F.posexplode(dates).alias("_pos", "due_at"))
             .filter(F.col("due_at") <= end)
             .select("task_id", (F.col("_pos") + 1).cast("int").alias("occurrence"), "due_at"))
 
 
+def maintenance_workload_by_week(tasks: DataFrame, rules: DataFrame, events: DataFrame,
+                                 operators: DataFrame, as_of=DEFAULT_AS_OF,
+                                 horizon_days: int = 90) -> DataFrame:
+    """Jobs and planned minutes per responsible operator and week, weeks from
+    Monday.  All that a task is behind counts as one job in the current week."""
+    now = ts_lit(as_of)
+    jobs = (schedule_forecast(tasks, rules, events, as_of, horizon_days)
+            .where((F.col("due_at") >= now) | (F.col("occurrence") == 1)))
+    week = F.to_date(F.date_trunc("week", F.greatest("due_at", now)))
+    detail = tasks.select(F.col("id").alias("task_id"), "estimated_minutes",
+                          F.col("responsible_operator_id").alias("operator_id"))
+    per_week = (jobs.join(detail, "task_id").groupBy("operator_id", week.alias("week_start"))
+                .agg(F.count(F.lit(1)).alias("jobs"),
+                     F.sum(F.col("estimated_minutes").cast("bigint")).alias("planned_minutes"),
+                     F.count(F.when(F.col("estimated_minutes").isNull(), 1)).alias("unestimated_jobs")))
+    names = operators.select(F.col("id").alias("operator_id"), "first_name", "last_name")
+    return (per_week.join(maybe_broadcast(names, SMALL_TABLE_ROWS), "operator_id", "left")
+            .select("operator_id", "week_start", "first_name", "last_name", "jobs", "planned_minutes",
+                    "unestimated_jobs"))
+
+
 def tasks_without_schedule(tasks: DataFrame, rules: DataFrame) -> DataFrame:
     """Active tasks that can never fall due: no active rule, or active
     rules whose own intervals are all missing."""
@@ -239,5 +265,6 @@ def tasks_without_schedule(tasks: DataFrame, rules: DataFrame) -> DataFrame:
 
 __all__ = ["last_done", "next_due", "next_due_detail", "due_within", "due_within_detail",
            "event_history", "overdue_by_area", "completions_by_operator_month",
-           "completion_punctuality", "schedule_forecast", "tasks_without_schedule",
+           "completion_punctuality", "schedule_forecast", "maintenance_workload_by_week",
+           "tasks_without_schedule",
            "rule_steps", "earliest_step", "due_order", "DUE_COLUMNS"]

@@ -104,3 +104,9 @@ def schedule_forecast(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
 def tasks_without_schedule(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return S.tasks_without_schedule(t.tasks, t.rules)
+
+
+def maintenance_workload_by_week(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+                                 horizon_days: int = 90) -> DataFrame:
+    t = _t(spark, root)
+    return S.maintenance_workload_by_week(t.tasks, t.rules, t.events, t.operators, as_of, horizon_days)

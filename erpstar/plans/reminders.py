@@ -47,6 +47,13 @@ class MaintenanceTables:
         return cls(r("maintenance_tasks"), r("maintenance_rules"), r("maintenance_events"),
                    r("maintenance_notification_log"), r("operators"), r("departments"))
 
+    @classmethod
+    def from_store(cls, store: TableStore) -> "MaintenanceTables":
+        """The tables as the last jobs left them in a store."""
+        r = store.read
+        return cls(r("maintenance_tasks"), r("maintenance_rules"), r("maintenance_events"),
+                   r("maintenance_notification_log"), r("operators"), r("departments"))
+
 
 def due_detail(t: MaintenanceTables, as_of=DEFAULT_AS_OF, within_days: int = 7) -> DataFrame:
     """Due tasks with department name and responsible operator id."""

@@ -6,7 +6,11 @@ duplicate natural key), write them into a new snapshot, read them back so
 the facts look up the keys as written, build and write both facts, then
 publish the snapshot and the three reporting views over it.  The previous
 snapshot stays the current one until the new one is complete, so a failed
-refresh leaves readers on the last good warehouse.
+refresh leaves readers on the last good warehouse.  A snapshot may also hold
+just some objects and what they are built from.
+
+Facts are stored in one folder per calendar year, column ``year_num``; a
+filter on it reads only those years.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +45,14 @@ FACT_INPUTS = {
     "fact_docrig": ["dim_customer", "dim_article", "dim_warehouse", "dim_tipodoc"],
     "fact_magmov": ["dim_customer", "dim_article", "dim_warehouse", "dim_causale_mag"],
 }
+VIEW_INPUTS = {
+    "sales_by_month_group_class": ["fact_docrig", "dim_article", "dim_art_group", "dim_art_class"],
+    "sales_by_month_customer": ["fact_docrig", "dim_customer"],
+    "fact_docrig_detail": ["fact_docrig", "dim_customer", "dim_article", "dim_art_group",
+                           "dim_art_class", "dim_warehouse", "dim_tipodoc"],
+}
+# The calendar key that places a fact row in a year.
+FACT_DATES = {"fact_docrig": "doc_date_key", "fact_magmov": "mov_date_key"}
 
 
 class StagingTables(Mapping):
@@ -142,6 +155,12 @@ class Warehouse:
         return FA.docrig_lines(self.staging["docrig"], self.staging["doctes"], self, keys,
                                self.start, self.end, dim_rows=self.rows)
 
+    def movements(self, keys: list[str]) -> DataFrame:
+        """Stock movements with their calendar key and the given dimension keys."""
+        self.prepare([FA.MAGMOV_LOOKUPS[k][1] for k in keys])
+        return FA.magmov_lines(self.staging["magmov"], self, keys, self.start, self.end,
+                               dim_rows=self.rows)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._built:
             if name in DIMENSION_TABLES:
@@ -164,42 +183,83 @@ def refresh_plan(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "step int, object string, action string")
 
 
-def refresh_warehouse(spark: SparkSession, staging_root: str, target_root: str,
-                      start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
+@dataclass
+class Snapshot:
+    """Tables as written, views over them, and the row count of each."""
+
+    name: str
+    tables: dict[str, DataFrame] = field(default_factory=dict)
+    rows: dict[str, int] = field(default_factory=dict)
+
+
+def with_inputs(names: list[str]) -> list[str]:
+    """``names`` and everything they are built from, in build order."""
+    wanted = set(names)
+    for inputs in (VIEW_INPUTS, FACT_INPUTS):
+        for name in wanted & set(inputs):
+            wanted = wanted | set(inputs[name])
+    return [n for n in DIMENSION_TABLES + FACT_TABLES + VIEWS if n in wanted]
+
+
+def write_snapshot(store: SnapshotStore, staging: Mapping[str, DataFrame], names: list[str],
+                   start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
+                   count_views: bool = True) -> Snapshot:
+    """Write the named objects, and all that they are built from, into a new
+    snapshot, then publish it.
+
+    Each table is read back after it was written, so facts and views use the
+    keys as stored.  Views are built, and counted on demand, before the
+    snapshot is published: a failure anywhere publishes nothing.
+    """
+    spark, todo = store.spark, with_inputs(names)
+    snap = Snapshot(store.begin())
+    keyed_dims = D.build_dimensions_keyed(staging, [n for n in todo if n in D.DIMENSIONS]) \
+        if any(n in D.DIMENSIONS for n in todo) else {}
+    for name in todo:
+        if name in DIMENSION_TABLES:
+            keyed = keyed_dims.get(name) or build_dimension(name, staging, spark, start, end)
+            store.write(snap.name, name, keyed.df)
+            snap.rows[name] = keyed.rows
+        elif name in FACT_TABLES:
+            # the row count is observed while the fact is written, not re-read
+            seen = Observation(name)
+            fact = FA.by_year(build_fact(name, staging, snap.tables, start, end, snap.rows),
+                              FACT_DATES[name])
+            store.write(snap.name, name, fact.observe(seen, F.count(F.lit(1)).alias("rows")),
+                        partition_by=["year_num"])
+            snap.rows[name] = seen.get["rows"]
+        else:
+            snap.tables[name] = build_view(name, snap.tables, snap.rows)
+            if count_views:
+                snap.rows[name] = snap.tables[name].count()
+            continue
+        snap.tables[name] = store.read(name, snap.name)
+    store.publish(snap.name)
+    return snap
+
+
+def refresh_warehouse(spark: SparkSession, staging: str | Mapping[str, DataFrame],
+                      target_root: str, start: dt.date = CALENDAR_START,
+                      end: dt.date = CALENDAR_END,
                       register_views: bool = True) -> tuple[DataFrame, dict]:
     """Rebuild every warehouse table into a new snapshot and publish it.
 
-    Returns the per-object row counts (object, kind, rows) and a summary
-    with the snapshot name and elapsed seconds.  Any failure raises before
-    the snapshot is published.
+    ``staging`` is the folder of the staging tables, or the tables themselves
+    by name, for instance read over JDBC.  Returns the per-object row counts
+    (object, kind, rows) and a summary with the snapshot name and elapsed
+    seconds.  Any failure raises before the snapshot is published.
     """
     t0 = time.time()
-    staging = read_staging(spark, staging_root)
-    store = SnapshotStore(spark, target_root)
-    snap = store.begin()
-    written: dict[str, DataFrame] = {}
-    rows: dict[str, int] = {}
-    keyed_dims = D.build_dimensions_keyed(staging, list(D.DIMENSIONS))
-    for name in DIMENSION_TABLES:
-        keyed = keyed_dims.get(name) or build_dimension(name, staging, spark, start, end)
-        store.write(snap, name, keyed.df)
-        written[name], rows[name] = store.read(name, snap), keyed.rows
-    for name in FACT_TABLES:
-        # the row count is observed while the fact is written, not re-read
-        seen = Observation(name)
-        df = build_fact(name, staging, written, start, end, rows)
-        store.write(snap, name, df.observe(seen, F.count(F.lit(1)).alias("rows")))
-        written[name], rows[name] = store.read(name, snap), seen.get["rows"]
-    # views are built and counted first, so a failing one publishes nothing
-    views = {name: build_view(name, written, rows) for name in VIEWS}
-    view_rows = [(n, "view", views[n].count()) for n in VIEWS]
-    store.publish(snap)
+    if isinstance(staging, str):
+        staging = read_staging(spark, staging)
+    snap = write_snapshot(SnapshotStore(spark, target_root), staging,
+                          DIMENSION_TABLES + FACT_TABLES + VIEWS, start, end)
     if register_views:
-        for name, df in views.items():
-            df.createOrReplaceTempView(name)
-    counts = [(n, "table", rows[n]) for n in DIMENSION_TABLES + FACT_TABLES]
-    counts += view_rows
-    summary = {"snapshot": snap, "objects": len(counts), "elapsed_sec": round(time.time() - t0, 3)}
+        for name in VIEWS:
+            snap.tables[name].createOrReplaceTempView(name)
+    counts = [(n, "view" if n in VIEWS else "table", rows) for n, rows in snap.rows.items()]
+    summary = {"snapshot": snap.name, "objects": len(counts),
+               "elapsed_sec": round(time.time() - t0, 3)}
     result = spark.createDataFrame(counts, "object string, kind string, rows bigint")
     return result, summary
 

@@ -2,7 +2,8 @@
 
 Each function takes a session and the folder holding the staging Parquet
 tables and returns the result as a DataFrame, building only the warehouse
-objects it needs.
+objects it needs.  Dimensions, facts and the three reporting views are written
+as a snapshot below the session's checkpoint folder and returned from there.
 """
 
 from __future__ import annotations
@@ -11,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from erpstar.operators import diagnostics as DG
 from erpstar.operators import reports as R
+from erpstar.operators import stock as ST
 from erpstar.operators.dimensions import DIMENSIONS
+from erpstar.operators.facts import DOCRIG_LOOKUPS
 from erpstar.operators.keys import surrogate_keys
 from erpstar.plans import warehouse as WH
+from erpstar.functions.clock import DEFAULT_AS_OF
 from erpstar.session import new_work_dir
+from erpstar.sources.store import SnapshotStore
 from erpstar.sources.tables import scan_table
 
 
@@ -22,40 +27,46 @@ def _wh(spark: SparkSession, root: str) -> WH.Warehouse:
     return WH.Warehouse.from_source(spark, root)
 
 
+def _written(spark: SparkSession, root: str, names: list[str]) -> WH.Snapshot:
+    """A new snapshot of the named objects and what they are built from."""
+    store = SnapshotStore(spark, new_work_dir(spark, "warehouse"))
+    return WH.write_snapshot(store, WH.read_staging(spark, root), names, count_views=False)
+
+
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root)["dim_date"]
+    return _written(spark, root, ["dim_date"]).tables["dim_date"]
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root)["dim_customer"]
+    return _written(spark, root, ["dim_customer"]).tables["dim_customer"]
 
 
 def dim_article(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root)["dim_article"]
+    return _written(spark, root, ["dim_article"]).tables["dim_article"]
 
 
 def dim_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root)["dim_warehouse"]
+    return _written(spark, root, ["dim_warehouse"]).tables["dim_warehouse"]
 
 
 def dim_causale_mag(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root)["dim_causale_mag"]
+    return _written(spark, root, ["dim_causale_mag"]).tables["dim_causale_mag"]
 
 
 def dim_lotto(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root)["dim_lotto"]
+    return _written(spark, root, ["dim_lotto"]).tables["dim_lotto"]
 
 
 def dim_art_group(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root)["dim_art_group"]
+    return _written(spark, root, ["dim_art_group"]).tables["dim_art_group"]
 
 
 def dim_art_class(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root)["dim_art_class"]
+    return _written(spark, root, ["dim_art_class"]).tables["dim_art_class"]
 
 
 def dim_tipodoc(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root)["dim_tipodoc"]
+    return _written(spark, root, ["dim_tipodoc"]).tables["dim_tipodoc"]
 
 
 def article_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -66,31 +77,23 @@ def article_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_docrig(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root)["fact_docrig"]
+    return _written(spark, root, ["fact_docrig"]).tables["fact_docrig"].drop("year_num")
 
 
 def fact_magmov(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root)["fact_magmov"]
+    return _written(spark, root, ["fact_magmov"]).tables["fact_magmov"].drop("year_num")
 
 
 def sales_by_month_group_class(spark: SparkSession, root: str) -> DataFrame:
-    w = _wh(spark, root)
-    w.prepare(["dim_article", "dim_art_group", "dim_art_class"])
-    return R.sales_by_month_group_class(w.lines(["article_key"]), w["dim_article"],
-                                        w["dim_art_group"], w["dim_art_class"], dim_rows=w.rows)
+    return _written(spark, root, ["sales_by_month_group_class"]).tables["sales_by_month_group_class"]
 
 
 def sales_by_month_customer(spark: SparkSession, root: str) -> DataFrame:
-    w = _wh(spark, root)
-    return R.sales_by_month_customer(w.lines(["customer_key"]), w["dim_customer"],
-                                     dim_rows=w.rows)
+    return _written(spark, root, ["sales_by_month_customer"]).tables["sales_by_month_customer"]
 
 
 def fact_docrig_detail(spark: SparkSession, root: str) -> DataFrame:
-    w = _wh(spark, root)
-    w.prepare(["dim_customer", "dim_article", "dim_warehouse", "dim_art_group",
-               "dim_art_class"])
-    return w["fact_docrig_detail"]
+    return _written(spark, root, ["fact_docrig_detail"]).tables["fact_docrig_detail"]
 
 
 def sales_by_month_tipodoc(spark: SparkSession, root: str) -> DataFrame:
@@ -113,11 +116,9 @@ def delivery_lead_time_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconcile_sales_views(spark: SparkSession, root: str) -> DataFrame:
-    w = _wh(spark, root)
-    w.prepare(["dim_customer", "dim_article", "dim_warehouse", "dim_art_group",
-               "dim_art_class"])
-    return R.reconcile_sales_views(w["sales_by_month_group_class"],
-                                   w["sales_by_month_customer"], w["fact_docrig_detail"])
+    """The three views compared within one snapshot."""
+    views = _written(spark, root, WH.VIEWS).tables
+    return R.reconcile_sales_views(*[views[name] for name in WH.VIEWS])
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -167,8 +168,9 @@ def unmatched_codes(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
     w.prepare(["dim_customer", "dim_article", "dim_warehouse", "dim_art_group",
                "dim_art_class"])
-    return DG.unmatched_codes(w["fact_docrig"], w.staging["docrig"], w.staging["doctes"],
-                              w["dim_article"], w["dim_art_group"], w["dim_art_class"])
+    articles = R.article_groups(w["dim_article"], w["dim_art_group"], w["dim_art_class"],
+                                dim_rows=w.rows, keep=("gruppo", "classe"))
+    return DG.unmatched_codes(w.lines(list(DOCRIG_LOOKUPS)), articles)
 
 
 def code_collisions(spark: SparkSession, root: str) -> DataFrame:
@@ -190,3 +192,48 @@ def undated_documents(spark: SparkSession, root: str) -> DataFrame:
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
     from erpstar.operators.constraints import check_constraints as run, CHECKED_TABLES
     return run({t: scan_table(spark, root, t) for t in CHECKED_TABLES})
+
+
+def monthly_amount_forecast_backtest(spark: SparkSession, root: str, months: int = 6) -> DataFrame:
+    w = _wh(spark, root)
+    w.prepare(["dim_article", "dim_art_group"])
+    return R.monthly_amount_forecast_backtest(w.lines(["article_key"]), w["dim_article"],
+                                              w["dim_art_group"], months, dim_rows=w.rows)
+
+
+def open_order_quantity_by_customer(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return R.open_order_quantity_by_customer(w.lines(["customer_key", "tipodoc_key"]), w["dim_tipodoc"],
+                                             w["dim_customer"], dim_rows=w.rows)
+
+
+def article_abc_by_year(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return R.article_abc_by_year(w.lines(["article_key"]), w["dim_article"], dim_rows=w.rows)
+
+
+def quarantine_line_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Write the lines with a mistyped total to a quarantine table and return
+    what they do to each month's amount."""
+    detail = fact_docrig_detail(spark, root)
+    detail.where(R.is_mistyped_total()).write.parquet(new_work_dir(spark, "quarantine"))
+    return R.mistyped_totals_by_month(detail)
+
+
+def stock_balance_by_warehouse_month(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return ST.stock_balance_by_warehouse_month(w.movements(["warehouse_key", "article_key"]), w["dim_warehouse"],
+                                               w["dim_article"], dim_rows=w.rows)
+
+
+def inventory_valuation_by_month(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return ST.inventory_valuation_by_month(w.movements(["warehouse_key", "article_key"]), w["dim_warehouse"],
+                                           dim_rows=w.rows)
+
+
+def lot_expiry_exposure(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 365) -> DataFrame:
+    w = _wh(spark, root)
+    w.prepare(["dim_lotto", "dim_warehouse"])
+    return ST.lot_expiry_exposure(w.movements(["warehouse_key"]), w["dim_lotto"], w["dim_warehouse"],
+                                  as_of, days, dim_rows=w.rows)
