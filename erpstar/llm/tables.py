@@ -12,17 +12,25 @@ from pyspark.sql import functions as F
 from erpstar.session import new_work_dir
 
 FILTER_BITS = 27
+#: Makes Spark remove a query's shuffle files when the query ends.
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back.
 
     Later steps then start from files that every executor sees, so a lost
-    executor costs only its running tasks.
+    executor costs only its running tasks.  The shuffle files of the write are of
+    no further use and go at once.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, purpose)
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(CLEAN_SHUFFLES, "false")
+    spark.conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(CLEAN_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
