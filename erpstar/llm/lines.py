@@ -31,6 +31,9 @@ WORD_BITS = 48
 SHARD_ROWS = 20_000
 #: Pairs compared at once.
 PAIRS = 1 << 20
+#: Bit sketches take 64 bits, and twice as many for lines above each of these sizes.
+WIDER_ABOVE = (64, 160)
+SKETCH = [f"sketch_{i}" for i in range(1 << len(WIDER_ABOVE))]
 
 
 def _text_mark(text: Column) -> Column:
@@ -105,6 +108,27 @@ def _line_keys(doc: np.ndarray, place: np.ndarray) -> np.ndarray:
     return mixed(doc.view(np.uint64) ^ mixed(place.view(np.uint64)))
 
 
+def _sketches(lines: _Lines) -> list[np.ndarray]:
+    """Bit sketches of the lines' word sets, 64 bits an array.
+
+    Each word toggles one bit, so sets that differ in few words have close
+    sketches.  All arrays toggled together make the 64-bit sketch of a wider one.
+    """
+    width = np.left_shift(64, np.searchsorted(WIDER_ABOVE, lines.size)).astype(np.uint64)
+    bit = lines.words & (np.repeat(width, lines.size) - np.uint64(1))
+    flag = np.uint64(1) << (bit & np.uint64(63))
+    return [lines.sums(np.where(bit >> np.uint64(6) == i, flag, np.uint64(0)), np.bitwise_xor) for i in range(len(SKETCH))]
+
+
+def _likeliest(a: np.ndarray, b: np.ndarray, apart: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The closest ``b`` of each ``a``, with ``more`` where there are others."""
+    order = np.lexsort((b, apart, a))
+    a, b, apart, more = a[order], b[order], apart[order], more[order]
+    first = np.flatnonzero(np.diff(a, prepend=-1))
+    others = np.diff(first, append=len(a)) > 1
+    return a[first], b[first], apart[first], more[first] | others
+
+
 def _dealt(sets: DataFrame, every: bool) -> DataFrame:
     """A row for each line and opening word, in the shard where the word's lines
     meet.  With ``every`` only words that open a line that asks."""
@@ -116,28 +140,29 @@ def _dealt(sets: DataFrame, every: bool) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = batch.column(5).flatten().to_numpy().view(np.uint64)
-            size = np.diff(batch.column(5).offsets.to_numpy())
+            words = batch.column(0).flatten().to_numpy().view(np.uint64)
+            size = np.diff(batch.column(0).offsets.to_numpy())
             row = np.repeat(np.arange(len(size)), size)
             position = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
             if wanted is not None:
                 keep = in_filter(wanted, words)
                 words, row, position = words[keep], row[keep], position[keep]
             many = pieces[words >> np.uint64(64 - BUCKET_BITS)]
-            own = _line_keys(batch.column(0).to_numpy()[row], batch.column(1).to_numpy()[row]) % many.astype(np.uint64)
+            own = _line_keys(batch.column(1).to_numpy()[row], batch.column(2).to_numpy()[row]) % many.astype(np.uint64)
             other = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
             entry = np.repeat(np.arange(len(row)), many)
             own = own[entry].astype(np.int64)
             pair = np.minimum(own, other) * (1 << 24) + np.maximum(own, other)
             shard = np.where(many[entry] > 1, mixed(words[entry] ^ mixed(pair.astype(np.uint64))), words[entry])
             take = pa.array(row[entry])
-            yield pa.record_batch([pa.array(shard.view(np.int64)), *(batch.column(i).take(take) for i in range(5)),
-                                   pa.array(position[entry], pa.int32())],
-                                  names=["shard", "doc_id", "place", "size", "sketch", "asks", "position"])
+            yield pa.record_batch([pa.array(shard.view(np.int64)), pa.array(position[entry], pa.int32()),
+                                   *(c.take(take) for c in batch.columns[1:])],
+                                  names=["shard", "position", *batch.schema.names[1:]])
 
-    return (sets.select("doc_id", "place", "size", "sketch", "asks", "opening").mapInArrow(
-        run, "shard long, doc_id long, place long, size int, sketch long, asks boolean, position int")
-        .repartition("shard").sortWithinPartitions("shard", "doc_id", "place"))
+    sketches = "".join(f", {c} long" for c in SKETCH)
+    return (sets.select("opening", "doc_id", "place", "size", "asks", *SKETCH).mapInArrow(
+        run, f"shard long, position int, doc_id long, place long, size int, asks boolean{sketches}")
+        .repartition("shard").sortWithinPartitions("shard", "size"))
 
 
 def _partners(sets: DataFrame, similarity: float, every: bool) -> DataFrame:
@@ -147,33 +172,39 @@ def _partners(sets: DataFrame, similarity: float, every: bool) -> DataFrame:
     ``every`` one.
     """
     def matched(part: pa.Table) -> pa.RecordBatch:
-        shard, doc, place, size, sketch, asks, position = (c.to_numpy() for c in part.columns)
-        new = np.append(True, shard[1:] != shard[:-1])
-        earlier = np.where(asks, np.arange(len(shard)) - np.flatnonzero(new)[np.cumsum(new) - 1], 0)
-        bits = sketch.view(np.uint64)
-        ends = np.searchsorted(np.cumsum(earlier), np.arange(PAIRS, earlier.sum() + PAIRS, PAIRS))
-        found: list[np.ndarray] = []
-        for low, high in zip(np.append(0, ends + 1), np.minimum(ends + 1, len(shard))):
-            n = earlier[low:high]
-            a = np.repeat(np.arange(low, high), n)
-            b = a - 1 - (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n))
-            both = size[a].astype(np.int64) + size[b]
-            common = np.ceil(similarity / (1 + similarity) * both - 1e-9)
+        shard, position, doc, place, size, asks, *sketch = (c.to_numpy() for c in part.columns)
+        size = size.astype(np.int64)
+        words_left = size - position
+        bits = [c.view(np.uint64) for c in sketch]
+        narrow, width = np.bitwise_xor.reduce(bits), np.searchsorted(WIDER_ABOVE, size)
+        common_of = np.ceil(similarity / (1 + similarity) * np.arange(2 * size.max(initial=0) + 1) - 1e-9).astype(np.int64)
+        # Rows of a shard come by size, so those not too small for a row end right before it.
+        by_size = np.cumsum(np.append(True, shard[1:] != shard[:-1])) << 32
+        least = np.searchsorted(by_size + size, by_size + np.ceil(similarity * size - 1e-9).astype(np.int64))
+        here, asking = np.arange(len(size)), np.append(0, np.cumsum(asks))
+        smaller = np.where(asking[here + 1] > asking[least], here - least, 0)
+        ends = np.searchsorted(np.cumsum(smaller), np.arange(PAIRS, smaller.sum() + PAIRS, PAIRS))
+        found = [np.zeros((4, 0), np.int64)]
+        for low, high in zip(np.append(0, ends + 1), np.minimum(ends + 1, len(size))):
+            n = smaller[low:high]
+            a = np.repeat(here[low:high], n)
+            b = a - 1 - (np.arange(len(a)) - np.repeat(np.cumsum(n) - n, n))
+            common = common_of[size[a] + size[b]]
             # Holds for the first word that both have, which opens both.
-            left = np.minimum(size[a] - position[a], size[b] - position[b])
-            apart = np.bitwise_count(bits[a] ^ bits[b])
-            able = ((np.minimum(size[a], size[b]) >= similarity * np.maximum(size[a], size[b]) - 1e-9)
-                    & (left >= common) & (apart <= both - 2 * common))
-            a, b, apart = a[able], b[able], apart[able]
-            if not every:
-                order = np.lexsort((b, apart, a))
-                first = np.flatnonzero(np.diff(a[order], prepend=-1))
-                more = np.diff(first, append=len(order)) > 1
-                a, b = a[order][first], b[order][first]
-            else:
-                more = np.zeros(len(a), bool)
-            found.append(np.array([a, b, more], np.int64))
-        a, b, more = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
+            able = np.minimum(words_left[a], words_left[b]) >= common
+            a, b, common = a[able], b[able], common[able]
+            differing = size[a] + size[b] - 2 * common
+            able = np.bitwise_count(narrow[a] ^ narrow[b]) <= differing
+            a, b, differing = a[able], b[able], differing[able]
+            apart = np.where(width[a] == width[b], sum(np.bitwise_count(c[a] ^ c[b]).astype(np.int64) for c in bits), 0)
+            later = (doc[a] > doc[b]) | (doc[a] == doc[b]) & (place[a] > place[b])
+            a, b = np.where(later, a, b), np.where(later, b, a)
+            able = (apart <= differing) & asks[a]
+            pairs = a[able], b[able], apart[able], np.zeros(able.sum(), bool)
+            found.append(np.array(pairs if every else _likeliest(*pairs), np.int64))
+        a, b, apart, more = np.concatenate(found, axis=1)
+        if not every:
+            a, b, apart, more = _likeliest(a, b, apart, more > 0)
         return pa.record_batch([pa.array(x) for x in (doc[a], place[a], doc[b], place[b], more > 0)],
                                names=["doc_id", "place", "doc_2", "place_2", "more"])
 
@@ -241,18 +272,18 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
             ids, marks = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             for first, part in sliced(batch.column(2).to_pylist()):
                 lines = _Lines(part, ranks)
-                # Words toggle bits, so sets that differ in few words have close sketches.
-                sketch = lines.sums(np.uint64(1) << (lines.words & np.uint64(63)), np.bitwise_xor)
                 opening = lines.size - np.ceil(similarity * lines.size - 1e-9).astype(np.int64) + 1
                 yield pa.record_batch(
                     [pa.array(mixed(lines.sums(mixed(lines.words), np.add)).view(np.int64)), pa.array(ids[first + lines.text]),
                      pa.array(marks[first + lines.text] | lines.number), pa.array(lines.size, pa.int32()),
-                     pa.array(sketch.view(np.int64)), lines.lists(pa.array(mixed(lines.words).view(np.int64)), opening)],
-                    names=["words_hash", "doc_id", "place", "size", "sketch", "opening"])
+                     lines.lists(pa.array(mixed(lines.words).view(np.int64)), opening),
+                     *(pa.array(c.view(np.int64)) for c in _sketches(lines))],
+                    names=["words_hash", "doc_id", "place", "size", "opening", *SKETCH])
 
-    lines = stored(texts.mapInArrow(run, "words_hash long, doc_id long, place long, size int, sketch long, opening array<long>"), "lines")
+    sketches = "".join(f", {c} long" for c in SKETCH)
+    lines = stored(texts.mapInArrow(run, f"words_hash long, doc_id long, place long, size int, opening array<long>{sketches}"), "lines")
     # Equal sets are settled by their first line; only first lines go on.
-    first = (lines.groupBy("words_hash").agg(F.min(F.struct("doc_id", "place", "size", "sketch", "opening")).alias("first"))
+    first = (lines.groupBy("words_hash").agg(F.min(F.struct("doc_id", "place", "size", "opening", *SKETCH)).alias("first"))
              .select("words_hash", "first.*"))
     first = stored(first, "lines")
 
