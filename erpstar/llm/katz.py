@@ -75,14 +75,17 @@ def _counted(documents: DataFrame, names: list[str],
             .groupBy(*names).agg(F.sum("count").alias("count")))
 
 
-def _discounts(counts: DataFrame, least: int) -> list[float]:
+def _discounts(counts: DataFrame, tokens: int, least: int) -> list[float]:
     """What remains of a count of 0 to ``DISCOUNTED``, as a share of it.
 
+    ``counts`` add up to ``tokens`` but for items seen once, which may be missing.
+
     Good-Turing estimates; where the counts of counts are too few or too uneven
     for them, half an occurrence is taken off instead.
     """
-    of = {r["count"]: r.n for r in counts.where(F.col("count") <= DISCOUNTED + 1)
-          .groupBy("count").agg(F.count("*").alias("n")).collect()}
+    seen = (counts.where(F.col("count") > 1).groupBy(F.least("count", F.lit(DISCOUNTED + 2)).alias("seen"))
+            .agg(F.count("*").alias("n"), F.sum("count").alias("total")).collect())
+    of = {r.seen: r.n for r in seen} | {1: tokens - sum(r.total for r in seen)}
     last = (DISCOUNTED + 1) * of.get(DISCOUNTED + 1, 0) / max(of.get(1, 0), 1)
     out = [0.0] * (DISCOUNTED + 1)
     for r in range(least, DISCOUNTED + 1):
@@ -119,14 +122,14 @@ def train_katz(documents: DataFrame) -> KatzModel:
                    .where(F.col("count") >= LEAST_PAIRS), "katz")
     total = words.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     tokens, spread = total.n, total.n + 0.5 * (total.v + 1)
-    discounts = _discounts(words, 1)
+    discounts = _discounts(words, tokens, 1)
     left = 1 - (words.agg(F.sum(_kept(F.col("count"), discounts))).first()[0] or 0.0) / max(tokens, 1)
     unknown = max(left, 0.5 / (tokens + 1))
     probability = _kept(F.col("count"), discounts) * ((1 - unknown) / (1 - left) / max(tokens, 1) if left < 1 else 1.0)
 
     words = words.select("word", "count", probability.alias("own"))
     rated = stored(pairs.select("history", "word", F.col("count").alias("pairs"),
-                                _kept(F.col("count"), _discounts(pairs, LEAST_PAIRS)).alias("kept"))
+                                _kept(F.col("count"), _discounts(pairs, tokens, LEAST_PAIRS)).alias("kept"))
                    .join(words.select("word", "own"), "word"), "katz")
     seen = rated.groupBy("history").agg(F.sum("kept").alias("kept"), F.sum("own").alias("own_seen"))
     # At least half an occurrence is left for words not seen after a history.

@@ -18,7 +18,6 @@ def plain_model(texts):
         seq = tokens(t)
         words.update(seq)
         pairs.update(zip([None, *seq], seq))
-    pairs = {p: c for p, c in pairs.items() if c > 1}
 
     def kept(counts, least):
         of = Counter(counts.values())
