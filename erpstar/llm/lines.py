@@ -6,8 +6,8 @@ a Jaccard similarity of ``t`` share a word among the first
 positions of the shared word and a bit sketch of the words rule out most pairs;
 the word sets of the rest decide.
 
-A line that has several possible partners first asks the likeliest one.  Only if
-that one fails are the others looked at, so a crowd of similar lines costs about
+A line that has many possible partners first asks the likeliest few.  Only if
+those fail are the others looked at, so a crowd of similar lines costs about
 as many comparisons as it has lines.
 """
 
@@ -29,6 +29,8 @@ BUCKET_BITS = 18
 WORD_BITS = 48
 #: Words that open more lines than this are split into pieces that meet pairwise.
 SHARD_ROWS = 20_000
+#: Partners that a line asks first among the lines with the same opening word.
+ASKED_FIRST = 4
 #: Pairs compared at once.
 PAIRS = 1 << 20
 #: Bit sketches take 64 bits, and twice as many for lines above each of these sizes.
@@ -121,12 +123,12 @@ def _sketches(lines: _Lines) -> list[np.ndarray]:
 
 
 def _likeliest(a: np.ndarray, b: np.ndarray, apart: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The closest ``b`` of each ``a``, with ``more`` where there are others."""
+    """The closest few ``b`` of each ``a``, with ``more`` where there are others."""
     order = np.lexsort((b, apart, a))
     a, b, apart, more = a[order], b[order], apart[order], more[order]
-    first = np.flatnonzero(np.diff(a, prepend=-1))
-    others = np.diff(first, append=len(a)) > 1
-    return a[first], b[first], apart[first], more[first] | others
+    keep = np.arange(len(a)) - np.searchsorted(a, a) < ASKED_FIRST
+    more |= np.isin(a, a[~keep])
+    return a[keep], b[keep], apart[keep], more[keep]
 
 
 def _dealt(sets: DataFrame, every: bool) -> DataFrame:
@@ -168,7 +170,7 @@ def _dealt(sets: DataFrame, every: bool) -> DataFrame:
 def _partners(sets: DataFrame, similarity: float, every: bool) -> DataFrame:
     """Possible earlier partners ``doc_2``, ``place_2`` of the lines that ask.
 
-    The likeliest one in each shard, with ``more`` where there are others, or
+    The likeliest few in each shard, with ``more`` where there are others, or
     ``every`` one.
     """
     def matched(part: pa.Table) -> pa.RecordBatch:
