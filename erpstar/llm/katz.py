@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erpstar.llm.tables import in_filter, key_filter, stored
+from erpstar.llm.tables import discard, in_filter, key_filter, stored
 from erpstar.llm.texts import Texts, mixed, sliced
 
 #: Counts above this are not discounted.
@@ -127,7 +127,7 @@ def train_katz(documents: DataFrame) -> KatzModel:
     unknown = max(left, 0.5 / (tokens + 1))
     probability = _kept(F.col("count"), discounts) * ((1 - unknown) / (1 - left) / max(tokens, 1) if left < 1 else 1.0)
 
-    words = words.select("word", "count", probability.alias("own"))
+    counted, words = words, words.select("word", "count", probability.alias("own"))
     rated = stored(pairs.select("history", "word", F.col("count").alias("pairs"),
                                 _kept(F.col("count"), _discounts(pairs, tokens, LEAST_PAIRS)).alias("kept"))
                    .join(words.select("word", "own"), "word"), "katz")
@@ -155,7 +155,9 @@ def train_katz(documents: DataFrame) -> KatzModel:
 
     joint = joint.mapInArrow(keyed, "key long, count long, score double").select(
         "key", "count", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "score")
-    return KatzModel(stored(single.union(joint), "katz"), tokens, base_unknown, log_unknown)
+    terms = stored(single.union(joint), "katz")
+    discard(counted, pairs, rated, weights)
+    return KatzModel(terms, tokens, base_unknown, log_unknown)
 
 
 def score_texts(documents: DataFrame, model: KatzModel) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,9 @@ FILTER_BITS = 27
 CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back.
 
@@ -31,7 +35,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
         df.write.option("compression", "zstd").parquet(path)
     finally:
         spark.conf.set(CLEAN_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+    out = spark.read.schema(df.schema).parquet(path)
+    _folders[out] = path
+    return out
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the folders of tables that ``stored`` returned, once nothing reads them any more."""
+    for t in tables:
+        context = t.sparkSession.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(_folders.pop(t))
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def key_filter(keys: DataFrame, column: str) -> np.ndarray:
