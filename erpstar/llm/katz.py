@@ -1,12 +1,12 @@
 """Scoring texts with a Katz back-off bigram model.
 
-P(w|h) is a discounted relative count where the pair is in the model, else
-the word's own probability times the back-off weight of ``h``.  Discounts are
+P(w|h) is a discounted relative count where the pair was seen, else the
+word's own probability times the back-off weight of ``h``.  Discounts are
 Good-Turing estimates; a weight is exactly what makes the probabilities
 after ``h`` add up to one.  Words never seen in training share one further word.
 
-Writing log P(w|h) as log P(w) + log weight(h), plus a correction for pairs in
-the model, splits the recursion into terms of single words and pairs.  All terms
+Writing log P(w|h) as log P(w) + log weight(h), plus a correction for pairs that
+were seen, splits the recursion into terms of single words and pairs.  All terms
 are rows of one table.  The most used ones are looked up while texts are read,
 the others are joined.
 """
@@ -26,8 +26,6 @@ from erpstar.llm.texts import Texts, mixed, sliced
 
 #: Counts above this are not discounted.
 DISCOUNTED = 5
-#: Pairs seen less often carry no probability of their own.
-LEAST_PAIRS = 2
 #: Stands for the end of a text, and as a history for its start.
 EDGE = 1
 #: Terms that are looked up in place: at most half as many as the table has slots.
@@ -75,10 +73,9 @@ def _counted(documents: DataFrame, names: list[str],
             .groupBy(*names).agg(F.sum("count").alias("count")))
 
 
-def _discounts(counts: DataFrame, tokens: int, least: int) -> list[float]:
+def _discounts(counts: DataFrame, tokens: int) -> list[float]:
     """What remains of a count of 0 to ``DISCOUNTED``, as a share of it.
-
-    ``counts`` add up to ``tokens`` but for items seen once, which may be missing.
+    ``counts`` add up to ``tokens``.
 
     Good-Turing estimates; where the counts of counts are too few or too uneven
     for them, half an occurrence is taken off instead.
@@ -88,7 +85,7 @@ def _discounts(counts: DataFrame, tokens: int, least: int) -> list[float]:
     of = {r.seen: r.n for r in seen} | {1: tokens - sum(r.total for r in seen)}
     last = (DISCOUNTED + 1) * of.get(DISCOUNTED + 1, 0) / max(of.get(1, 0), 1)
     out = [0.0] * (DISCOUNTED + 1)
-    for r in range(least, DISCOUNTED + 1):
+    for r in range(1, DISCOUNTED + 1):
         share = ((r + 1) * of.get(r + 1, 0) / (r * max(of.get(r, 0), 1)) - last) / (1 - last) if last < 1 else 0.0
         out[r] = share if 0 < share < 1 else (r - 0.5) / r
     return out
@@ -118,19 +115,19 @@ def train_katz(documents: DataFrame) -> KatzModel:
     words = stored(_counted(documents, ["word"], lambda s: (s[1:], [s[1:]])), "katz")
     # Pairs go out by history, which makes the shuffled bytes repeat.
     high = np.uint64(0xFFFFFFFF00000000)
-    pairs = stored(_counted(documents, ["history", "word"], lambda s: (s[:-1] & high | s[1:] >> np.uint64(32), [s[:-1], s[1:]]))
-                   .where(F.col("count") >= LEAST_PAIRS), "katz")
+    pairs = stored(_counted(documents, ["history", "word"], lambda s: (s[:-1] & high | s[1:] >> np.uint64(32), [s[:-1], s[1:]])), "katz")
     total = words.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     tokens, spread = total.n, total.n + 0.5 * (total.v + 1)
-    discounts = _discounts(words, tokens, 1)
+    discounts = _discounts(words, tokens)
     left = 1 - (words.agg(F.sum(_kept(F.col("count"), discounts))).first()[0] or 0.0) / max(tokens, 1)
     unknown = max(left, 0.5 / (tokens + 1))
     probability = _kept(F.col("count"), discounts) * ((1 - unknown) / (1 - left) / max(tokens, 1) if left < 1 else 1.0)
 
     counted, words = words, words.select("word", "count", probability.alias("own"))
     rated = stored(pairs.select("history", "word", F.col("count").alias("pairs"),
-                                _kept(F.col("count"), _discounts(pairs, tokens, LEAST_PAIRS)).alias("kept"))
+                                _kept(F.col("count"), _discounts(pairs, tokens)).alias("kept"))
                    .join(words.select("word", "own"), "word"), "katz")
+    discard(pairs)
     seen = rated.groupBy("history").agg(F.sum("kept").alias("kept"), F.sum("own").alias("own_seen"))
     # At least half an occurrence is left for words not seen after a history.
     of = F.greatest(F.col("count").cast("double"), F.col("kept") + 0.5)
@@ -156,7 +153,7 @@ def train_katz(documents: DataFrame) -> KatzModel:
     joint = joint.mapInArrow(keyed, "key long, count long, score double").select(
         "key", "count", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "score")
     terms = stored(single.union(joint), "katz")
-    discard(counted, pairs, rated, weights)
+    discard(counted, rated, weights)
     return KatzModel(terms, tokens, base_unknown, log_unknown)
 
 

@@ -19,7 +19,7 @@ def plain_model(texts):
         words.update(seq)
         pairs.update(zip([None, *seq], seq))
 
-    def kept(counts, least):
+    def kept(counts):
         of = Counter(counts.values())
         last = 6 * of[6] / max(of[1], 1)
         def share(r):
@@ -27,14 +27,14 @@ def plain_model(texts):
                 return 1.0
             d = ((r + 1) * of[r + 1] / (r * max(of[r], 1)) - last) / (1 - last) if last < 1 else 0
             return d if 0 < d < 1 else (r - 0.5) / r
-        return {k: c * share(c) for k, c in counts.items() if c >= least}
+        return {k: c * share(c) for k, c in counts.items()}
 
     n = sum(words.values())
-    own = {w: c / n for w, c in kept(words, 1).items()}
+    own = {w: c / n for w, c in kept(words).items()}
     unknown = max(1 - sum(own.values()), 0.5 / (n + 1))
     scale = (1 - unknown) / sum(own.values())
     own = {w: p * scale for w, p in own.items()}
-    joint = kept(pairs, 2)
+    joint = kept(pairs)
 
     def probability(history, word):
         after = {w: k for (h, w), k in joint.items() if h == history}
@@ -71,6 +71,12 @@ def test_probabilities_add_up_to_one():
         assert math.isclose(sum(probability(history, w) for w in [*words, "never seen"]), 1, rel_tol=1e-9)
 
 
+def test_a_pair_seen_once_has_its_own_probability(spark):
+    model = train_katz(frame(spark, ["blue fox"] + ["red hen"] * 4))
+    fox, hen = (r.score for r in score_texts(frame(spark, ["blue fox", "blue hen"]), model).orderBy("doc_id").collect())
+    assert fox > hen
+
+
 def test_repeated_rows_and_an_empty_corpus(spark):
     documents = frame(spark, ["a b a b", "a b a b", "a b a b", None], [1, 1, None, None])
     rows = score_texts(documents, train_katz(documents)).collect()
