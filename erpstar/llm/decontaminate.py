@@ -80,13 +80,14 @@ def _index(items: list[tuple[int, str]], edit_share: float) -> list[_Passages]:
 
 def fewest_edits(passage: np.ndarray, region: np.ndarray, most: int) -> int:
     """The least edit distance between the passage and any stretch of the
-    region that starts within its first ``len(region) - len(passage)``
-    characters, or ``most + 1`` if it is larger than ``most``.
+    region, or ``most + 1`` if it is larger than ``most``.
 
-    Only diagonals from the region's start to its end are computed.
+    Characters that match nothing stand around the region, so that a stretch at
+    its edge may lack some of the passage's characters.
     """
-    band = max(len(region) - len(passage), 0) + 1
-    padded = np.append(region, np.full(len(passage) + band - len(region), -1))
+    padded = np.pad(region.astype(np.int64), most, constant_values=-1)
+    band = max(len(padded) - len(passage), 0) + 1
+    padded = np.append(padded, np.full(max(len(passage) - len(padded), 0), -1))
     cost, step = np.zeros(band, np.int64), np.arange(band)
     for i, char in enumerate(passage):
         new = cost + (padded[i:i + band] != char)

@@ -32,6 +32,18 @@ def test_leaks_with_and_without_edits(spark):
     assert find_leaks(documents.limit(0), benchmark(spark, items)).count() == 0
 
 
+def test_leaks_that_lack_characters_at_the_edge_of_a_document(spark):
+    item = sentence(Random(3), 30)
+    first, last = item.index(" ") + 1, item.rindex(" ")
+    around = sentence(Random(4), 50)
+    # Passages damaged on purpose: a character or a word is missing.
+    damaged = [item[1:], item[first:], item[:3] + item[4:], item[:-1], item[:last], item[:-4] + item[-3:]]
+    inner = item[:first] + item[item.index(" ", first) + 1:], item[:item.rindex(" ", 0, last)] + item[last:]
+    texts = [t for d in [*damaged, *inner] for t in (d, f"{d} {around}", f"{around} {d}")]
+    found = find_leaks(frame(spark, texts), benchmark(spark, [item])).collect()
+    assert {r.doc_id for r in found} == set(range(len(texts)))
+
+
 def test_alignment_equals_the_full_table():
     rng = np.random.default_rng(2)
     for _ in range(200):
@@ -44,8 +56,5 @@ def test_alignment_equals_the_full_table():
             for j, other in enumerate(region):
                 new.append(min(cost[j] + (char != other), cost[j + 1] + 1, new[-1] + 1))
             cost = np.array(new)
-        got = fewest_edits(passage, region, 10)
-        # The band leaves out some detours, but never claims too few edits.
-        assert cost.min() <= got <= 11
-        if len(inner) == 30:
-            assert got == 0
+        for most in (1, 10):
+            assert fewest_edits(passage, region, most) == min(cost.min(), most + 1)
