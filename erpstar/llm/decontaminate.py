@@ -22,7 +22,7 @@ from erpstar.llm.texts import CharTable, Texts, sliced, windows
 #: Edits allowed for each character of a passage.
 EDIT_SHARE = 0.07
 Q = 10
-#: Shorter passages are no evidence of a leak.
+#: Shorter passages are found as whole words without edits only.
 MIN_CHARS = 40
 #: Passages are searched for in blocks of about this many characters.
 BLOCK_CHARS = 1 << 22
@@ -78,6 +78,31 @@ def _index(items: list[tuple[int, str]], edit_share: float) -> list[_Passages]:
     return out
 
 
+def _short_index(items: list[tuple[int, str]]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Hashes and ids of the short passages, by length with the blank at the end."""
+    groups: dict[int, list[tuple[int, int]]] = {}
+    for item, text in items:
+        chars = _normal([text])[0]
+        if 1 < len(chars) <= MIN_CHARS:
+            groups.setdefault(len(chars), []).append((int(windows(chars.astype(np.uint64), len(chars))[0]), item))
+    return {n: (np.array([h for h, _ in sorted(g)], np.uint64), np.array([i for _, i in sorted(g)])) for n, g in groups.items()}
+
+
+def _short_leaks(texts: list[str], index: dict[int, tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[int, int, int]]:
+    """Text number, passage id and no edits of each short passage found in a text."""
+    if not index:
+        return
+    chars, start = _normal(texts)
+    word = np.flatnonzero((chars > 0) & (np.append(0, chars[:-1]) == 0))
+    text = np.searchsorted(start, word, side="right") - 1
+    for n, (hashes, ids) in index.items():
+        inside = word + n <= start[text + 1]
+        grams = windows(chars.astype(np.uint64), n)[word[inside]]
+        low, high = (np.searchsorted(hashes, grams, side=side) for side in ("left", "right"))
+        hit = np.flatnonzero(high > low)
+        yield from {(int(t), int(i), 0) for t, a, b in zip(text[inside][hit], low[hit], high[hit]) for i in ids[a:b]}
+
+
 def fewest_edits(passage: np.ndarray, region: np.ndarray, most: int) -> int:
     """The least edit distance between the passage and any stretch of the
     region, or ``most + 1`` if it is larger than ``most``.
@@ -141,7 +166,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, edit_share: float = E
     document that holds it whole, up to ``edit_share`` edits a character.
 
     Whole texts are searched.  Passages of fewer than 40 letters, digits and
-    blanks, null texts and null ids are left out; repeated rows give one row.  The
+    blanks count where their words stand without any edit.  Passages without
+    letters and digits, null texts and null ids are left out; repeated rows give one row.  The
     benchmark is searched for in blocks of bounded size, one pass over the
     documents for each.
     """
@@ -150,12 +176,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, edit_share: float = E
     texts = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
 
     def search(block: int) -> DataFrame:
-        index = _index(sorted(map(tuple, items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect())), edit_share)
+        passages = sorted(map(tuple, items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()))
+        index, short = _index(passages, edit_share), _short_index(passages)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for first, part in sliced(batch.column(1).to_pylist()):
-                    rows = list(_leaks(part, index))
+                    rows = [*_leaks(part, index), *_short_leaks(part, short)]
                     text, item, edits = (pa.array(c, pa.int64()) for c in zip(*rows)) if rows else [pa.array([], pa.int64())] * 3
                     yield pa.record_batch([batch.column(0).slice(first).take(text), item, edits],
                                           names=["doc_id", "item_id", "edits"])

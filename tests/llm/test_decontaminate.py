@@ -44,6 +44,13 @@ def test_leaks_that_lack_characters_at_the_edge_of_a_document(spark):
     assert {r.doc_id for r in found} == set(range(len(texts)))
 
 
+def test_short_passages_are_found_as_whole_words(spark):
+    items = ["Who wrote Emma?", "wrote", "?!", ""]
+    texts = ["who wrote emma", "Asked: who wrote\nEmma? Austen", "who wrote emmas", "he who wrotes emma", "who", "wrote emma", "who wrote ema"]
+    found = find_leaks(frame(spark, texts).coalesce(1), benchmark(spark, items)).collect()
+    assert {(r.doc_id, r.item_id, r.edits) for r in found} == {(0, 0, 0), (1, 0, 0)} | {(i, 1, 0) for i in (0, 1, 2, 5, 6)}
+
+
 def test_alignment_equals_the_full_table():
     rng = np.random.default_rng(2)
     for _ in range(200):
