@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -41,18 +42,31 @@ ASIDE_WORDS = frozenset(
     "contentinfo cookie cookies disqus footer gdpr menu modal nav navbar navigation newsletter notice pagination "
     "popup promo promoted related respond search share sharing sidebar social sponsor sponsored subscribe "
     "toolbar widget".split())
+#: Elements that hold the article whatever their class names say of the page.
+OUTER_TAGS = frozenset("html body main article".split())
+
+
+@dataclass(slots=True)
+class Element:
+    """``aside`` tells whether it is beside the article, ``named`` whether only
+    its own class words say so, and ``head`` whether an article is likely here."""
+
+    parent: int
+    path: str
+    aside: bool = False
+    named: bool = False
+    head: bool = False
 
 
 class Page:
     """Text blocks of a page and the elements they are in.
 
-    ``elements`` has for each element its parent, its path and whether it is
-    beside the article; ``blocks`` has the element, text and linked characters
-    of each run of text between block-level tags.
+    ``blocks`` has the element, text and linked characters of each run of text
+    between block-level tags.
     """
 
     def __init__(self, html: str) -> None:
-        self.elements: list[tuple[int, str, bool]] = [(-1, "", False)]
+        self.elements = [Element(-1, "")]
         self.blocks: list[tuple[int, str, int]] = []
         self.open = [("", 0)]
         self.text: list[str] = []
@@ -65,6 +79,24 @@ class Page:
                 (self._close if tag[2] else self._start)(tag[3].lower(), tag[4])
         self._add(html[end:])
         self._flush()
+        self._judge_names()
+
+    def _judge_names(self) -> None:
+        """Settle which elements class words put beside the article.
+
+        Words such as "has-navbar" also stand on what wraps the whole page.  An
+        element with most of the unlinked text is such a wrapper, unless the page's
+        headline or article stands only outside of it, as with long comments.
+        """
+        size, heads = [0] * len(self.elements), [int(e.head) for e in self.elements]
+        for element, text, linked in self.blocks:
+            size[element] += max(len(text) - linked, 0)
+        for i in range(len(self.elements) - 1, 0, -1):
+            size[self.elements[i].parent] += size[i]
+            heads[self.elements[i].parent] += heads[i]
+        for i, e in enumerate(self.elements[1:], 1):
+            wrapper = 2 * size[i] > size[0] and (heads[i] or not heads[0])
+            e.aside = e.aside or self.elements[e.parent].aside or e.named and not wrapper
 
     def _add(self, text: str) -> None:
         if text:
@@ -98,14 +130,15 @@ class Page:
             if name not in ITEMS or not {"ul", "ol", "dl", "table"} & set(names[last:]):
                 del self.open[last:]
         parent = self.open[-1][1]
-        _, path, aside = self.elements[parent]
+        path, aside = self.elements[parent].path, self.elements[parent].aside
         words = " ".join(m.strip("\"'") for m in CLASSES.findall(attributes)).lower() if attributes else ""
         kinds = [re.sub(r"\d+", "", w) for w in words.split()]
         within = "article" in path or "main" in path
-        aside = (aside or name in ASIDE_TAGS or name == "header" and not within
-                 or any(part in ASIDE_WORDS for kind in kinds for part in re.split(r"[-_]+", kind)))
+        aside = aside or name in ASIDE_TAGS or name == "header" and not within
+        named = any(part in ASIDE_WORDS for kind in kinds for part in re.split(r"[-_]+", kind))
+        head = name in ("h1", "main", "article") and not aside and not named
         step = ".".join([name, *sorted(k for k in set(kinds) if k)])
-        self.elements.append((parent, f"{path}>{step}"[:MAX_PATH], aside))
+        self.elements.append(Element(parent, f"{path}>{step}"[:MAX_PATH], aside, named and name not in OUTER_TAGS, head))
         self.open.append((name, len(self.elements) - 1))
 
     def _close(self, name: str, _attributes: str) -> None:
@@ -124,17 +157,17 @@ class Page:
         and so on; linked text counts against it."""
         scores: dict[str, float] = {}
         for element, text, linked in self.blocks:
-            parent, path, aside = self.elements[element]
-            if aside:
+            holder = self.elements[element]
+            if holder.aside:
                 continue
             worth = float(len(text) - 2 * linked)
             # A paragraph is no container; what stands in it belongs to its parent.
-            if re.search(r">(p|h[1-6]|li|pre|blockquote|td|dd|dt|figcaption)[^>]*$", path):
-                element = parent
+            if re.search(r">(p|h[1-6]|li|pre|blockquote|td|dd|dt|figcaption)[^>]*$", holder.path):
+                element = holder.parent
             for _ in range(4):
                 if element < 0:
                     break
-                element, path, _aside = self.elements[element]
+                element, path = self.elements[element].parent, self.elements[element].path
                 scores[path] = scores.get(path, 0) + worth
                 worth /= 2
         return max(scores, key=lambda p: (scores[p], p)) if scores else None
@@ -142,10 +175,10 @@ class Page:
     def text_below(self, path: str | None) -> str:
         """The article blocks below elements of the path, one a line."""
         inside = [False] * len(self.elements)
-        for i, (parent, own, _) in enumerate(self.elements):
-            inside[i] = own == path or parent >= 0 and inside[parent]
+        for i, e in enumerate(self.elements):
+            inside[i] = e.path == path or e.parent >= 0 and inside[e.parent]
         return "\n".join(text for element, text, _ in self.blocks
-                         if inside[element] and not self.elements[element][2])
+                         if inside[element] and not self.elements[element].aside)
 
 
 def host_paths(pages: DataFrame) -> DataFrame:

@@ -25,6 +25,16 @@ def test_articles_of_one_template(spark):
     assert got[8].text == "Tiny" and got[8].n_chars == 4
 
 
+def test_class_words_on_what_wraps_the_page(spark):
+    story = "<h1>Head</h1><p>A story with a good many words in it</p>"
+    aside = '<div class="sidebar"><p>Other things</p></div>'
+    talk = f'<div class="comments">{"<p>A reader says a great many things here</p>" * 9}</div>'
+    rows = [f'<body class="no-sidebar"><div>{story}</div>{aside}</body>', f'<body><div class="has-navbar">{story}{aside}</div><p>End</p></body>',
+            f'<body><article class="post comments-open">{story}</article>{aside}</body>', f"<body><div>{story}{talk}</div></body>"]
+    got = extract_articles(pages(spark, [(f"http://{i}.example/", html) for i, html in enumerate(rows)])).collect()
+    assert [r.text for r in sorted(got, key=lambda r: r.page_id)] == ["Head\nA story with a good many words in it"] * 4
+
+
 def test_odd_pages(spark):
     rows = [(None, None), ("", ""), ("http://a.example", "plain text"), ("http://a.example", "<p>cut <b"), (None, "<script>x"),
             ("x", "<p>one</div></p>two<a href='>three"), ("http://b.example", "<p>" * 3000 + "deep"), ("http://b.example", "< 3 & &#x41;")]
