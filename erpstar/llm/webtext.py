@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from erpstar.llm.urls import url_host
 
 #: Up to so many hosts their winning paths are broadcast, else joined by shuffle.
 BROADCAST_HOSTS = 100_000
+#: What a path has beyond so many characters is told by a hash.
 MAX_PATH = 400
 
 MARKUP = re.compile(
@@ -30,6 +32,8 @@ MARKUP = re.compile(
     r"|</?[a-z!?][^>]*(?:>|\Z)", re.S | re.I)
 CLASSES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
+TEXTUAL = re.compile(r"p|h[1-6]|li|pre|blockquote|td|dd|dt|figcaption")
+
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
@@ -48,11 +52,15 @@ OUTER_TAGS = frozenset("html body main article".split())
 
 @dataclass(slots=True)
 class Element:
-    """``aside`` tells whether it is beside the article, ``named`` whether only
-    its own class words say so, and ``head`` whether an article is likely here."""
+    """``within`` tells whether it is an article or inside one, ``textual``
+    whether it is a paragraph or the like, ``aside`` whether it is beside the
+    article, ``named`` whether its own class words say so, and ``head`` whether
+    an article is likely here."""
 
     parent: int
     path: str
+    within: bool = False
+    textual: bool = False
     aside: bool = False
     named: bool = False
     head: bool = False
@@ -130,15 +138,18 @@ class Page:
             if name not in ITEMS or not {"ul", "ol", "dl", "table"} & set(names[last:]):
                 del self.open[last:]
         parent = self.open[-1][1]
-        path, aside = self.elements[parent].path, self.elements[parent].aside
+        within, aside = self.elements[parent].within, self.elements[parent].aside
         words = " ".join(m.strip("\"'") for m in CLASSES.findall(attributes)).lower() if attributes else ""
         kinds = [re.sub(r"\d+", "", w) for w in words.split()]
-        within = "article" in path or "main" in path
         aside = aside or name in ASIDE_TAGS or name == "header" and not within
         named = any(part in ASIDE_WORDS for kind in kinds for part in re.split(r"[-_]+", kind))
         head = name in ("h1", "main", "article") and not aside and not named
         step = ".".join([name, *sorted(k for k in set(kinds) if k)])
-        self.elements.append(Element(parent, f"{path}>{step}"[:MAX_PATH], aside, named and name not in OUTER_TAGS, head))
+        path = f"{self.elements[parent].path}>{step}"
+        if len(path) > MAX_PATH:
+            path = f"{path[:MAX_PATH]}#{xxhash.xxh3_64_hexdigest(path)}"
+        self.elements.append(Element(parent, path, within or "article" in step or "main" in step, bool(TEXTUAL.match(step)),
+                                     aside, named and name not in OUTER_TAGS, head))
         self.open.append((name, len(self.elements) - 1))
 
     def _close(self, name: str, _attributes: str) -> None:
@@ -162,7 +173,7 @@ class Page:
                 continue
             worth = float(len(text) - 2 * linked)
             # A paragraph is no container; what stands in it belongs to its parent.
-            if re.search(r">(p|h[1-6]|li|pre|blockquote|td|dd|dt|figcaption)[^>]*$", holder.path):
+            if holder.textual:
                 element = holder.parent
             for _ in range(4):
                 if element < 0:

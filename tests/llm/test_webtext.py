@@ -35,6 +35,14 @@ def test_class_words_on_what_wraps_the_page(spark):
     assert [r.text for r in sorted(got, key=lambda r: r.page_id)] == ["Head\nA story with a good many words in it"] * 4
 
 
+def test_long_class_lists(spark):
+    utility = " ".join(f"pad{c}-x" for c in "abcdefghijklmnopqrstuvwxyz" * 3) + " " + " ".join(a + b for a in "klmnopqr" for b in "abcdefghijklmnopqrst")
+    html = (f'<body><div class="{utility}"><div class="near"><p>Some neighbour</p></div><article class="text"><header><h1>Head</h1></header>'
+            "<p>A story with a good many words in it</p><p>And more of them here</p></article></div></body>")
+    assert [r.text for r in extract_articles(pages(spark, [("http://a.example/", html)])).collect()] == [
+        "Head\nA story with a good many words in it\nAnd more of them here"]
+
+
 def test_odd_pages(spark):
     rows = [(None, None), ("", ""), ("http://a.example", "plain text"), ("http://a.example", "<p>cut <b"), (None, "<script>x"),
             ("x", "<p>one</div></p>two<a href='>three"), ("http://b.example", "<p>" * 3000 + "deep"), ("http://b.example", "< 3 & &#x41;")]
