@@ -14,16 +14,17 @@ from erpstar.llm.decontaminate import without_leaks
 from erpstar.llm.jobs import tokenizer_path
 from erpstar.llm.lines import without_repeated_lines
 from erpstar.llm.packing import pack_documents
-from erpstar.llm.quality import quality_verdicts, train_quality
+from erpstar.llm.quality import quality_verdicts, train_quality, train_toxicity
 from erpstar.llm.simhash import near_duplicate_groups
 from erpstar.llm.tables import stored, table
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    model = train_quality(docs, table(spark, sf_dir, "labels"))
+    labels = table(spark, sf_dir, "labels")
+    model, toxicity = train_quality(docs, labels), train_toxicity(docs, labels)
     rest = [c for c in docs.columns if c != "text"]
-    judged = quality_verdicts(docs.select(F.struct(*rest).alias("rest"), "text"), model).where("kept")
+    judged = quality_verdicts(docs.select(F.struct(*rest).alias("rest"), "text"), model, toxicity).where("kept")
     return judged.select("rest.*", "text").select(*docs.columns)
 
 

@@ -28,8 +28,9 @@ def _remainder(divisor: int) -> Column:
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, calibrated quality and verdict of every document."""
     documents = table(spark, folder, "documents")
-    model = quality.train_quality(documents, table(spark, folder, "labels"))
-    return quality.quality_verdicts(documents.select("doc_id", "text"), model).select(
+    labels = table(spark, folder, "labels")
+    model, toxicity = quality.train_quality(documents, labels), quality.train_toxicity(documents, labels)
+    return quality.quality_verdicts(documents.select("doc_id", "text"), model, toxicity).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
 
 

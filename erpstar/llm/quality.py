@@ -1,7 +1,9 @@
 """Quality rules: counts of a text, and a classifier trained on labelled rows.
 
 The classifier is a logistic regression on hashed word and character n-grams,
-calibrated on labelled rows that it was not fitted on.
+calibrated on labelled rows that it was not fitted on.  Toxic texts are told by
+word beginnings that labelled toxic texts have and others hardly ever do; a few
+words in a long text carry no weight in the classifier.
 """
 
 from __future__ import annotations
@@ -29,6 +31,12 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: Texts less likely to be good than this are rejected.
 KEEP_FROM = 0.5
+#: Texts at least this likely to be toxic are rejected.
+TOXIC_FROM = 0.5
+#: Lengths of the word beginnings, and the bits of their hashes.
+BEGINNINGS, BEGINNING_BITS = (3, 4, 5, 6), 22
+#: A beginning marks toxic texts if so many have it, and so many for each other text with it.
+MARKED_TEXTS, MARKED_RATIO = 4, 3
 
 
 @dataclass(frozen=True)
@@ -41,6 +49,29 @@ class QualityModel:
     shift: float
 
 
+@dataclass(frozen=True)
+class ToxicModel:
+    """Hashed word beginnings that mark toxic texts, and the calibration of
+    the logarithm of how many a text has."""
+
+    marks: np.ndarray
+    slope: float
+    shift: float
+
+
+def _beginnings(t: Texts, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The different word beginnings of each text, of those ``among`` allows, and the text of each."""
+    chars = (t.chars + ((t.chars - np.uint32(65)) < 26) * np.uint32(32)).astype(np.uint64)
+    size, owner, found = t.word_end - t.word_start, t.word_text(), [np.zeros(0, np.int64)]
+    for n in BEGINNINGS:
+        long = size >= n
+        feature = (windows(chars, n)[t.word_start[long]] >> np.uint64(64 - BEGINNING_BITS)).astype(np.int64)
+        allowed = slice(None) if among is None else among[feature]
+        found.append((owner[long].astype(np.int64) << BEGINNING_BITS | feature)[allowed])
+    key = np.unique(np.concatenate(found))
+    return key & ((1 << BEGINNING_BITS) - 1), key >> BEGINNING_BITS
+
+
 def _grams(t: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each n-gram family the hashed features and the text of each."""
     words, chars = t.word_hashes(), np.where(t.space, np.uint32(32), t.chars).astype(np.uint64)
@@ -160,19 +191,58 @@ def train_quality(documents: DataFrame, labels: DataFrame, rows: int = TRAIN_ROW
     return QualityModel(weights, intercept, *_calibrated(margins, label[held]))
 
 
-def quality_verdicts(documents: DataFrame, model: QualityModel | None,
+def train_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> ToxicModel | None:
+    """Learn what marks toxic texts from labelled rows of ``documents``.
+
+    ``labels`` has ``doc_id`` and ``toxic`` (1 or 0); a document labelled both
+    ways counts as toxic.  At most ``rows`` labelled documents are used; a fifth of
+    them only calibrate.  None without such labels or if either part lacks toxic
+    or other rows.
+    """
+    if "toxic" not in labels.columns:
+        return None
+    known = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id")
+             .agg(F.max("toxic").cast("double").alias("label"))
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+             .select(F.col("doc_id").alias("labelled"), "label"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, texts in sliced(batch.column(2).to_pylist()):
+                feature, text = _beginnings(Texts(texts))
+                cuts = np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)
+                yield pa.record_batch([*batch.slice(first, len(texts)).columns[:2],
+                                       pa.ListArray.from_arrays(pa.array(cuts), pa.array(feature.astype(np.int32)))],
+                                      names=["held", "label", "features"])
+
+    held = F.pmod(F.xxhash64(F.lit("fold"), "labelled"), F.lit(5)) == 0
+    sample = (documents.join(F.broadcast(known), documents["doc_id"] == known["labelled"]).where("text is not null")
+              .select(held.alias("held"), "label", "text")
+              .mapInArrow(run, "held boolean, label double, features array<int>").toArrow().combine_chunks())
+    held, label = sample["held"].to_numpy(), sample["label"].to_numpy()
+    if len(set(zip(held, label))) < 4:
+        return None
+    lists = sample["features"].combine_chunks()
+    feature, text = lists.flatten().to_numpy(), np.repeat(np.arange(len(label)), np.diff(lists.offsets.to_numpy()))
+    toxic, other = (np.bincount(feature[(~held & (label == side))[text]], minlength=1 << BEGINNING_BITS) for side in (1, 0))
+    marked = (toxic >= MARKED_TEXTS) & (toxic >= MARKED_RATIO * other)
+    count = np.bincount(text[marked[feature]], minlength=len(label))
+    return ToxicModel(np.flatnonzero(marked), *_calibrated(np.log1p(count[held]), label[held]))
+
+
+def quality_verdicts(documents: DataFrame, model: QualityModel | None, toxicity: ToxicModel | None = None,
                      keep_from: float = KEEP_FROM) -> DataFrame:
     """Judge every document; all given columns come back with the counts,
-    ``base_failed``, ``quality`` and ``kept``.
+    ``base_failed``, ``quality``, ``toxic`` and ``kept``.
 
     ``base_failed`` marks texts of under 50 words or with over half of the
     words in repeated three-word windows.  ``quality`` is the calibrated
-    probability of a good text, null without a model.  ``kept`` is false where
-    ``base_failed`` holds or ``quality`` is under ``keep_from``.  Null texts
-    count as empty.  Given columns with the name of a new one are replaced.
+    probability of a good text and ``toxic`` that of a toxic one, each null
+    without its model.  ``kept`` is false where ``base_failed`` holds, ``quality``
+    is under ``keep_from`` or ``toxic`` is 0.5 or more.  Null texts count as empty.  Given columns with the name of a new one are replaced.
     """
     new = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    given = documents.drop(*new, "base_failed", "quality", "kept")
+    given = documents.drop(*new, "base_failed", "quality", "toxic", "kept")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in given.schema)
     columns = given.columns
     at = columns.index("text")
@@ -184,7 +254,14 @@ def quality_verdicts(documents: DataFrame, model: QualityModel | None,
             total += sums / np.maximum(np.bincount(text, minlength=t.count), 1)
         return 1 / (1 + np.exp(-(model.slope * total + model.shift)))
 
+    def toxic(t: Texts, marked: np.ndarray) -> np.ndarray:
+        count = np.bincount(_beginnings(t, marked)[1], minlength=t.count)
+        return 1 / (1 + np.exp(-(toxicity.slope * np.log1p(count) + toxicity.shift)))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = np.zeros(1 << BEGINNING_BITS, bool)
+        if toxicity is not None:
+            marked[toxicity.marks] = True
         for batch in batches:
             for first, texts in sliced(batch.column(at).to_pylist()):
                 t = Texts(texts)
@@ -192,12 +269,14 @@ def quality_verdicts(documents: DataFrame, model: QualityModel | None,
                 failed = ((counts["n_words"] < MIN_WORDS)
                           | (100 * counts["n_repeat_words"] > MAX_REPEATED_PERCENT * counts["n_words"]))
                 good = None if model is None else quality(t)
+                bad = None if toxicity is None else toxic(t, marked)
                 kept = ~failed if good is None else ~failed & (good >= keep_from)
+                kept = kept if bad is None else kept & (bad < TOXIC_FROM)
                 yield pa.record_batch(
                     [*batch.slice(first, len(texts)).columns, *(pa.array(counts[c], pa.int64()) for c in new),
                      pa.array(failed), pa.nulls(len(texts), pa.float64()) if good is None else pa.array(good),
-                     pa.array(kept)],
-                    names=[*columns, *new, "base_failed", "quality", "kept"])
+                     pa.nulls(len(texts), pa.float64()) if bad is None else pa.array(bad), pa.array(kept)],
+                    names=[*columns, *new, "base_failed", "quality", "toxic", "kept"])
 
     return given.mapInArrow(run, schema + "".join(f", {c} long" for c in new)
-                            + ", base_failed boolean, quality double, kept boolean")
+                            + ", base_failed boolean, quality double, toxic double, kept boolean")
