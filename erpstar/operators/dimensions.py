@@ -80,13 +80,19 @@ def duplicate_code_rows(df: DataFrame, cols: list[str], limit: int = 3) -> DataF
                       F.to_json("spellings").alias("_s"))
 
 
+def duplicate_key_error(df: DataFrame, cols: list[str], table: str, found: list) -> DuplicateKeyError:
+    """The error for colliding groups of which ``found`` are examples; counts them all."""
+    total = collated_groups(df, cols).filter(F.col("rows") > 1).count()
+    return DuplicateKeyError(f"{table}: {total} duplicate natural keys {tuple(cols)}, such as "
+                             f"{[r._s for r in found]}; the query code_collisions lists colliding codes")
+
+
 def assert_unique_codes(df: DataFrame, cols: list[str], table: str) -> None:
     """Raise when two rows share a natural key up to case, accents and
     trailing spaces (exact repeats included)."""
     found = duplicate_code_rows(df, cols).collect()
     if found:
-        raise DuplicateKeyError(
-            f"{table}: duplicate natural key {tuple(cols)}: {[r._s for r in found]}")
+        raise duplicate_key_error(df, cols, table, found)
 
 
 def build_dimension_keyed(staging: DataFrame, spec: DimensionSpec,
@@ -99,8 +105,7 @@ def build_dimension_keyed(staging: DataFrame, spec: DimensionSpec,
     extra = duplicate_code_rows(typed, nk) if check else None
     sizes, dups = bucket_counts(typed, nk, default_buckets(typed), extra)
     if dups:
-        raise DuplicateKeyError(
-            f"{spec.source}: duplicate natural key {tuple(nk)}: {[r._s for r in dups]}")
+        raise duplicate_key_error(typed, nk, spec.source, dups)
     keyed = number_rows(typed, nk, spec.key, sizes)
     cols = [F.col(spec.key)] + [F.col(c).alias(spec.renames.get(c, c)) for c in typed.columns]
     return KeyedTable(keyed.df.select(cols), keyed.rows)
@@ -122,8 +127,7 @@ def build_dimensions_keyed(staging: dict[str, DataFrame], names: list[str],
         spec = DIMENSIONS[name]
         sizes, dups = counted[name]
         if dups:
-            raise DuplicateKeyError(f"{spec.source}: duplicate natural key "
-                                    f"{spec.natural_key}: {[r._s for r in dups]}")
+            raise duplicate_key_error(typed[name], list(spec.natural_key), spec.source, dups)
         keyed = number_rows(typed[name], list(spec.natural_key), spec.key, sizes)
         cols = [F.col(spec.key)] + [F.col(c).alias(spec.renames.get(c, c))
                                     for c in typed[name].columns]

@@ -157,3 +157,9 @@ def test_calendar(spark):
         ("Thursday", "February", 5, 0)
     sunday = cal.filter("date_key = 20251116").first()
     assert (sunday.day_of_week, sunday.is_weekend, sunday.quarter_num) == (1, 1, 4)
+
+
+def test_the_load_error_counts_all_colliding_codes(spark):
+    rows = spark.createDataFrame([(f"{c}{i}",) for i in range(5) for c in "aA"], "codice string")
+    with pytest.raises(D.DuplicateKeyError, match="5 duplicate natural keys.*code_collisions"):
+        D.assert_unique_codes(rows, ["codice"], "magart")
