@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erpstar.llm import decontaminate, katz, language, lines, packing, passages, quality, simhash, urls, webtext
+from erpstar.llm import bpe, decontaminate, katz, language, lines, packing, passages, quality, simhash, urls, webtext
 from erpstar.llm.tables import table
 
 URL_RULES = (
@@ -86,3 +86,11 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     return katz.score_texts(documents, model).select(
         "doc_id", F.coalesce(_remainder(5) == 1, F.lit(False)).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens of every document, and digests of its ids and of the text they decode to."""
+    ids = bpe.encode_texts(table(spark, folder, "documents"), tokenizer_path())
+    return bpe.decode_ids(ids, tokenizer_path()).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
