@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erpstar.llm import bpe, decontaminate, katz, language, lines, packing, passages, quality, simhash, urls, webtext
+from erpstar.llm import bpe, decontaminate, katz, language, lines, packing, passages, quality, repetitions, simhash, urls, webtext
 from erpstar.llm.tables import table
 
 URL_RULES = (
@@ -94,3 +94,17 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.decode_ids(ids, tokenizer_path()).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def repetition_digests(documents: DataFrame) -> DataFrame:
+    """Number of runs of every document, its longest run, and digests of all runs and of the text without repeats."""
+    found = repetitions.collapse_repetitions(documents)
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    # Longest first; of equal ones the earliest, then the shortest period.
+    order = F.transform("runs", lambda r: F.struct((-r["length"]).alias("shortness"), r["start"].alias("start"), r["period"].alias("period")))
+    best = F.array_min(order)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), best["start"].alias("start"),
+        (-best["shortness"]).alias("length"), best["period"].alias("period"),
+        F.floor(-1000 * best["shortness"] / best["period"]).cast("long").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
