@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erpstar.llm import bpe, decontaminate, katz, language, lines, packing, passages, quality, repetitions, simhash, urls, webtext
+from erpstar.llm import (bpe, decontaminate, filter_audit, katz, language, lines, packing, passages, quality, repetitions,
+                         simhash, urls, webtext)
 from erpstar.llm.tables import table
 
 URL_RULES = (
@@ -108,3 +109,19 @@ def repetition_digests(documents: DataFrame) -> DataFrame:
         (-best["shortness"]).alias("length"), best["period"].alias("period"),
         F.floor(-1000 * best["shortness"] / best["period"]).cast("long").alias("exponent_milli"),
         F.sha2(lines, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def text_filters() -> dict[str, Column]:
+    """Conditions of rejected texts: A few words, B few different words, C many capitals, D symbols."""
+    blanks = " \t\n\x0b\f\r"
+    bare = F.btrim("text", F.lit(blanks))
+    words = F.when(bare != "", F.split(bare, f"[{blanks}]+")).otherwise(F.array().cast("array<string>"))
+    capitals = F.length(F.regexp_replace("text", "[^A-Z]+", ""))
+    return {"A": F.size(words) < 200, "B": 100 * F.size(F.array_distinct(words)) < 50 * F.size(words),
+            "C": 100 * capitals > 2 * F.length("text"), "D": F.col("text").rlike("[#$%&*|]")}
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove per source, at each step of every order."""
+    return filter_audit.audit_filters(table(spark, folder, "documents"), F.coalesce("source", F.lit("")), text_filters(), "E",
+                                      table(spark, folder, "labels"))
