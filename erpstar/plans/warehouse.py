@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -29,7 +29,7 @@ from erpstar.operators import facts as FA
 from erpstar.operators import reports as R
 from erpstar.operators.keys import KeyedTable
 from erpstar.sources.store import SnapshotStore
-from erpstar.sources.tables import scan_table
+from erpstar.sources.tables import apply_schema, scan_table
 
 STAGING_TABLES = ["anagrafe", "magart", "magana", "maggrp", "magcls", "caumag", "lotti",
                   "doctes", "docrig", "magmov"]
@@ -264,6 +264,29 @@ def refresh_warehouse(spark: SparkSession, staging: str | Mapping[str, DataFrame
     return result, summary
 
 
+def refresh_from_source(spark: SparkSession, read: Callable[[str], DataFrame], target_root: str) -> DataFrame:
+    """Rebuild the warehouse from a source database.
+
+    ``read`` returns a source table by its name, for instance through
+    :func:`erpstar.sources.tables.read_jdbc`.  Columns are found by name in any
+    case and order; others are ignored.  Each table is read once, cast to its
+    declared schema and written below ``target_root``; all objects are built from
+    these copies, so changes in the source during the run do not show.  Returns
+    the rows read from each source table and those of :func:`refresh_warehouse`.
+    """
+    copies = SnapshotStore(spark, f"{target_root.rstrip('/')}/source")
+    name, rows = copies.begin(), []
+    # a missing table or column shows before the first one is copied
+    source = {table: apply_schema(read(table), table) for table in STAGING_TABLES}
+    for table, df in source.items():
+        seen = Observation(table)
+        copies.write(name, table, df.observe(seen, F.count(F.lit(1)).alias("rows")))
+        rows.append((table, "source", seen.get["rows"]))
+    copies.publish(name)
+    counts, _ = refresh_warehouse(spark, {table: copies.read(table, name) for table in STAGING_TABLES}, target_root)
+    return spark.createDataFrame(rows, counts.schema).union(counts)
+
+
 def open_warehouse(spark: SparkSession, target_root: str,
                    register_views: bool = True) -> dict[str, DataFrame]:
     """The tables of the current snapshot and the views over them."""

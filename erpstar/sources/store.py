@@ -12,7 +12,9 @@ versions, each a folder of Parquet segments::
   version, never a mix;
 * a warehouse snapshot publishes several tables at once: all of them are
   written under one version name and a single marker in the snapshot
-  folder makes them visible together.
+  folder makes them visible together.  A table's partitions may stay in the
+  folder of an earlier snapshot, which ``_TABLE.json`` beside the data names;
+  such a snapshot must be kept for as long as a later one needs it.
 
 Version names sort by creation time.  Readers take the newest published
 version.  Nothing is ever deleted: retention of old versions is left to
@@ -22,12 +24,16 @@ same code works on HDFS, object stores and local disks.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 MARKER = "_PUBLISHED"
+ABOUT = "_TABLE.json"
 
 
 def _new_name(prefix: str) -> str:
@@ -57,6 +63,20 @@ class FileSystem:
         fs, p = self._path(path)
         fs.create(p, False).close()
 
+    def write_text(self, path: str, text: str) -> None:
+        fs, p = self._path(path)
+        out = fs.create(p, False)
+        out.write(bytearray(text.encode()))
+        out.close()
+
+    def read_text(self, path: str) -> str:
+        fs, p = self._path(path)
+        stream = fs.open(p)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def list_dirs(self, path: str) -> list[str]:
         fs, p = self._path(path)
         if not fs.exists(p):
@@ -84,14 +104,35 @@ class SnapshotStore:
         return f"{self.snapshots_dir}/{snapshot}/{table}"
 
     def write(self, snapshot: str, table: str, df: DataFrame,
-              partition_by: list[str] | None = None) -> str:
+              partition_by: list[str] | None = None,
+              kept: dict[str, list[str]] | None = None,
+              notes: dict | None = None) -> str:
+        """Write a table of the snapshot.
+
+        ``kept`` names folders of partitions, by the snapshot that holds them,
+        that belong to the table as they are.  The schema is stored beside the
+        data, so a table without rows can be read too; ``notes`` go with it.
+        """
         path = self.table_path(snapshot, table)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        about = {"schema": df.schema.jsonValue(), "partitions": partition_by or [],
+                 "folders": {snapshot: None} | (kept or {}), "notes": notes}
+        self.fs.write_text(f"{path}/{ABOUT}", json.dumps(about))
         return path
 
+    def about(self, table: str, snapshot: str) -> dict:
+        """Schema and folders of a table as written."""
+        return json.loads(self.fs.read_text(f"{self.table_path(snapshot, table)}/{ABOUT}"))
+
+    def partition_folders(self, table: str, snapshot: str) -> dict[str, list[str]]:
+        """The folders of a table's partitions, by the snapshot that holds them."""
+        return {s: folders if folders is not None else
+                [d for d in self.fs.list_dirs(self.table_path(s, table)) if "=" in d]
+                for s, folders in self.about(table, snapshot)["folders"].items()}
+
     def publish(self, snapshot: str) -> None:
         self.fs.touch(f"{self.snapshots_dir}/{snapshot}/{MARKER}")
 
@@ -106,7 +147,21 @@ class SnapshotStore:
         snapshot = snapshot or self.current()
         if snapshot is None:
             raise FileNotFoundError(f"no published snapshot under {self.root}")
-        return self.spark.read.parquet(self.table_path(snapshot, table))
+        about = self.about(table, snapshot)
+        schema = T.StructType.fromJson(about["schema"])
+        if about["partitions"]:
+            # partition columns come last, as when they are inferred
+            last = about["partitions"]
+            schema = T.StructType([f for f in schema if f.name not in last] + [schema[c] for c in last])
+        parts = []
+        for holder, folders in about["folders"].items():
+            base = self.table_path(holder, table)
+            reader = self.spark.read.schema(schema).option("basePath", base)
+            if folders is None:
+                parts.append(reader.parquet(base))
+            elif folders:
+                parts.append(reader.parquet(*[f"{base}/{f}" for f in folders]))
+        return reduce(DataFrame.unionByName, parts)
 
 
 class TableStore:

@@ -39,6 +39,10 @@ def strict_cast(c: Column, source: T.DataType, target: T.DataType, label: str) -
         # silently, so compare the value after the round trip.
         lossy = c.isNotNull() & (cast.cast(source) != c)
         return F.when(lossy, F.raise_error(F.lit(f"lossy cast of {label}"))).otherwise(cast)
+    if isinstance(target, T.DecimalType) and isinstance(source, T.StringType):
+        # text is cut to the scale without a word, so the value is compared at a wider one
+        wide = c.cast(T.DecimalType(38, 18))
+        return F.when(wide != cast, F.raise_error(F.lit(f"lossy cast of {label}"))).otherwise(cast)
     return cast
 
 
