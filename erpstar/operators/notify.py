@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erpstar.functions import code_key, html_escape, normalize_address_list, strip_ws
@@ -183,3 +183,29 @@ def approx_distinct_recipients_by_month(log: DataFrame, rsd: float = 0.01) -> Da
             .agg(F.count(F.lit(1)).alias("notices"),
                  F.approx_count_distinct(F.lower(strip_ws("recipient_email")), rsd)
                  .cast("double").alias("recipients")))
+
+
+def reminder_response_by_month(log: DataFrame, events: DataFrame, tasks: DataFrame, days: int = 30) -> DataFrame:
+    """Notices per month and department, how many a completion followed within
+    ``days`` days, and the median time to it in days.
+
+    Time is cut into stretches of ``days`` days: an answer in time lies in the
+    notice's own stretch or is the first completion of the next one.  A task with
+    very many notices is thus worked on in pieces.
+    """
+    seconds = lambda c: F.unix_micros(F.col(c).cast("timestamp_ltz"))
+    length = days * 86_400_000_000
+    done = events.select("task_id", seconds("done_at").alias("_done")).distinct().withColumn("_stretch", F.floor(F.col("_done") / length))
+    notices = log.select("task_id", F.date_format("sent_at", "yyyy-MM").alias("month"), seconds("sent_at").alias("_at"))
+    notices = notices.withColumn("_stretch", F.floor(F.col("_at") / length))
+    both = notices.withColumn("_done", F.lit(None).cast("long")).unionByName(
+        done.select("task_id", "_stretch", "_done", F.col("_done").alias("_at"), F.lit(None).cast("string").alias("month")))
+    later = Window.partitionBy("task_id", "_stretch").orderBy("_at").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    following = done.groupBy("task_id", (F.col("_stretch") - 1).alias("_stretch")).agg(F.min("_done").alias("_next"))
+    answer = F.coalesce("_own", "_next") - F.col("_at")
+    answered = (both.withColumn("_own", F.min("_done").over(later)).where("month is not null")
+                .join(following, ["task_id", "_stretch"], "left")
+                .withColumn("_days", F.when(answer <= length, answer / 86_400_000_000))
+                .join(tasks.select(F.col("id").alias("task_id"), "department_id"), "task_id", "left"))
+    return answered.groupBy("month", "department_id").agg(
+        F.count(F.lit(1)).alias("notices"), F.count("_days").alias("answered"), F.median("_days").alias("median_days"))

@@ -268,3 +268,19 @@ __all__ = ["last_done", "next_due", "next_due_detail", "due_within", "due_within
            "completion_punctuality", "schedule_forecast", "maintenance_workload_by_week",
            "tasks_without_schedule",
            "rule_steps", "earliest_step", "due_order", "DUE_COLUMNS"]
+
+
+def maintenance_rounds(events: DataFrame, gap_minutes: int = 720) -> DataFrame:
+    """Rounds of work: an operator's completions, each less than
+    ``gap_minutes`` after the one before.  ``events`` may be a stream.
+
+    Completions of a round are merged before they leave their task, so an operator
+    with very many of them sends on only the rounds.
+    """
+    # A window also takes what starts exactly at its end.
+    gap = f"{gap_minutes * 60_000_000 - 1} microseconds"
+    rounds = events.where("done_by_operator_id is not null").groupBy(
+        F.col("done_by_operator_id").alias("operator_id"), F.session_window("done_at", gap)).agg(
+        F.min("done_at").alias("started_at"), F.max("done_at").alias("ended_at"),
+        F.count(F.lit(1)).alias("completions"), F.collect_set("task_id").alias("_tasks"))
+    return rounds.select("operator_id", "started_at", "ended_at", "completions", F.size("_tasks").cast("bigint").alias("tasks"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from erpstar.functions.clock import DEFAULT_AS_OF
+from erpstar.operators import capacity as CP
 from erpstar.operators import notify as N
 from erpstar.operators import schedule as S
 from erpstar.plans import reminders as RM
@@ -110,3 +111,18 @@ def maintenance_workload_by_week(spark: SparkSession, root: str, as_of=DEFAULT_A
                                  horizon_days: int = 90) -> DataFrame:
     t = _t(spark, root)
     return S.maintenance_workload_by_week(t.tasks, t.rules, t.events, t.operators, as_of, horizon_days)
+
+
+def reminder_response_by_month(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    t = _t(spark, root)
+    return N.reminder_response_by_month(t.log, t.events, t.tasks, days)
+
+
+def maintenance_rounds(spark: SparkSession, root: str, gap_minutes: int = 720) -> DataFrame:
+    return S.maintenance_rounds(scan_table(spark, root, "maintenance_events"), gap_minutes)
+
+
+def maintenance_plan_within_capacity(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 90,
+                                     weekly_minutes: int = 240) -> DataFrame:
+    return CP.maintenance_plan_within_capacity(due_within(spark, root, as_of, days), scan_table(spark, root, "maintenance_tasks"),
+                                               as_of, weekly_minutes)

@@ -9,17 +9,21 @@ as a snapshot below the session's checkpoint folder and returned from there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from erpstar.operators import baskets as BA
+from erpstar.operators import customers as CU
 from erpstar.operators import diagnostics as DG
 from erpstar.operators import reports as R
 from erpstar.operators import stock as ST
+from erpstar.operators import stock_flow as SF
 from erpstar.operators.dimensions import DIMENSIONS
-from erpstar.operators.facts import DOCRIG_LOOKUPS
+from erpstar.operators.facts import DEFAULT_BROADCAST_ROWS, DOCRIG_LOOKUPS, maybe_broadcast
 from erpstar.operators.keys import surrogate_keys
 from erpstar.plans import warehouse as WH
 from erpstar.functions.clock import DEFAULT_AS_OF
 from erpstar.session import new_work_dir
-from erpstar.sources.store import SnapshotStore
+from erpstar.sources.store import SnapshotStore, TableStore
 from erpstar.sources.tables import scan_table
 
 
@@ -237,3 +241,62 @@ def lot_expiry_exposure(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, day
     w.prepare(["dim_lotto", "dim_warehouse"])
     return ST.lot_expiry_exposure(w.movements(["warehouse_key"]), w["dim_lotto"], w["dim_warehouse"],
                                   as_of, days, dim_rows=w.rows)
+
+
+def _stock(spark: SparkSession, root: str, more: tuple[str, ...] = ()) -> tuple[WH.Warehouse, DataFrame]:
+    w = _wh(spark, root)
+    w.prepare(["dim_warehouse", "dim_article", *more])
+    return w, w.movements(["warehouse_key", "article_key"])
+
+
+def stock_age_by_receipt(spark: SparkSession, root: str, as_of="2026-12-31") -> DataFrame:
+    w, movements = _stock(spark, root)
+    return SF.stock_age_by_receipt(movements, w, as_of, w.rows)
+
+
+def unload_cost_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Write every unload with its unit cost to a table and sum it up by month."""
+    w, movements = _stock(spark, root)
+    store = SnapshotStore(spark, new_work_dir(spark, "unload-costs"))
+    snapshot = store.begin()
+    store.write(snapshot, "unload_costs", SF.unload_costs(movements))
+    store.publish(snapshot)
+    return SF.unload_cost_by_month(store.read("unload_costs"), w, w.rows)
+
+
+def slow_moving_stock(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, months: int = 6) -> DataFrame:
+    w, movements = _stock(spark, root)
+    return SF.slow_moving_stock(movements, w, as_of, months, w.rows)
+
+
+def open_order_allocation(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    w, movements = _stock(spark, root, ("dim_tipodoc",))
+    return SF.open_order_allocation(w.lines(["article_key", "tipodoc_key"]), movements, w, as_of, w.rows)
+
+
+def customer_reorder_interval(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    w = _wh(spark, root)
+    lines = w.lines(["customer_key", "article_key", "tipodoc_key"])
+    return CU.customer_reorder_interval(lines, w, as_of, w.rows)
+
+
+def active_customers_by_period(spark: SparkSession, root: str, months: tuple[int, ...] = (3, 12, 36)) -> DataFrame:
+    """Store a summary for each month, then answer all periods from the summaries."""
+    w = _wh(spark, root)
+    codes = w["dim_customer"].select("customer_key", F.col("codice").alias("customer_code"))
+    lines = w.lines(["customer_key"]).join(maybe_broadcast(codes, DEFAULT_BROADCAST_ROWS, w.rows["dim_customer"]), "customer_key")
+    store = TableStore(spark, new_work_dir(spark, "monthly-customers"))
+    CU.keep_months(store, "monthly_customers", CU.monthly_customers(lines))
+    return CU.active_customers_by_period(store.read("monthly_customers"), months)
+
+
+def articles_bought_together(spark: SparkSession, root: str, one_in: int = 200) -> DataFrame:
+    w = _wh(spark, root)
+    store = SnapshotStore(spark, new_work_dir(spark, "document-articles"))
+    snapshot = store.begin()
+    store.write(snapshot, "items", BA.document_articles(w.lines(["article_key"])))
+    return BA.articles_bought_together(store.read("items", snapshot), w["dim_article"], one_in)
+
+
+def likely_duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
+    return CU.likely_duplicate_customers(scan_table(spark, root, "anagrafe"))

@@ -66,6 +66,23 @@ def throttle_state_stream(spark: SparkSession, root: str, work_dir: str | None =
                      "notices bigint")
 
 
+ROUND_SCHEMA = ("operator_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, completions bigint, "
+                "tasks bigint")
+
+
+def maintenance_rounds_stream(spark: SparkSession, root: str, work_dir: str | None = None,
+                              max_files_per_trigger: int | None = None, gap_minutes: int = 720) -> DataFrame:
+    """Rounds of work, kept current as completions arrive.
+
+    A late completion may join two rounds into one, so every micro-batch writes
+    all rounds anew.
+    """
+    out, ck = _dirs(spark, work_dir, "rounds")
+    events = I.read_stream(spark, root, "maintenance_events", max_files_per_trigger)
+    I.run_to_end(S.maintenance_rounds(events, gap_minutes), out, ck, mode="complete")
+    return I.newest(spark, out, ROUND_SCHEMA)
+
+
 def _materialised_dims(spark: SparkSession, root: str, names: list[str],
                        base: str) -> tuple[WH.Warehouse, dict[str, DataFrame]]:
     """Dimensions written once, so every micro-batch joins files rather
