@@ -39,7 +39,10 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
                    "small span strike strong sub sup time tt u var wbr".split())
 #: Elements that end an open paragraph or an open item of their own kind.
 ITEMS = frozenset("li dt dd tr td th option".split())
-ASIDE_TAGS = frozenset("nav footer aside form button dialog menu".split())
+LISTS = ("ul", "ol", "dl", "table")
+ASIDE_TAGS = frozenset("nav footer aside button menu".split())
+#: Elements that are beside the article unless they wrap the whole page.
+FRAME_TAGS = frozenset(("form", "dialog"))
 #: Class, id and role words of what is not part of an article.
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -54,8 +57,8 @@ OUTER_TAGS = frozenset("html body main article".split())
 class Element:
     """``within`` tells whether it is an article or inside one, ``textual``
     whether it is a paragraph or the like, ``aside`` whether it is beside the
-    article, ``named`` whether its own class words say so, and ``head`` whether
-    an article is likely here."""
+    article, ``named`` whether its own tag or class words say so, and ``head``
+    whether an article is likely here."""
 
     parent: int
     path: str
@@ -77,6 +80,9 @@ class Page:
         self.elements = [Element(-1, "")]
         self.blocks: list[tuple[int, str, int]] = []
         self.open = [("", 0)]
+        # Where in ``open`` each name stands, and the elements that are not inline.
+        self.places: dict[str, list[int]] = {}
+        self.solid = [0]
         self.text: list[str] = []
         self.linked = 0
         end = 0
@@ -90,9 +96,9 @@ class Page:
         self._judge_names()
 
     def _judge_names(self) -> None:
-        """Settle which elements class words put beside the article.
+        """Settle which elements class words, forms and dialogs put beside the article.
 
-        Words such as "has-navbar" also stand on what wraps the whole page.  An
+        Words such as "has-navbar" and forms may also wrap the whole page.  An
         element with most of the unlinked text is such a wrapper, unless the page's
         headline or article stands only outside of it, as with long comments.
         """
@@ -113,13 +119,30 @@ class Page:
             if any(name == "a" for name, _ in self.open[-3:]):
                 self.linked += len(text.strip())
 
+    def _enter(self, name: str, element: int) -> None:
+        self.places.setdefault(name, []).append(len(self.open))
+        if name not in INLINE:
+            self.solid.append(len(self.open))
+        self.open.append((name, element))
+
+    def _leave(self, place: int) -> None:
+        """Close the element at a place and all that are open inside."""
+        for name, _ in self.open[place:]:
+            self.places[name].pop()
+            if name not in INLINE:
+                self.solid.pop()
+        del self.open[place:]
+
+    def _last(self, name: str) -> int:
+        places = self.places.get(name)
+        return places[-1] if places else 0
+
     def _flush(self) -> None:
         if not self.text:
             return
         text = " ".join("".join(self.text).split())
         if text:
-            holder = next(element for name, element in reversed(self.open) if name not in INLINE)
-            self.blocks.append((holder, text, self.linked))
+            self.blocks.append((self.open[self.solid[-1]][1], text, self.linked))
         self.text, self.linked = [], 0
 
     def _start(self, name: str, attributes: str) -> None:
@@ -128,21 +151,18 @@ class Page:
         if name in VOID:
             return
         if name in INLINE:
-            self.open.append((name, self.open[-1][1]))
+            self._enter(name, self.open[-1][1])
             return
         self._flush()
-        names = [n for n, _ in self.open]
-        ended = name if name in ITEMS else "p"
-        if ended in names[1:]:
-            last = len(names) - 1 - names[::-1].index(ended)
-            if name not in ITEMS or not {"ul", "ol", "dl", "table"} & set(names[last:]):
-                del self.open[last:]
+        last = self._last(name if name in ITEMS else "p")
+        if last and (name not in ITEMS or last > max(map(self._last, LISTS))):
+            self._leave(last)
         parent = self.open[-1][1]
         within, aside = self.elements[parent].within, self.elements[parent].aside
         words = " ".join(m.strip("\"'") for m in CLASSES.findall(attributes)).lower() if attributes else ""
         kinds = [re.sub(r"\d+", "", w) for w in words.split()]
         aside = aside or name in ASIDE_TAGS or name == "header" and not within
-        named = any(part in ASIDE_WORDS for kind in kinds for part in re.split(r"[-_]+", kind))
+        named = name in FRAME_TAGS or any(part in ASIDE_WORDS for kind in kinds for part in re.split(r"[-_]+", kind))
         head = name in ("h1", "main", "article") and not aside and not named
         step = ".".join([name, *sorted(k for k in set(kinds) if k)])
         path = f"{self.elements[parent].path}>{step}"
@@ -150,17 +170,14 @@ class Page:
             path = f"{path[:MAX_PATH]}#{xxhash.xxh3_64_hexdigest(path)}"
         self.elements.append(Element(parent, path, within or "article" in step or "main" in step, bool(TEXTUAL.match(step)),
                                      aside, named and name not in OUTER_TAGS, head))
-        self.open.append((name, len(self.elements) - 1))
+        self._enter(name, len(self.elements) - 1)
 
     def _close(self, name: str, _attributes: str) -> None:
         if name not in INLINE:
             self._flush()
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == name:
-                del self.open[i:]
-                return
-            if name in INLINE and self.open[i][0] not in INLINE:
-                return
+        place = self._last(name)
+        if place and (name not in INLINE or place > self.solid[-1]):
+            self._leave(place)
 
     def best_path(self) -> str | None:
         """The path of the container with the most text of its own: a block

@@ -1,4 +1,6 @@
-from erpstar.llm.webtext import extract_articles
+import time
+
+from erpstar.llm.webtext import Page, extract_articles
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t="</p><p>no";</script></head><body class="x1">
 <header><p>Site name</p></header><nav><ul><li><a href="/">Home</a></li></ul></nav><!-- <p>no</p> -->
@@ -35,6 +37,22 @@ def test_class_words_on_what_wraps_the_page(spark):
     assert [r.text for r in sorted(got, key=lambda r: r.page_id)] == ["Head\nA story with a good many words in it"] * 4
 
 
+def test_forms_that_wrap_the_page(spark):
+    story = "<h1>Head</h1><p>A story with a good many words in it</p>"
+    search = '<form action="/find"><p>Search for</p><input></form>'
+    rows = [f"<body><form>{search}<div>{story}</div></form></body>", f"<body><dialog open><div>{story}</div></dialog><p>x</p></body>",
+            f"<body><div>{story}</div>{search}</body>", f"<body><form id='aspnetForm'><nav>Menu</nav><div>{story}<div class='ad'>Buy</div></div></form></body>"]
+    got = extract_articles(pages(spark, [(f"http://{i}.example/", html) for i, html in enumerate(rows)])).collect()
+    assert [r.text for r in sorted(got, key=lambda r: r.page_id)] == ["Head\nA story with a good many words in it"] * 4
+
+
+def test_deep_nesting_takes_seconds():
+    start = time.monotonic()
+    for html in ("<div>" * 100_000, "<b>" * 100_000 + "</i>" * 100_000, "<div>" * 50_000 + "</p>" * 50_000, "<ul><li>" * 50_000):
+        assert Page(html + "deep").text_below(Page(html + "deep").best_path()) == "deep"
+    assert time.monotonic() - start < 60
+
+
 def test_long_class_lists(spark):
     utility = " ".join(f"pad{c}-x" for c in "abcdefghijklmnopqrstuvwxyz" * 3) + " " + " ".join(a + b for a in "klmnopqr" for b in "abcdefghijklmnopqrst")
     html = (f'<body><div class="{utility}"><div class="near"><p>Some neighbour</p></div><article class="text"><header><h1>Head</h1></header>'
