@@ -19,8 +19,8 @@ from erpstar.llm.texts import CharTable, Texts, sliced
 #: Ranks that a profile and a document's own list hold.
 RANKS = 300
 UNKNOWN = "und"
-#: Bits of a character in an n-gram's code; letters beyond them share codes.
-CHAR_BITS = 17
+#: Bits of a character in an n-gram's code.  All letters of Unicode are below U+40000.
+CHAR_BITS = 18
 CODE_BITS = 3 * CHAR_BITS + 2
 #: Texts counted at once: their number goes into the bits above the code.
 TEXTS = 1 << (63 - CODE_BITS)

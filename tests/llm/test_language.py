@@ -19,6 +19,13 @@ def test_languages_of_unseen_texts(spark):
     assert all(0 <= r.score <= 1 for r in got.values()) and got[3].score == 0
 
 
+def test_letters_beyond_the_first_planes(spark):
+    rows = [("\U00020000\U00030000", "han"), ("\U00020001\U0002f800", "other"), ("word", "en")]
+    profiles = learn_profiles(spark.createDataFrame(rows, "text string, lang string"))
+    got = {r.doc_id: r.lang_pred for r in predict_language(frame(spark, ["\U00020000", "\U00020001", "\U0001f600"]), profiles).collect()}
+    assert got == {0: "han", 1: "other", 2: "und"}
+
+
 def test_out_of_place_distance(spark):
     """Against ranks counted and compared one by one."""
     from collections import Counter
