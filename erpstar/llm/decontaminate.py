@@ -22,8 +22,8 @@ from erpstar.llm.texts import CharTable, Texts, sliced, windows
 #: Edits allowed for each character of a passage.
 EDIT_SHARE = 0.07
 Q = 10
-#: Shorter passages are found as whole words without edits only.
-MIN_CHARS = 40
+#: Shared q-grams that are counted at a time.
+COUNTED = 1 << 22
 #: Passages are searched for in blocks of about this many characters.
 BLOCK_CHARS = 1 << 22
 FILTER_BITS = 22
@@ -61,8 +61,7 @@ def _index(items: list[tuple[int, str]], edit_share: float) -> list[_Passages]:
     groups: dict[int, list[tuple[int, np.ndarray, int]]] = {}
     for item, text in items:
         chars = _normal([text])[0][:-1]
-        if len(chars) >= MIN_CHARS:
-            edits = int(edit_share * len(chars))
+        if edits := int(edit_share * len(chars)):
             groups.setdefault(min(Q, len(chars) // (edits + 1)), []).append((item, chars, edits))
     out = []
     for q, members in sorted(groups.items()):
@@ -78,12 +77,12 @@ def _index(items: list[tuple[int, str]], edit_share: float) -> list[_Passages]:
     return out
 
 
-def _short_index(items: list[tuple[int, str]]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Hashes and ids of the short passages, by length with the blank at the end."""
+def _short_index(items: list[tuple[int, str]], edit_share: float) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Hashes and ids of the passages too short for an edit, by length with the blank at the end."""
     groups: dict[int, list[tuple[int, int]]] = {}
     for item, text in items:
         chars = _normal([text])[0]
-        if 1 < len(chars) <= MIN_CHARS:
+        if len(chars) > 1 and not int(edit_share * (len(chars) - 1)):
             groups.setdefault(len(chars), []).append((int(windows(chars.astype(np.uint64), len(chars))[0]), item))
     return {n: (np.array([h for h, _ in sorted(g)], np.uint64), np.array([i for _, i in sorted(g)])) for n, g in groups.items()}
 
@@ -123,6 +122,18 @@ def fewest_edits(passage: np.ndarray, region: np.ndarray, most: int) -> int:
     return int(cost.min())
 
 
+def _bands(p: _Passages, at: np.ndarray, low: np.ndarray, many: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bands of diagonals, each with its passage, and the q-grams shared there."""
+    entry = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + np.repeat(low, many)
+    item = p.item[entry]
+    diagonal = np.repeat(at, many) - p.place[entry] + max(map(len, p.chars))
+    # Bands of 2e + 1 diagonals start every e + 1, so e + 1 neighbours always share one.
+    width = p.edits[item] + 1
+    band = diagonal // width
+    both = diagonal % width < width - 1
+    return np.unique(np.append(band, band[both] - 1) * len(p.ids) + np.append(item, item[both]), return_counts=True)
+
+
 def _leaks(texts: list[str], index: list[_Passages]) -> Iterator[tuple[int, int, int]]:
     """Text number, passage id and edits of each passage found in a text."""
     chars, start = _normal(texts)
@@ -132,27 +143,33 @@ def _leaks(texts: list[str], index: list[_Passages]) -> Iterator[tuple[int, int,
         at = np.flatnonzero(p.seen[grams >> np.uint64(64 - FILTER_BITS)])
         low = np.searchsorted(p.codes, grams[at])
         many = np.searchsorted(p.codes, grams[at], side="right") - low
-        entry = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + np.repeat(low, many)
-        item = p.item[entry]
+        counted = []
+        # Repetitive texts and passages share very many, so they are counted in blocks.
+        block = np.cumsum(many) // COUNTED
+        for first, last in zip(cuts := np.flatnonzero(np.diff(block, prepend=-1)), np.append(cuts[1:], len(block))):
+            counted.append(_bands(p, at[first:last], low[first:last], many[first:last]))
+        if not counted:
+            continue
+        key, of = np.unique(np.concatenate([k for k, _ in counted]), return_inverse=True)
+        count = np.bincount(of, np.concatenate([c for _, c in counted]), len(key))
         longest = max(map(len, p.chars))
-        diagonal = np.repeat(at, many) - p.place[entry] + longest
-        # Bands of 2e + 1 diagonals start every e + 1, so e + 1 neighbours always share one.
-        width = p.edits[item] + 1
-        band = diagonal // width
-        both = diagonal % width < width - 1
-        key = np.append(band, band[both] - 1) * len(p.ids) + np.append(item, item[both])
-        key, count = np.unique(key, return_counts=True)
         item, band = key % len(p.ids), key // len(p.ids)
         lengths = np.array([len(c) for c in p.chars])
-        for i, b in zip(item[near := count >= lengths[item] + 1 - p.q * (p.edits[item] + 1)], band[near]):
+        near = np.flatnonzero(count >= lengths[item] + 1 - p.q * (p.edits[item] + 1))
+        item, band = item[near], band[near]
+        order = np.lexsort((band, item))
+        item, band = item[order], band[order]
+        # Neighbouring bands of a passage, as repetitive texts have, are aligned together.
+        heads = np.flatnonzero(np.append(True, (item[1:] != item[:-1]) | (band[1:] != band[:-1] + 1))[:len(item)])
+        for i, b, b_last in zip(item[heads], band[heads], band[np.append(heads[1:], len(item)) - 1] if len(item) else ()):
             most, passage = int(p.edits[i]), p.chars[i]
-            first = int(b) * (most + 1) - longest
-            # The text that holds the middle of the region holds all of a match.
-            text = int(np.searchsorted(start, max(first + most + len(passage) // 2, 0), side="right")) - 1
-            for owner in {text, max(text - 1, 0), min(text + 1, len(texts) - 1)}:
-                if not 0 <= owner < len(texts) or best.get((owner, i), most + 1) == 0:
+            first, last = (int(x) * (most + 1) - longest for x in (b, b_last))
+            # The text that holds the middle of a band's region holds all of a match.
+            low, high = (int(np.searchsorted(start, max(x + most + len(passage) // 2, 0), side="right")) - 1 for x in (first, last))
+            for owner in range(max(low - 1, 0), min(high + 2, len(texts))):
+                if best.get((owner, i), most + 1) == 0:
                     continue
-                region = chars[max(first - most, start[owner]):min(first + 3 * most + 1 + len(passage), start[owner + 1])]
+                region = chars[max(first - most, start[owner]):max(min(last + 3 * most + 1 + len(passage), start[owner + 1]), 0)]
                 if len(region) + most >= len(passage):
                     edits = fewest_edits(passage, region, most)
                     if edits <= most:
@@ -161,23 +178,25 @@ def _leaks(texts: list[str], index: list[_Passages]) -> Iterator[tuple[int, int,
         best.clear()
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:
+def find_leaks(documents: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE, shortest: int = 1) -> DataFrame:
     """``doc_id``, ``item_id`` and ``edits`` of each benchmark passage in each
     document that holds it whole, up to ``edit_share`` edits a character.
 
-    Whole texts are searched.  Passages of fewer than 40 letters, digits and
-    blanks count where their words stand without any edit.  Passages without
-    letters and digits, null texts and null ids are left out; repeated rows give one row.  The
+    Whole texts are searched.  Passages too short for a single edit count where
+    their words stand whole.  Texts of fewer than ``shortest`` characters are no
+    passages; callers that drop documents should set it, as a passage of one word
+    is in very many.  Passages without letters and digits, null texts and null ids are left
+    out; repeated rows give one row.  The
     benchmark is searched for in blocks of bounded size, one pass over the
     documents for each.
     """
-    items = benchmark.where("text is not null and item_id is not null").select(F.col("item_id").cast("long"), "text").distinct()
+    items = benchmark.where("item_id is not null").where(F.length("text") >= shortest).select(F.col("item_id").cast("long"), "text").distinct()
     blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS
     texts = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
 
     def search(block: int) -> DataFrame:
         passages = sorted(map(tuple, items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()))
-        index, short = _index(passages, edit_share), _short_index(passages)
+        index, short = _index(passages, edit_share), _short_index(passages, edit_share)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -195,7 +214,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, edit_share: float = E
     return found.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
 
 
-def without_leaks(documents: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:
-    """The documents that hold no benchmark passage; rows with a null id stay."""
-    leaked = find_leaks(documents, benchmark, edit_share).select(F.col("doc_id").alias("leaked")).distinct()
+def without_leaks(documents: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE, shortest: int = 20) -> DataFrame:
+    """The documents that hold no benchmark passage of ``shortest`` characters
+    or more; rows with a null id stay."""
+    leaked = find_leaks(documents, benchmark, edit_share, shortest).select(F.col("doc_id").alias("leaked")).distinct()
     return documents.join(leaked, documents["doc_id"] == leaked["leaked"], "left_anti")

@@ -51,17 +51,48 @@ def test_short_passages_are_found_as_whole_words(spark):
     assert {(r.doc_id, r.item_id, r.edits) for r in found} == {(0, 0, 0), (1, 0, 0)} | {(i, 1, 0) for i in (0, 1, 2, 5, 6)}
 
 
+def full_table(passage, region):
+    """The least edits between the passage and any stretch of the region."""
+    cost = np.zeros(len(region) + 1, int)
+    steps = np.arange(len(region) + 1)
+    for char in passage:
+        new = np.append(cost[0] + 1, np.minimum(cost[:-1] + (np.array(region) != char), cost[1:] + 1))
+        cost = np.minimum.accumulate(new - steps) + steps
+    return int(cost.min())
+
+
+def test_leaks_equal_aligning_every_passage_with_every_text(spark):
+    rng = Random(9)
+    items = [sentence(rng, n) for n in (3, 4, 4, 5, 6, 8, 11, 15, 22, 40)]
+    texts = []
+    for item in items * 12:
+        letters = list(item)
+        for _ in range(rng.randint(0, 5)):
+            i = rng.randrange(len(letters))
+            letters[i:i + rng.randint(0, 2)] = rng.choice(["", "x", "q"])
+        texts.append(" ".join([sentence(rng, rng.randint(1, 9)), "".join(letters), sentence(rng, rng.randint(1, 9))]))
+    codes = lambda text: [ord(c) for c in " ".join(text.split())]
+    expected = {}
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            edits = full_table(codes(item), codes(text))
+            if edits <= int(0.07 * len(item)):
+                expected[d, i] = edits
+    found = {(r.doc_id, r.item_id): r.edits for r in find_leaks(frame(spark, texts), benchmark(spark, items)).collect()}
+    assert len(expected) > 40 and found == expected
+
+
+def test_long_texts_of_one_letter(spark):
+    items, texts = ["a" * 200, "a" * 150 + "b" * 50], ["a" * 1_000_000, "a" * 199, "b" * 100]
+    found = find_leaks(frame(spark, texts), benchmark(spark, items)).collect()
+    assert {tuple(r) for r in found} == {(0, 0, 0), (1, 0, 1)}
+
+
 def test_alignment_equals_the_full_table():
     rng = np.random.default_rng(2)
     for _ in range(200):
         passage, before, after = (rng.integers(1, 4, n) for n in (30, rng.integers(0, 4), rng.integers(0, 4)))
         inner = np.delete(passage, rng.integers(0, 30, rng.integers(0, 3)))
         region = np.concatenate([before, inner, after])
-        cost = np.zeros(len(region) + 1, int)
-        for char in passage:
-            new = [cost[0] + 1]
-            for j, other in enumerate(region):
-                new.append(min(cost[j] + (char != other), cost[j + 1] + 1, new[-1] + 1))
-            cost = np.array(new)
         for most in (1, 10):
-            assert fewest_edits(passage, region, most) == min(cost.min(), most + 1)
+            assert fewest_edits(passage, region, most) == min(full_table(passage, region), most + 1)
