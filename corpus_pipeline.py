@@ -16,7 +16,7 @@ from erpstar.llm.lines import without_repeated_lines
 from erpstar.llm.packing import pack_documents
 from erpstar.llm.quality import quality_verdicts, train_quality, train_toxicity
 from erpstar.llm.simhash import near_duplicate_groups
-from erpstar.llm.tables import stored, table
+from erpstar.llm.tables import stored, table, without_ids
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,11 +36,17 @@ def without_line_copies(_spark: SparkSession, docs: DataFrame, _sf_dir: str) ->
 def one_of_each_group(_spark: SparkSession, docs: DataFrame, _sf_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group.
 
-    Equal rows count as one.  Rows without an id stay, as no group is named after them.
+    Rows with the same id and text count as one.  Rows without an id stay, as no group
+    is named after them.
     """
-    firsts = near_duplicate_groups(docs, shingle_words=4, max_bits=4).select(F.col("component_id").alias("first")).distinct()
-    kept = docs.join(firsts, docs["doc_id"] == firsts["first"], "left_semi").distinct()
-    return kept.union(docs.where("doc_id is null"))
+    groups = near_duplicate_groups(docs, shingle_words=4, max_bits=4).where("doc_id is not null")
+    own = stored(groups.groupBy("doc_id").agg(F.max(F.col("component_id") == F.col("doc_id")).alias("first"), F.count("*").alias("rows")), "groups")
+    kept = without_ids(docs, own.where("not first").select("doc_id"))
+    again = own.where("first and rows > 1").select("doc_id")
+    if again.isEmpty():
+        return kept
+    repeated = kept.join(again.withColumnRenamed("doc_id", "repeated"), F.col("doc_id") == F.col("repeated"), "left_semi")
+    return without_ids(kept, again).union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

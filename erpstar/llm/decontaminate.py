@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from erpstar.llm.tables import stored, without_ids
 from erpstar.llm.texts import CharTable, Texts, sliced, windows
 
 #: Edits allowed for each character of a passage.
@@ -217,5 +218,5 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, edit_share: float = E
 def without_leaks(documents: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE, shortest: int = 20) -> DataFrame:
     """The documents that hold no benchmark passage of ``shortest`` characters
     or more; rows with a null id stay."""
-    leaked = find_leaks(documents, benchmark, edit_share, shortest).select(F.col("doc_id").alias("leaked")).distinct()
-    return documents.join(leaked, documents["doc_id"] == leaked["leaked"], "left_anti")
+    leaks = find_leaks(documents, benchmark, edit_share, shortest)
+    return without_ids(documents, stored(leaks.select("doc_id").distinct(), "leaks"))

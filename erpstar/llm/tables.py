@@ -10,9 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erpstar.operators.facts import maybe_broadcast
 from erpstar.session import new_work_dir
 
 FILTER_BITS = 27
+#: The longest list of ids that is broadcast.
+MOST_IDS = 8_000_000
 #: Makes Spark remove a query's shuffle files when the query ends.
 CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -48,6 +51,15 @@ def discard(*tables: DataFrame) -> None:
         path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not in ``ids``, a written table; null ids stay.
+
+    Lists of up to 128 MB are broadcast, so that whole texts need no shuffle.
+    """
+    ids = ids.select(F.col("doc_id").alias("unwanted"))
+    return documents.join(maybe_broadcast(ids, MOST_IDS), documents["doc_id"] == ids["unwanted"], "left_anti")
+
+
 def key_filter(keys: DataFrame, column: str) -> np.ndarray:
     """A bit set of fixed size that holds at least the given 64-bit keys.
 

@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from erpstar.llm.tables import stored
 from erpstar.llm.urls import url_host
 
 #: Up to so many hosts their winning paths are broadcast, else joined by shuffle.
@@ -233,7 +234,7 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     container gives the text of its own best one.  Null, empty and textless
     pages give an empty text; repeated rows stay.
     """
-    winners = host_paths(pages).cache()
+    winners = stored(host_paths(pages), "host-paths")
     if winners.count() <= BROADCAST_HOSTS:
         winners = F.broadcast(winners)
 
