@@ -23,6 +23,7 @@ STREAM_RESULTS = {
     "sales_by_month_group_class_stream": "sales_by_month_group_class",
     "throttle_state_stream": "throttle_state",
     "completions_per_day_stream": "completions_per_day",
+    "maintenance_rounds_stream": "maintenance_rounds",
 }
 
 
