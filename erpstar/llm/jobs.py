@@ -83,8 +83,9 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Katz score of every document, learnt from those not held out."""
     documents = table(spark, folder, "documents")
-    model = katz.train_katz(documents.where(_remainder(5) != 1))
-    return katz.score_texts(documents, model).select(
+    learnt = _remainder(5) != 1
+    model = katz.train_katz(documents.where(learnt))
+    return katz.score_texts(documents, model, learnt).select(
         "doc_id", F.coalesce(_remainder(5) == 1, F.lit(False)).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 

@@ -5,10 +5,10 @@ word's own probability times the back-off weight of ``h``.  Discounts are
 Good-Turing estimates; a weight is exactly what makes the probabilities
 after ``h`` add up to one.  Words never seen in training share one further word.
 
-Writing log P(w|h) as log P(w) + log weight(h), plus a correction for pairs that
-were seen, splits the recursion into terms of single words and pairs.  All terms
-are rows of one table.  The most used ones are looked up while texts are read,
-the others are joined.
+Most pairs of a corpus occur once.  A small filter of the pairs that occur again
+tells them apart while texts are read, so single pairs are counted once and
+never shuffled again.  The most used words and pairs are looked up in place, the
+others are joined.
 """
 
 from __future__ import annotations
@@ -28,49 +28,54 @@ from erpstar.llm.texts import Texts, mixed, sliced
 DISCOUNTED = 5
 #: Stands for the end of a text, and as a history for its start.
 EDGE = 1
-#: Terms that are looked up in place: at most half as many as the table has slots.
+#: Words or pairs that are looked up in place: at most half as many as the table has slots.
 SLOT_BITS = 21
 #: Counted items that a task gathers before it adds them up.
 GATHERED = 1 << 22
+#: What is found in the texts: sums of a text, or pairs and words that are to be joined.
+FOUND = pa.schema([(name, pa.int64()) for name in ("doc_id", "mark", "n_tokens")]
+                  + [(name, pa.float64()) for name in ("known", "base", "score")]
+                  + [(name, pa.int64()) for name in ("pair", "word", "history")] + [("seen", pa.bool_())])
 
 
 def _sequence(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of all texts with an edge before, between and after them,
-    and the text of each but the first."""
+    """Word keys of all texts with an edge before, between and after them,
+    and the text of each but the first.  Keys of words are odd, keys of pairs even."""
     t = Texts(texts, fold_case=True)
     words = np.append(np.insert(t.word_hashes(), t.first_word[:-1], EDGE), np.uint64(EDGE))
-    return words, np.repeat(np.arange(t.count), t.words + 1)
+    return words | np.uint64(1), np.repeat(np.arange(t.count), t.words + 1)
 
 
-def _pair_keys(history: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mixed(history * np.uint64(0x9E3779B97F4A7C15) + word)
+def _pair_keys(words: np.ndarray) -> np.ndarray:
+    """Keys of all words but the first, each with the word before it."""
+    return mixed(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:]) & ~np.uint64(1)
 
 
-def _counted(documents: DataFrame, names: list[str],
-             items: Callable[[np.ndarray], tuple[np.ndarray, list[np.ndarray]]]) -> DataFrame:
-    """Count the items that ``items`` finds in a word sequence: a sort key for
-    each and the columns that tell it from others."""
+def _gathered(texts: DataFrame, read: Callable[[np.ndarray], list[np.ndarray]],
+              added: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
+    """Rows that ``added`` makes of the arrays that ``read`` finds in many word sequences."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, list[np.ndarray]]] = []
-
-        def added() -> pa.RecordBatch:
-            order = np.argsort(np.concatenate([k for k, _ in held]))
-            columns = [np.concatenate(c)[order].view(np.int64) for c in zip(*(c for _, c in held))]
-            first = np.flatnonzero(np.append(True, np.any([c[1:] != c[:-1] for c in columns], axis=0)))
-            columns, count = [c[first] for c in columns], np.diff(first, append=len(order))
-            held.clear()
-            return pa.record_batch([*map(pa.array, columns), pa.array(count)], names=[*names, "count"])
-
+        held: list[list[np.ndarray]] = []
         for batch in batches:
-            for _, texts in sliced(batch.column(0).to_pylist()):
-                held.append(items(_sequence(texts)[0]))
-                if sum(len(k) for k, _ in held) > GATHERED:
-                    yield added()
+            for _, part in sliced(batch.column(0).to_pylist()):
+                held.append(read(_sequence(part)[0]))
+                if sum(len(arrays[0]) for arrays in held) > GATHERED:
+                    yield added(*map(np.concatenate, zip(*held)))
+                    held.clear()
         if held:
-            yield added()
+            yield added(*map(np.concatenate, zip(*held)))
+
+    return texts.select("text").mapInArrow(run, schema)
+
 
-    return (documents.select("text").mapInArrow(run, "".join(f"{n} long, " for n in names) + "count long")
-            .groupBy(*names).agg(F.sum("count").alias("count")))
+def _counted(documents: DataFrame) -> DataFrame:
+    """``key`` and ``count`` of all words and pairs."""
+    def added(keys: np.ndarray) -> pa.RecordBatch:
+        keys, count = np.unique(keys, return_counts=True)
+        return pa.record_batch([pa.array(keys.view(np.int64)), pa.array(count)], names=["key", "count"])
+
+    return (_gathered(documents, lambda words: [np.append(words[1:], _pair_keys(words))], added, "key long, count long")
+            .groupBy("key").agg(F.sum("count").alias("count")))
 
 
 def _discounts(counts: DataFrame, tokens: int) -> list[float]:
@@ -97,128 +102,212 @@ def _kept(count: Column, discounts: list[float]) -> Column:
     return count * F.when(count > DISCOUNTED, F.lit(1.0)).otherwise(share)
 
 
+def _lookup(terms: DataFrame, names: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A table of fixed size with the columns ``names`` of the most used terms,
+    found by the first bits of their ``key``, and a filter of all other keys."""
+    slots, shift = 1 << SLOT_BITS, np.uint64(64 - SLOT_BITS)
+    level = F.floor(8 * F.log2("count"))
+    ranks = terms.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()
+    fitting = [r.level for r, n in zip(ranks, np.cumsum([r["count"] for r in ranks])) if n <= slots // 2]
+    often = level >= (fitting[-1] if fitting else 1 << 30)
+    head = terms.where(often).select("key", "count", *names).toArrow().sort_by([("count", "ascending"), ("key", "ascending")])
+    keys = head["key"].to_numpy().view(np.uint64)
+    spot = np.zeros(slots, np.int32)
+    spot[keys >> shift] = np.arange(len(keys))
+    placed = np.unique(spot[keys >> shift])
+    table = np.zeros(slots, [("key", "u8"), *((name, "f8") for name in names)])
+    for name in names:
+        table[name][keys[placed] >> shift] = head[name].to_numpy()[placed]
+    table["key"][keys[placed] >> shift] = keys[placed]
+    displaced = terms.sparkSession.createDataFrame(pa.table({"key": np.delete(keys, placed).view(np.int64)}))
+    return table, key_filter(terms.where(~often).select("key").union(displaced), "key")
+
+
+def _found(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The table's row for each key, and whether it is the key's own."""
+    rows = table[keys >> np.uint64(65 - len(table).bit_length())]
+    return rows, rows["key"] == keys
+
+
 @dataclass
 class KatzModel:
-    """``terms`` has a row for each word and pair: ``key``, its training
-    ``count``, ``known`` (1 for words), and what it adds to the ``base`` and
-    ``score`` of a text over an unknown word."""
+    """``words`` has a row for each training word: its ``key`` and ``count``, and as
+    log10 its ``base`` and ``own`` probability over those of an unknown word, the
+    weight ``back`` of backing off after it, and the count ``of`` all that follows it.
+    ``pairs`` has ``key``, ``count`` and ``kept``, the log10 of the discounted count."""
 
-    terms: DataFrame
+    words: DataFrame
+    pairs: DataFrame
     tokens: int
     base_unknown: float
     unknown: float
+    kept_once: float
+
+
+def _followers(documents: DataFrame, words: DataFrame, pairs: DataFrame, discounts: list[float]) -> DataFrame:
+    """What the different pairs after each ``history`` add up to: their discounted
+    counts, ``kept``, and their words' own probabilities, ``own_seen``.
+
+    ``words`` has ``key``, ``count`` and ``own``, ``pairs`` the pairs counted more than once.
+    """
+    once = words.where("count = 1").select("own").first()
+    own_once = once.own if once else 0.0
+    shared = documents.sparkSession.sparkContext.broadcast(
+        (*_lookup(words.where("count > 1"), ["own"]), key_filter(pairs, "key")))
+
+    def read(sequence: np.ndarray) -> list[np.ndarray]:
+        table, other_words, repeated = shared.value
+        rows, hit = _found(table, sequence[1:])
+        unsure = ~hit & in_filter(other_words, sequence[1:])
+        own = np.where(hit, rows["own"], np.where(unsure, np.nan, own_once))
+        again = unsure | in_filter(repeated, _pair_keys(sequence))
+        # Pairs that occur once need no word: their history takes the sum.
+        return [sequence[:-1], np.where(again, sequence[1:], np.uint64(0)), own]
+
+    def added(history: np.ndarray, word: np.ndarray, own: np.ndarray) -> pa.RecordBatch:
+        order = np.argsort(mixed(history) ^ word)
+        history, word, own = history[order], word[order], own[order]
+        first = np.flatnonzero(np.append(True, (history[1:] != history[:-1]) | (word[1:] != word[:-1])))
+        total = np.where(word[first] > 0, own[first], np.add.reduceat(own, first))
+        return pa.record_batch([pa.array(history[first].view(np.int64)), pa.array(word[first].view(np.int64)),
+                                pa.array(np.diff(first, append=len(history))), pa.array(total, mask=np.isnan(total))],
+                               names=["history", "word", "count", "own"])
+
+    single = F.col("word") == 0
+    sums = stored(_gathered(documents, read, added, "history long, word long, count long, own double")
+                  .groupBy("history", "word").agg(F.sum("count").alias("count"), F.sum("own").alias("sum"), F.max("own").alias("own"))
+                  .select("history", "word", F.when(single, F.col("count") * discounts[1]).otherwise(_kept(F.col("count"), discounts)).alias("kept"),
+                          F.when(single, F.col("sum")).otherwise(F.col("own")).alias("own")), "katz")
+    rare = sums.where("own is null").drop("own").join(words.select(F.col("key").alias("word"), "own"), "word")
+    out = stored(sums.where("own is not null").select("history", "kept", "own").union(rare.select("history", "kept", "own"))
+                 .groupBy("history").agg(F.sum("kept").alias("kept"), F.sum("own").alias("own_seen")), "katz")
+    discard(sums)
+    return out
 
 
 def train_katz(documents: DataFrame) -> KatzModel:
     """Count all words and pairs of ``documents`` (null texts count as empty)
-    and work out the model's terms."""
-    words = stored(_counted(documents, ["word"], lambda s: (s[1:], [s[1:]])), "katz")
-    # Pairs go out by history, which makes the shuffled bytes repeat.
-    high = np.uint64(0xFFFFFFFF00000000)
-    pairs = stored(_counted(documents, ["history", "word"], lambda s: (s[:-1] & high | s[1:] >> np.uint64(32), [s[:-1], s[1:]])), "katz")
+    and work out the model's probabilities and weights."""
+    counts = stored(_counted(documents), "katz")
+    is_word = F.col("key").bitwiseAND(1) == 1
+    words, pairs = counts.where(is_word), counts.where(~is_word)
     total = words.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     tokens, spread = total.n, total.n + 0.5 * (total.v + 1)
     discounts = _discounts(words, tokens)
     left = 1 - (words.agg(F.sum(_kept(F.col("count"), discounts))).first()[0] or 0.0) / max(tokens, 1)
     unknown = max(left, 0.5 / (tokens + 1))
     probability = _kept(F.col("count"), discounts) * ((1 - unknown) / (1 - left) / max(tokens, 1) if left < 1 else 1.0)
+    words = words.withColumn("own", probability)
 
-    counted, words = words, words.select("word", "count", probability.alias("own"))
-    rated = stored(pairs.select("history", "word", F.col("count").alias("pairs"),
-                                _kept(F.col("count"), _discounts(pairs, tokens)).alias("kept"))
-                   .join(words.select("word", "own"), "word"), "katz")
-    discard(pairs)
-    seen = rated.groupBy("history").agg(F.sum("kept").alias("kept"), F.sum("own").alias("own_seen"))
+    of_pairs = _discounts(pairs, tokens)
+    seen = _followers(documents, words, pairs.where("count > 1"), of_pairs)
     # At least half an occurrence is left for words not seen after a history.
     of = F.greatest(F.col("count").cast("double"), F.col("kept") + 0.5)
-    weights = stored(words.join(seen.withColumnRenamed("history", "word"), "word", "left").select(
-        "word", "count", "own", of.alias("of"),
-        F.coalesce(F.log10((1 - F.col("kept") / of) / F.greatest(1 - F.col("own_seen"), F.lit(1e-12))), F.lit(0.0)).alias("weight")),
-        "katz")
-
     base_unknown, log_unknown = float(np.log10(0.5 / spread)), float(np.log10(unknown))
-    # Every word is the history of one further token, the edge included.
-    single = weights.select(
-        F.col("word").alias("key"), "count", F.lit(1).alias("known"),
-        (F.log10((F.col("count") + 0.5) / spread) - base_unknown).alias("base"),
-        (F.log10("own") - log_unknown + F.col("weight")).alias("score"))
-    joint = (rated.join(weights.select(F.col("word").alias("history"), "of", "weight"), "history")
-             .select("history", "word", "pairs", (F.log10(F.col("kept") / F.col("of")) - F.col("weight") - F.log10("own")).alias("score")))
-
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rated = stored(words.join(seen, F.col("key") == F.col("history"), "left").select(
+        "key", "count", (F.log10((F.col("count") + 0.5) / spread) - base_unknown).alias("base"),
+        (F.log10("own") - log_unknown).alias("own"),
+        F.coalesce(F.log10((1 - F.col("kept") / of) / F.greatest(1 - F.col("own_seen"), F.lit(1e-12))), F.lit(0.0)).alias("back"),
+        F.log10(of).alias("of")), "katz")
+    discard(seen)
+    return KatzModel(rated, pairs.withColumn("kept", F.log10(_kept(F.col("count"), of_pairs))), tokens, base_unknown, log_unknown,
+                     float(np.log10(of_pairs[1])))
+
+
+def _near_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs that occur more than once in training or may be in ``texts``."""
+    def added(keys: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(np.unique(keys).view(np.int64))], names=["key"])
+
+    there = texts.sparkSession.sparkContext.broadcast(
+        key_filter(_gathered(texts, lambda words: [_pair_keys(words)], added, "key long"), "key"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            key = _pair_keys(*(b.column(i).to_numpy().view(np.uint64) for i in (0, 1))).view(np.int64)
-            yield pa.record_batch([pa.array(key), b.column(2), b.column(3)], names=["key", "count", "score"])
+            near = (b.column(1).to_numpy() > 1) | in_filter(there.value, b.column(0).to_numpy().view(np.uint64))
+            yield b.filter(pa.array(near))
 
-    joint = joint.mapInArrow(keyed, "key long, count long, score double").select(
-        "key", "count", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "score")
-    terms = stored(single.union(joint), "katz")
-    discard(counted, rated, weights)
-    return KatzModel(terms, tokens, base_unknown, log_unknown)
+    return pairs.select("key", "count", "kept").mapInArrow(run, "key long, count long, kept double")
 
 
-def score_texts(documents: DataFrame, model: KatzModel) -> DataFrame:
+def score_texts(documents: DataFrame, model: KatzModel, learnt: Column | None = None) -> DataFrame:
     """The log10 probability of every text under the model.
 
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known``,
     ``base_score`` (single words, half an occurrence added to each count) and
     ``score`` for every row.  Null texts count as empty; repeated rows stay.
+    ``learnt`` may tell which rows the model was trained on.  It changes no
+    result, but spares looking for pairs that must be in the model.
     """
-    terms = model.terms
-    slots = 1 << SLOT_BITS
-    # The most used terms, as many as fit into half of the slots.
-    ranks = terms.groupBy(F.floor(8 * F.log2("count")).alias("level")).count().orderBy(F.desc("level")).collect()
-    fitting = [r.level for r, n in zip(ranks, np.cumsum([r["count"] for r in ranks])) if n <= slots // 2]
-    often = F.floor(8 * F.log2("count")) >= (fitting[-1] if fitting else 1 << 30)
-    head = terms.where(often).toArrow().sort_by([("count", "ascending"), ("key", "ascending")])
-    keys = head["key"].to_numpy().view(np.uint64)
-    spot = np.zeros(slots, np.int32)
-    spot[keys >> np.uint64(64 - SLOT_BITS)] = np.arange(len(keys))
-    placed = np.unique(spot[keys >> np.uint64(64 - SLOT_BITS)])
-    table = np.zeros(slots, [("key", "u8"), ("known", "i4"), ("base", "f8"), ("score", "f8")])
-    for name in ("known", "base", "score"):
-        table[name][keys[placed] >> np.uint64(64 - SLOT_BITS)] = head[name].to_numpy()[placed]
-    table["key"][keys[placed] >> np.uint64(64 - SLOT_BITS)] = keys[placed]
-    rest = key_filter(terms.where(~often).select("key").union(
-        documents.sparkSession.createDataFrame(pa.table({"key": np.delete(keys, placed).view(np.int64)}))), "key")
-    base_unknown, unknown = model.base_unknown, model.unknown
-    shared = documents.sparkSession.sparkContext.broadcast((table, rest))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("mark"),
+                             F.coalesce(F.lit(False) if learnt is None else learnt, F.lit(False)).alias("learnt"), "text")
+    pairs = stored(_near_pairs(texts.where("not learnt"), model.pairs), "katz")
+    unknown, base_unknown, once = model.unknown, model.base_unknown, model.kept_once
+    shared = documents.sparkSession.sparkContext.broadcast(
+        (*_lookup(model.words, ["base", "own", "back", "of"]), *_lookup(pairs, ["kept"])))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, rest = shared.value
+        word_table, other_words, pair_table, other_pairs = shared.value
         for batch in batches:
-            ids, marks = batch.column(0), batch.column(1)
-            for first, texts in sliced(batch.column(2).to_pylist()):
-                words, text = _sequence(texts)
-                n = len(texts)
-                tokens = np.bincount(text, minlength=n)
-                sums = np.array([np.zeros(n), tokens * base_unknown, tokens * unknown])
-                owner, open_keys = [np.arange(n)], [mixed(np.arange(first + 2, first + n + 2).astype(np.uint64))]
-                for key in (words[1:], _pair_keys(words[:-1], words[1:])):
-                    row = table[key >> np.uint64(64 - SLOT_BITS)]
-                    hit = row["key"] == key
-                    for total, name in zip(sums, ("known", "base", "score")):
-                        total += np.bincount(text[hit], row[name][hit], n)
-                    missed = np.flatnonzero(~hit)
-                    missed = missed[in_filter(rest, key[missed])]
-                    owner.append(text[missed])
-                    open_keys.append(key[missed])
-                own = pa.StructArray.from_arrays([pa.array(c) for c in (tokens, *sums)], ["n_tokens", "known", "base", "score"])
-                # First a row of sums for each text, then the terms to be joined.
-                of, more = np.concatenate(owner), sum(map(len, owner[1:]))
-                yield pa.record_batch(
-                    [ids.slice(first).take(pa.array(of)), marks.slice(first).take(pa.array(of)),
-                     pa.array(np.concatenate(open_keys).view(np.int64)),
-                     pa.concat_arrays([own, pa.nulls(more, own.type)])],
-                    names=["doc_id", "mark", "term", "own"])
-
-    found = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("mark"), "text").mapInArrow(
-        run, "doc_id long, mark long, term long, own struct<n_tokens: long, known: double, base: double, score: double>")
-    total = lambda name: F.sum(F.coalesce(f"own.{name}", name, F.lit(0.0)))
-    sums = (found.join(terms, (F.col("term") == F.col("key")) & F.col("own").isNull(), "left")
+            learnt = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
+            for first, part in sliced(batch.column(3).to_pylist()):
+                words, text = _sequence(part)
+                known = learnt[first + text]
+                rows, hit = _found(word_table, words)
+                base, own, back, of = (np.where(hit, rows[name], 0.0) for name in ("base", "own", "back", "of"))
+                keys = _pair_keys(words)
+                pair, paired = _found(pair_table, keys)
+                seen = paired | known
+                backed_off = unknown + own[1:] + back[:-1]
+                score = np.where(seen, np.where(paired, pair["kept"], once) - of[:-1], backed_off)
+
+                def found(where: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+                    own_rows = pa.array(first + where)
+                    filled = [columns.get(f.name, pa.nulls(len(where), f.type)) for f in FOUND]
+                    return pa.record_batch([batch.column(0).take(own_rows), batch.column(1).take(own_rows),
+                                            *(pa.array(c) if isinstance(c, np.ndarray) else c for c in filled[2:])], schema=FOUND)
+
+                def summed(values: np.ndarray) -> np.ndarray:
+                    return np.bincount(text, values, len(part))
+
+                yield found(np.arange(len(part)), n_tokens=np.bincount(text, minlength=len(part)), known=summed(hit[1:]),
+                            base=summed(base[1:] + base_unknown), score=summed(score))
+                # What a match adds besides the pair's count, and the words that it still needs.
+                at = np.flatnonzero(~paired & in_filter(other_pairs, keys))
+                needed = ~hit & in_filter(other_words, words)
+                signed = words.view(np.int64)
+                yield found(text[at], pair=keys[at].view(np.int64), score=np.where(known, -once, -backed_off - of[:-1])[at],
+                            word=pa.array(signed[1:][at], mask=(known | ~needed[1:])[at]),
+                            history=pa.array(signed[:-1][at], mask=(known | ~needed[:-1])[at]))
+                at = np.flatnonzero(needed[1:])
+                yield found(text[at], word=signed[1:][at], seen=pa.array(seen[at]))
+                at = np.flatnonzero(needed[:-1])
+                yield found(text[at], history=signed[:-1][at], seen=pa.array(seen[at]))
+
+    found = stored(texts.mapInArrow(run, "doc_id long, mark long, n_tokens long, known double, base double, score double, "
+                                         "pair long, word long, history long, seen boolean"), "katz")
+    matched = stored(found.where("pair is not null").join(pairs.select(F.col("key").alias("pair"), "kept"), "pair")
+                     .select("doc_id", "mark", "word", "history", (F.col("score") + F.col("kept")).alias("score")), "katz")
+
+    def uses(rows: DataFrame, word: str, **times: Column | int) -> DataFrame:
+        """Words to look up, and how often each of their numbers counts."""
+        return rows.where(F.col(word).isNotNull()).select(
+            "doc_id", "mark", F.col(word).alias("key"),
+            *(F.lit(times.get(name, 0)).cast("int").alias(f"{name}_times") for name in ("token", "own", "back", "of")))
+
+    seen, alone = F.col("seen").cast("int"), found.where("pair is null")
+    used = (uses(alone, "word", token=1, own=1 - seen).union(uses(alone, "history", back=1 - seen, of=-seen))
+            .union(uses(matched, "word", own=-1)).union(uses(matched, "history", back=-1, of=-1))
+            .join(model.words, "key").select(
+                "doc_id", "mark", F.lit(None).cast("long").alias("n_tokens"), F.col("token_times").cast("double").alias("known"),
+                (F.col("token_times") * F.col("base")).alias("base"),
+                sum(F.col(f"{name}_times") * F.col(name) for name in ("own", "back", "of")).alias("score")))
+    none = F.lit(0.0)
+    sums = (found.where("n_tokens is not null").select("doc_id", "mark", "n_tokens", "known", "base", "score").union(used)
+            .union(matched.select("doc_id", "mark", F.lit(None).cast("long"), none, none, "score"))
             .groupBy("doc_id", "mark").agg(
-                F.count("own").alias("rows"), F.sum("own.n_tokens").alias("n_tokens"), total("known").alias("n_known"),
-                total("base").alias("base_score"), total("score").alias("score")))
+                F.count("n_tokens").alias("rows"), F.sum("n_tokens").alias("n_tokens"), F.sum("known").alias("n_known"),
+                F.sum("base").alias("base_score"), F.sum("score").alias("score")))
     # Rows with the same id and text were summed up together.
     return (sums.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))))
             .select("doc_id", (F.col("n_tokens") / F.col("rows")).cast("long").alias("n_tokens"),

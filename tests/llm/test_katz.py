@@ -1,9 +1,11 @@
 import math
 from collections import Counter
 
+import pytest
 from corpus import frame, mixed_texts
 from pyspark.sql import functions as F
 
+from erpstar.llm import katz
 from erpstar.llm.katz import score_texts, train_katz
 
 
@@ -47,7 +49,10 @@ def plain_model(texts):
     return words, probability
 
 
-def test_scores_equal_a_plain_model(spark):
+@pytest.mark.parametrize("slot_bits", [21, 3])
+def test_scores_equal_a_plain_model(spark, monkeypatch, slot_bits):
+    # With 8 slots nearly all words and pairs are joined instead of looked up.
+    monkeypatch.setattr(katz, "SLOT_BITS", slot_bits)
     texts = mixed_texts(6)[:-2]
     learnt = [t for i, t in enumerate(texts) if i % 5]
     words, probability = plain_model(learnt)
@@ -56,7 +61,9 @@ def test_scores_equal_a_plain_model(spark):
     model = train_katz(documents.where(F.col("doc_id") % 5 != 0))
     assert model.tokens == n
     got = {r.doc_id: r for r in score_texts(documents, model).collect()}
-    assert len(got) == len(texts)
+    told = {r.doc_id: r.score for r in score_texts(documents, model, F.col("doc_id") % 5 != 0).collect()}
+    assert len(got) == len(told) == len(texts)
+    assert all(math.isclose(told[i], got[i].score, rel_tol=1e-9) for i in got)
     for i, text in enumerate(texts):
         seq = tokens(text)
         assert (got[i].n_tokens, got[i].n_known) == (len(seq), sum(w in words for w in seq))
@@ -65,10 +72,17 @@ def test_scores_equal_a_plain_model(spark):
             assert math.isclose(got[i].score, sum(math.log10(probability(h, w)) for h, w in zip([None, *seq], seq)), rel_tol=1e-9)
 
 
-def test_probabilities_add_up_to_one():
-    words, probability = plain_model(mixed_texts(6)[:-2])
-    for history in list(words)[:20]:
-        assert math.isclose(sum(probability(history, w) for w in [*words, "never seen"]), 1, rel_tol=1e-9)
+def test_probabilities_after_a_word_add_up_to_one(spark):
+    texts = ["a b a c a b d", "b a d a", "c a b"]
+    model = train_katz(frame(spark, texts))
+    # P(h w) is P(h|start) P(w|h) P(end|w), and P(h) is P(h|start) P(end|h).
+    words = ["a", "b", "c", "d", "never"]
+    asked = [*words, *(f"{h} {w}" for h in words for w in words)]
+    score = dict(zip(asked, (r.score for r in score_texts(frame(spark, asked), model).orderBy("doc_id").collect())))
+    end = {w: plain_model(texts)[1](w.encode(), None) for w in words}
+    start = {w: 10 ** score[w] / end[w] for w in words}
+    for h in words[:-1]:
+        assert math.isclose(sum(10 ** score[f"{h} {w}"] / start[h] / end[w] for w in words) + end[h], 1, rel_tol=1e-9)
 
 
 def test_a_pair_seen_once_has_its_own_probability(spark):
