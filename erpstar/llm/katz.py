@@ -28,14 +28,15 @@ from erpstar.llm.texts import Texts, mixed, sliced
 DISCOUNTED = 5
 #: Stands for the end of a text, and as a history for its start.
 EDGE = 1
-#: Words or pairs that are looked up in place: at most half as many as the table has slots.
-SLOT_BITS = 21
+#: Words and pairs that are looked up in place: at most half as many as the table has slots.
+WORD_SLOT_BITS, PAIR_SLOT_BITS = 19, 21
 #: Counted items that a task gathers before it adds them up.
-GATHERED = 1 << 22
+GATHERED = 1 << 21
 #: What is found in the texts: sums of a text, or pairs and words that are to be joined.
 FOUND = pa.schema([(name, pa.int64()) for name in ("doc_id", "mark", "n_tokens")]
                   + [(name, pa.float64()) for name in ("known", "base", "score")]
-                  + [(name, pa.int64()) for name in ("pair", "word", "history")] + [("seen", pa.bool_())])
+                  + [(name, pa.int64()) for name in ("pair", "word", "history")]
+                  + [(name, pa.bool_()) for name in ("seen", "next_seen")])
 
 
 def _sequence(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -56,14 +57,19 @@ def _gathered(texts: DataFrame, read: Callable[[np.ndarray], list[np.ndarray]],
     """Rows that ``added`` makes of the arrays that ``read`` finds in many word sequences."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[list[np.ndarray]] = []
+
+        def together() -> list[np.ndarray]:
+            arrays = [np.concatenate(a) for a in zip(*held)]
+            held.clear()
+            return arrays
+
         for batch in batches:
             for _, part in sliced(batch.column(0).to_pylist()):
                 held.append(read(_sequence(part)[0]))
                 if sum(len(arrays[0]) for arrays in held) > GATHERED:
-                    yield added(*map(np.concatenate, zip(*held)))
-                    held.clear()
+                    yield added(*together())
         if held:
-            yield added(*map(np.concatenate, zip(*held)))
+            yield added(*together())
 
     return texts.select("text").mapInArrow(run, schema)
 
@@ -102,10 +108,10 @@ def _kept(count: Column, discounts: list[float]) -> Column:
     return count * F.when(count > DISCOUNTED, F.lit(1.0)).otherwise(share)
 
 
-def _lookup(terms: DataFrame, names: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def _lookup(terms: DataFrame, names: list[str], slot_bits: int) -> tuple[np.ndarray, DataFrame]:
     """A table of fixed size with the columns ``names`` of the most used terms,
-    found by the first bits of their ``key``, and a filter of all other keys."""
-    slots, shift = 1 << SLOT_BITS, np.uint64(64 - SLOT_BITS)
+    found by the first bits of their ``key``, and all other terms."""
+    slots, shift = 1 << slot_bits, np.uint64(64 - slot_bits)
     level = F.floor(8 * F.log2("count"))
     ranks = terms.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()
     fitting = [r.level for r, n in zip(ranks, np.cumsum([r["count"] for r in ranks])) if n <= slots // 2]
@@ -119,8 +125,8 @@ def _lookup(terms: DataFrame, names: list[str]) -> tuple[np.ndarray, np.ndarray]
     for name in names:
         table[name][keys[placed] >> shift] = head[name].to_numpy()[placed]
     table["key"][keys[placed] >> shift] = keys[placed]
-    displaced = terms.sparkSession.createDataFrame(pa.table({"key": np.delete(keys, placed).view(np.int64)}))
-    return table, key_filter(terms.where(~often).select("key").union(displaced), "key")
+    displaced = terms.sparkSession.createDataFrame(head.take(np.delete(np.arange(len(keys)), placed)).drop_columns("count"))
+    return table, terms.where(~often).select("key", *names).union(displaced)
 
 
 def _found(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,14 +140,14 @@ class KatzModel:
     """``words`` has a row for each training word: its ``key`` and ``count``, and as
     log10 its ``base`` and ``own`` probability over those of an unknown word, the
     weight ``back`` of backing off after it, and the count ``of`` all that follows it.
-    ``pairs`` has ``key``, ``count`` and ``kept``, the log10 of the discounted count."""
+    ``pairs`` has ``key`` and ``count``; ``discounts`` are those of the pairs' counts."""
 
     words: DataFrame
     pairs: DataFrame
     tokens: int
     base_unknown: float
     unknown: float
-    kept_once: float
+    discounts: list[float]
 
 
 def _followers(documents: DataFrame, words: DataFrame, pairs: DataFrame, discounts: list[float]) -> DataFrame:
@@ -152,15 +158,15 @@ def _followers(documents: DataFrame, words: DataFrame, pairs: DataFrame, discoun
     """
     once = words.where("count = 1").select("own").first()
     own_once = once.own if once else 0.0
-    shared = documents.sparkSession.sparkContext.broadcast(
-        (*_lookup(words.where("count > 1"), ["own"]), key_filter(pairs, "key")))
+    table, other_words = _lookup(words.where("count > 1"), ["own"], WORD_SLOT_BITS)
+    shared = documents.sparkSession.sparkContext.broadcast((table, key_filter(other_words.select("key").union(pairs.select("key")), "key")))
 
     def read(sequence: np.ndarray) -> list[np.ndarray]:
-        table, other_words, repeated = shared.value
+        table, others = shared.value
         rows, hit = _found(table, sequence[1:])
-        unsure = ~hit & in_filter(other_words, sequence[1:])
+        unsure = ~hit & in_filter(others, sequence[1:])
         own = np.where(hit, rows["own"], np.where(unsure, np.nan, own_once))
-        again = unsure | in_filter(repeated, _pair_keys(sequence))
+        again = unsure | in_filter(others, _pair_keys(sequence))
         # Pairs that occur once need no word: their history takes the sum.
         return [sequence[:-1], np.where(again, sequence[1:], np.uint64(0)), own]
 
@@ -178,6 +184,7 @@ def _followers(documents: DataFrame, words: DataFrame, pairs: DataFrame, discoun
                   .groupBy("history", "word").agg(F.sum("count").alias("count"), F.sum("own").alias("sum"), F.max("own").alias("own"))
                   .select("history", "word", F.when(single, F.col("count") * discounts[1]).otherwise(_kept(F.col("count"), discounts)).alias("kept"),
                           F.when(single, F.col("sum")).otherwise(F.col("own")).alias("own")), "katz")
+    shared.destroy()
     rare = sums.where("own is null").drop("own").join(words.select(F.col("key").alias("word"), "own"), "word")
     out = stored(sums.where("own is not null").select("history", "kept", "own").union(rare.select("history", "kept", "own"))
                  .groupBy("history").agg(F.sum("kept").alias("kept"), F.sum("own").alias("own_seen")), "katz")
@@ -190,14 +197,14 @@ def train_katz(documents: DataFrame) -> KatzModel:
     and work out the model's probabilities and weights."""
     counts = stored(_counted(documents), "katz")
     is_word = F.col("key").bitwiseAND(1) == 1
-    words, pairs = counts.where(is_word), counts.where(~is_word)
+    words, pairs = stored(counts.where(is_word), "katz"), counts.where(~is_word)
     total = words.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     tokens, spread = total.n, total.n + 0.5 * (total.v + 1)
     discounts = _discounts(words, tokens)
     left = 1 - (words.agg(F.sum(_kept(F.col("count"), discounts))).first()[0] or 0.0) / max(tokens, 1)
     unknown = max(left, 0.5 / (tokens + 1))
     probability = _kept(F.col("count"), discounts) * ((1 - unknown) / (1 - left) / max(tokens, 1) if left < 1 else 1.0)
-    words = words.withColumn("own", probability)
+    counted, words = words, words.withColumn("own", probability)
 
     of_pairs = _discounts(pairs, tokens)
     seen = _followers(documents, words, pairs.where("count > 1"), of_pairs)
@@ -209,13 +216,12 @@ def train_katz(documents: DataFrame) -> KatzModel:
         (F.log10("own") - log_unknown).alias("own"),
         F.coalesce(F.log10((1 - F.col("kept") / of) / F.greatest(1 - F.col("own_seen"), F.lit(1e-12))), F.lit(0.0)).alias("back"),
         F.log10(of).alias("of")), "katz")
-    discard(seen)
-    return KatzModel(rated, pairs.withColumn("kept", F.log10(_kept(F.col("count"), of_pairs))), tokens, base_unknown, log_unknown,
-                     float(np.log10(of_pairs[1])))
+    discard(seen, counted)
+    return KatzModel(rated, pairs, tokens, base_unknown, log_unknown, of_pairs)
 
 
 def _near_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs that occur more than once in training or may be in ``texts``."""
+    """Written out, the pairs that occur more than once in training or may be in ``texts``."""
     def added(keys: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch([pa.array(np.unique(keys).view(np.int64))], names=["key"])
 
@@ -227,7 +233,9 @@ def _near_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
             near = (b.column(1).to_numpy() > 1) | in_filter(there.value, b.column(0).to_numpy().view(np.uint64))
             yield b.filter(pa.array(near))
 
-    return pairs.select("key", "count", "kept").mapInArrow(run, "key long, count long, kept double")
+    out = stored(pairs.select("key", "count").mapInArrow(run, "key long, count long"), "katz")
+    there.destroy()
+    return out
 
 
 def score_texts(documents: DataFrame, model: KatzModel, learnt: Column | None = None) -> DataFrame:
@@ -241,13 +249,15 @@ def score_texts(documents: DataFrame, model: KatzModel, learnt: Column | None =
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("mark"),
                              F.coalesce(F.lit(False) if learnt is None else learnt, F.lit(False)).alias("learnt"), "text")
-    pairs = stored(_near_pairs(texts.where("not learnt"), model.pairs), "katz")
-    unknown, base_unknown, once = model.unknown, model.base_unknown, model.kept_once
-    shared = documents.sparkSession.sparkContext.broadcast(
-        (*_lookup(model.words, ["base", "own", "back", "of"]), *_lookup(pairs, ["kept"])))
+    pairs = (_near_pairs(texts.where("not learnt"), model.pairs)
+             .withColumn("kept", F.log10(_kept(F.col("count"), model.discounts))))
+    unknown, base_unknown, once = model.unknown, model.base_unknown, float(np.log10(model.discounts[1]))
+    word_table, other_words = _lookup(model.words, ["base", "own", "back", "of"], WORD_SLOT_BITS)
+    pair_table, other_pairs = _lookup(pairs, ["kept"], PAIR_SLOT_BITS)
+    shared = documents.sparkSession.sparkContext.broadcast((word_table, pair_table, key_filter(other_words.select("key").union(other_pairs.select("key")), "key")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_table, other_words, pair_table, other_pairs = shared.value
+        word_table, pair_table, others = shared.value
         for batch in batches:
             learnt = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
             for first, part in sliced(batch.column(3).to_pylist()):
@@ -273,20 +283,23 @@ def score_texts(documents: DataFrame, model: KatzModel, learnt: Column | None =
                 yield found(np.arange(len(part)), n_tokens=np.bincount(text, minlength=len(part)), known=summed(hit[1:]),
                             base=summed(base[1:] + base_unknown), score=summed(score))
                 # What a match adds besides the pair's count, and the words that it still needs.
-                at = np.flatnonzero(~paired & in_filter(other_pairs, keys))
-                needed = ~hit & in_filter(other_words, words)
+                at = np.flatnonzero(~paired & in_filter(others, keys))
+                needed = ~hit & in_filter(others, words)
                 signed = words.view(np.int64)
                 yield found(text[at], pair=keys[at].view(np.int64), score=np.where(known, -once, -backed_off - of[:-1])[at],
                             word=pa.array(signed[1:][at], mask=(known | ~needed[1:])[at]),
                             history=pa.array(signed[:-1][at], mask=(known | ~needed[:-1])[at]))
-                at = np.flatnonzero(needed[1:])
-                yield found(text[at], word=signed[1:][at], seen=pa.array(seen[at]))
-                at = np.flatnonzero(needed[:-1])
-                yield found(text[at], history=signed[:-1][at], seen=pa.array(seen[at]))
+                # A word's own pair and the next one are in the same text, but for the edge between texts.
+                at, inner = np.flatnonzero(needed[1:]), words[1:] != EDGE
+                yield found(text[at], word=signed[1:][at], seen=pa.array(seen[at]),
+                            next_seen=pa.array(np.append(seen[1:], False)[at], mask=~inner[at]))
+                at = np.flatnonzero(needed[:-1] & (words[:-1] == EDGE))
+                yield found(text[at], word=signed[:-1][at], next_seen=pa.array(seen[at]))
 
     found = stored(texts.mapInArrow(run, "doc_id long, mark long, n_tokens long, known double, base double, score double, "
-                                         "pair long, word long, history long, seen boolean"), "katz")
-    matched = stored(found.where("pair is not null").join(pairs.select(F.col("key").alias("pair"), "kept"), "pair")
+                                         "pair long, word long, history long, seen boolean, next_seen boolean"), "katz")
+    shared.destroy()
+    matched = stored(found.where("pair is not null").join(other_pairs.withColumnRenamed("key", "pair").hint("shuffle_hash"), "pair")
                      .select("doc_id", "mark", "word", "history", (F.col("score") + F.col("kept")).alias("score")), "katz")
 
     def uses(rows: DataFrame, word: str, **times: Column | int) -> DataFrame:
@@ -295,10 +308,11 @@ def score_texts(documents: DataFrame, model: KatzModel, learnt: Column | None =
             "doc_id", "mark", F.col(word).alias("key"),
             *(F.lit(times.get(name, 0)).cast("int").alias(f"{name}_times") for name in ("token", "own", "back", "of")))
 
-    seen, alone = F.col("seen").cast("int"), found.where("pair is null")
-    used = (uses(alone, "word", token=1, own=1 - seen).union(uses(alone, "history", back=1 - seen, of=-seen))
+    token, unseen = F.col("seen").isNotNull().cast("int"), F.coalesce(~F.col("seen"), F.lit(False)).cast("int")
+    back, of = (F.coalesce(flag, F.lit(False)).cast("int") for flag in (~F.col("next_seen"), F.col("next_seen")))
+    used = (uses(found.where("pair is null"), "word", token=token, own=unseen, back=back, of=-of)
             .union(uses(matched, "word", own=-1)).union(uses(matched, "history", back=-1, of=-1))
-            .join(model.words, "key").select(
+            .join(other_words.hint("shuffle_hash"), "key").select(
                 "doc_id", "mark", F.lit(None).cast("long").alias("n_tokens"), F.col("token_times").cast("double").alias("known"),
                 (F.col("token_times") * F.col("base")).alias("base"),
                 sum(F.col(f"{name}_times") * F.col(name) for name in ("own", "back", "of")).alias("score")))

@@ -49,10 +49,11 @@ def plain_model(texts):
     return words, probability
 
 
-@pytest.mark.parametrize("slot_bits", [21, 3])
+@pytest.mark.parametrize("slot_bits", [20, 3])
 def test_scores_equal_a_plain_model(spark, monkeypatch, slot_bits):
     # With 8 slots nearly all words and pairs are joined instead of looked up.
-    monkeypatch.setattr(katz, "SLOT_BITS", slot_bits)
+    monkeypatch.setattr(katz, "WORD_SLOT_BITS", slot_bits)
+    monkeypatch.setattr(katz, "PAIR_SLOT_BITS", slot_bits)
     texts = mixed_texts(6)[:-2]
     learnt = [t for i, t in enumerate(texts) if i % 5]
     words, probability = plain_model(learnt)
