@@ -33,7 +33,7 @@ WORD_SLOT_BITS, PAIR_SLOT_BITS = 19, 21
 #: Counted items that a task gathers before it adds them up.
 GATHERED = 1 << 21
 #: What is found in the texts: sums of a text, or pairs and words that are to be joined.
-FOUND = pa.schema([(name, pa.int64()) for name in ("doc_id", "mark", "n_tokens")]
+FOUND = pa.schema([(name, pa.int64()) for name in ("mark", "doc_id", "n_tokens")]
                   + [(name, pa.float64()) for name in ("known", "base", "score")]
                   + [(name, pa.int64()) for name in ("pair", "word", "history")]
                   + [(name, pa.bool_()) for name in ("seen", "next_seen")])
@@ -174,16 +174,16 @@ def _followers(documents: DataFrame, words: DataFrame, pairs: DataFrame, discoun
         order = np.argsort(mixed(history) ^ word)
         history, word, own = history[order], word[order], own[order]
         first = np.flatnonzero(np.append(True, (history[1:] != history[:-1]) | (word[1:] != word[:-1])))
-        total = np.where(word[first] > 0, own[first], np.add.reduceat(own, first))
+        total = np.add.reduceat(own, first)
         return pa.record_batch([pa.array(history[first].view(np.int64)), pa.array(word[first].view(np.int64)),
                                 pa.array(np.diff(first, append=len(history))), pa.array(total, mask=np.isnan(total))],
                                names=["history", "word", "count", "own"])
 
     single = F.col("word") == 0
     sums = stored(_gathered(documents, read, added, "history long, word long, count long, own double")
-                  .groupBy("history", "word").agg(F.sum("count").alias("count"), F.sum("own").alias("sum"), F.max("own").alias("own"))
+                  .groupBy("history", "word").agg(F.sum("count").alias("count"), F.sum("own").alias("own"))
                   .select("history", "word", F.when(single, F.col("count") * discounts[1]).otherwise(_kept(F.col("count"), discounts)).alias("kept"),
-                          F.when(single, F.col("sum")).otherwise(F.col("own")).alias("own")), "katz")
+                          F.when(single, F.col("own")).otherwise(F.col("own") / F.col("count")).alias("own")), "katz")
     shared.destroy()
     rare = sums.where("own is null").drop("own").join(words.select(F.col("key").alias("word"), "own"), "word")
     out = stored(sums.where("own is not null").select("history", "kept", "own").union(rare.select("history", "kept", "own"))
@@ -247,7 +247,7 @@ def score_texts(documents: DataFrame, model: KatzModel, learnt: Column | None =
     ``learnt`` may tell which rows the model was trained on.  It changes no
     result, but spares looking for pairs that must be in the model.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("mark"),
+    texts = documents.select(F.xxhash64("doc_id", "text").alias("mark"), F.col("doc_id").cast("long").alias("doc_id"),
                              F.coalesce(F.lit(False) if learnt is None else learnt, F.lit(False)).alias("learnt"), "text")
     pairs = (_near_pairs(texts.where("not learnt"), model.pairs)
              .withColumn("kept", F.log10(_kept(F.col("count"), model.discounts))))
@@ -272,15 +272,14 @@ def score_texts(documents: DataFrame, model: KatzModel, learnt: Column | None =
                 score = np.where(seen, np.where(paired, pair["kept"], once) - of[:-1], backed_off)
 
                 def found(where: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-                    own_rows = pa.array(first + where)
+                    columns["mark"] = batch.column(0).take(pa.array(first + where))
                     filled = [columns.get(f.name, pa.nulls(len(where), f.type)) for f in FOUND]
-                    return pa.record_batch([batch.column(0).take(own_rows), batch.column(1).take(own_rows),
-                                            *(pa.array(c) if isinstance(c, np.ndarray) else c for c in filled[2:])], schema=FOUND)
+                    return pa.record_batch([pa.array(c) if isinstance(c, np.ndarray) else c for c in filled], schema=FOUND)
 
                 def summed(values: np.ndarray) -> np.ndarray:
                     return np.bincount(text, values, len(part))
 
-                yield found(np.arange(len(part)), n_tokens=np.bincount(text, minlength=len(part)), known=summed(hit[1:]),
+                yield found(np.arange(len(part)), doc_id=batch.column(1).slice(first, len(part)), n_tokens=np.bincount(text, minlength=len(part)), known=summed(hit[1:]),
                             base=summed(base[1:] + base_unknown), score=summed(score))
                 # What a match adds besides the pair's count, and the words that it still needs.
                 at = np.flatnonzero(~paired & in_filter(others, keys))
@@ -296,31 +295,31 @@ def score_texts(documents: DataFrame, model: KatzModel, learnt: Column | None =
                 at = np.flatnonzero(needed[:-1] & (words[:-1] == EDGE))
                 yield found(text[at], word=signed[:-1][at], next_seen=pa.array(seen[at]))
 
-    found = stored(texts.mapInArrow(run, "doc_id long, mark long, n_tokens long, known double, base double, score double, "
+    found = stored(texts.mapInArrow(run, "mark long, doc_id long, n_tokens long, known double, base double, score double, "
                                          "pair long, word long, history long, seen boolean, next_seen boolean"), "katz")
     shared.destroy()
     matched = stored(found.where("pair is not null").join(other_pairs.withColumnRenamed("key", "pair").hint("shuffle_hash"), "pair")
-                     .select("doc_id", "mark", "word", "history", (F.col("score") + F.col("kept")).alias("score")), "katz")
+                     .select("mark", "word", "history", (F.col("score") + F.col("kept")).alias("score")), "katz")
 
     def uses(rows: DataFrame, word: str, **times: Column | int) -> DataFrame:
         """Words to look up, and how often each of their numbers counts."""
         return rows.where(F.col(word).isNotNull()).select(
-            "doc_id", "mark", F.col(word).alias("key"),
+            "mark", F.col(word).alias("key"),
             *(F.lit(times.get(name, 0)).cast("int").alias(f"{name}_times") for name in ("token", "own", "back", "of")))
 
+    nothing, none = F.lit(None).cast("long"), F.lit(0.0)
     token, unseen = F.col("seen").isNotNull().cast("int"), F.coalesce(~F.col("seen"), F.lit(False)).cast("int")
     back, of = (F.coalesce(flag, F.lit(False)).cast("int") for flag in (~F.col("next_seen"), F.col("next_seen")))
     used = (uses(found.where("pair is null"), "word", token=token, own=unseen, back=back, of=-of)
             .union(uses(matched, "word", own=-1)).union(uses(matched, "history", back=-1, of=-1))
             .join(other_words.hint("shuffle_hash"), "key").select(
-                "doc_id", "mark", F.lit(None).cast("long").alias("n_tokens"), F.col("token_times").cast("double").alias("known"),
+                "mark", nothing.alias("doc_id"), nothing.alias("n_tokens"), F.col("token_times").cast("double").alias("known"),
                 (F.col("token_times") * F.col("base")).alias("base"),
                 sum(F.col(f"{name}_times") * F.col(name) for name in ("own", "back", "of")).alias("score")))
-    none = F.lit(0.0)
-    sums = (found.where("n_tokens is not null").select("doc_id", "mark", "n_tokens", "known", "base", "score").union(used)
-            .union(matched.select("doc_id", "mark", F.lit(None).cast("long"), none, none, "score"))
-            .groupBy("doc_id", "mark").agg(
-                F.count("n_tokens").alias("rows"), F.sum("n_tokens").alias("n_tokens"), F.sum("known").alias("n_known"),
+    sums = (found.where("n_tokens is not null").select("mark", "doc_id", "n_tokens", "known", "base", "score").union(used)
+            .union(matched.select("mark", nothing, nothing, none, none, "score"))
+            .groupBy("mark").agg(
+                F.max("doc_id").alias("doc_id"), F.count("n_tokens").alias("rows"), F.sum("n_tokens").alias("n_tokens"), F.sum("known").alias("n_known"),
                 F.sum("base").alias("base_score"), F.sum("score").alias("score")))
     # Rows with the same id and text were summed up together.
     return (sums.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))))
