@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ EDGE = 1
 WORD_SLOT_BITS, PAIR_SLOT_BITS = 19, 21
 #: Counted items that a task gathers before it adds them up.
 GATHERED = 1 << 21
+#: Pairs are joined to texts in so many parts, so that the shuffle of only one is on disk.
+PARTS = 4
 #: What is found in the texts: sums of a text, or pairs and words that are to be joined.
 FOUND = pa.schema([(name, pa.int64()) for name in ("mark", "doc_id", "n_tokens")]
                   + [(name, pa.float64()) for name in ("known", "base", "score")]
@@ -298,8 +301,14 @@ def score_texts(documents: DataFrame, model: KatzModel, learnt: Column | None =
     found = stored(texts.mapInArrow(run, "mark long, doc_id long, n_tokens long, known double, base double, score double, "
                                          "pair long, word long, history long, seen boolean, next_seen boolean"), "katz")
     shared.destroy()
-    matched = stored(found.where("pair is not null").join(other_pairs.withColumnRenamed("key", "pair").hint("shuffle_hash"), "pair")
-                     .select("mark", "word", "history", (F.col("score") + F.col("kept")).alias("score")), "katz")
+
+    def joined(part: int) -> DataFrame:
+        asked, pairs = (rows.where(F.pmod(F.shiftright("pair", 1), F.lit(PARTS)) == part)
+                        for rows in (found, other_pairs.withColumnRenamed("key", "pair")))
+        return stored(asked.join(pairs.hint("shuffle_hash"), "pair").select(
+            "mark", "word", "history", (F.col("score") + F.col("kept")).alias("score")), "katz")
+
+    matched = reduce(DataFrame.union, map(joined, range(PARTS)))
 
     def uses(rows: DataFrame, word: str, **times: Column | int) -> DataFrame:
         """Words to look up, and how often each of their numbers counts."""
