@@ -192,3 +192,21 @@ def test_baseline_is_idempotent(spark, plant):
     assert remaining.filter("id = 9").count() == 0
     again = remaining.unionByName(inserted.select(remaining.columns))
     assert SD.baseline_events(again, chosen, ts(2025, 6, 1), june)[1].count() == 0
+
+
+def test_weekly_workload_counts_arrears_once(spark):
+    tasks = table(spark, "maintenance_tasks", [
+        task(1, "oil", resp=7) | {"estimated_minutes": 30},
+        task(2, "belts", resp=7),
+        task(3, "lamps") | {"estimated_minutes": 20},
+        task(4, "unused", active=0, resp=7) | {"estimated_minutes": 99}])
+    rules = table(spark, "maintenance_rules", [
+        rule(1, 1, "INTERVAL_DAYS", 7), rule(2, 2, "INTERVAL_DAYS", 7), rule(3, 3, "INTERVAL_DAYS", 30), rule(4, 4, "INTERVAL_DAYS", 7)])
+    events = table(spark, "maintenance_events", [
+        {"id": i, "task_id": i, "done_at": at} for i, at in [(1, ts(2025, 3, 3)), (2, ts(2025, 2, 1)), (3, ts(2025, 2, 5)), (4, ts(2025, 3, 3))]])
+    operators = table(spark, "operators", [{"id": 7, "first_name": "Ada", "last_name": "Test"}])
+    rows = S.maintenance_workload_by_week(tasks, rules, events, operators, ts(2025, 3, 5), 14).collect()
+    got = {(r.operator_id, r.week_start.isoformat()): (r.first_name, r.jobs, r.planned_minutes, r.unestimated_jobs) for r in rows}
+    # The belts are four weeks behind, which is one job, and due again on 8 and 15 March.
+    assert got == {(7, "2025-03-03"): ("Ada", 2, None, 2), (7, "2025-03-10"): ("Ada", 2, 30, 1),
+                   (7, "2025-03-17"): ("Ada", 1, 30, 0), (None, "2025-03-03"): (None, 1, 20, 0)}
