@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from erpstar.functions import (add_rule_interval, amount_eur, area_of, code_key, date_key,
                                html_escape, normalize_address_list, rule_interval, strip_ws)
@@ -59,6 +60,16 @@ def test_codes_match_ignoring_case_accents_trailing_spaces(spark):
     assert got == [True, True, False, None]
 
 
+def test_code_keys_are_plain_text_and_match_as_the_collation_does(spark):
+    pairs = [("Straße", "STRASSE"), ("Ærø", "aero"), ("ŁÓDŹ ", "lodz"), ("ΆΛΦΑΣ", "αλφας"), ("Ёлка", "елка"), ("й", "и"),
+             ("e\u0301", "E"), ("a\u0001", "A"), ("ａ１", "A1"), ("a\t", "a"), ("a-1", "a1"), ("", "  "), ("ñ", "m")]
+    df = spark.createDataFrame(pairs, "x string, y string")
+    assert df.select(code_key("x").alias("k")).schema["k"].dataType == StringType()
+    by_key = df.select((code_key("x") == code_key("y")).alias("m")).collect()
+    collated = df.select((F.collate("x", "UNICODE_CI_AI_RTRIM") == F.collate("y", "UNICODE_CI_AI_RTRIM")).alias("m")).collect()
+    assert by_key == collated
+
+
 def test_month_steps_clamp_and_keep_time(spark):
     df = spark.createDataFrame(
         [("MONTHLY", None, None, 1, None, dt.datetime(2025, 1, 31, 8)),
