@@ -20,17 +20,13 @@ MOST_ROWS = 2_000_000
 def document_articles(lines: DataFrame) -> DataFrame:
     """``document`` and ``article_key``, once for each article of a document.
 
-    The spelling of document keys does not matter; exact repeats go first.
+    A document is named by its keys in one spelling, so ``lines``, often a
+    large join, are read once.
     """
-    exact = lines.where("article_key is not null").select(*HEADER_KEY, "article_key").distinct()
-    spellings = exact.select(*HEADER_KEY).distinct()
-    keys = [f"_k{i}" for i in range(len(HEADER_KEY))]
-    names = (spellings.select(*HEADER_KEY, *[code_key(c).alias(k) for c, k in zip(HEADER_KEY, keys)])
-             .groupBy(*keys).agg(F.collect_list(F.struct(*HEADER_KEY)).alias("_all"))
-             .select(F.array_min("_all").alias("_first"), F.explode("_all").alias("_own")))
-    documents = names.select(*[F.col(f"_own.{c}").alias(c) for c in HEADER_KEY],
-                             F.concat_ws("\x1f", *[F.col(f"_first.{c}") for c in HEADER_KEY]).alias("document"))
-    return exact.join(documents, HEADER_KEY).select("document", "article_key").distinct()
+    tipodoc, esanno, numerodoc = [code_key(c) for c in HEADER_KEY]
+    document = F.concat(tipodoc, F.lit("\x1f"), esanno, F.lit("\x1f"), numerodoc)
+    return (lines.select(document.alias("document"), "article_key")
+            .where("document is not null and article_key is not null").distinct())
 
 
 def articles_bought_together(items: DataFrame, dim_article: DataFrame, one_in: int = 200) -> DataFrame:
