@@ -14,13 +14,14 @@ as many comparisons as it has lines.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erpstar.llm.tables import in_filter, key_filter, stored, whole_shards
+from erpstar.llm.tables import discard, in_filter, key_filter, stored, whole_shards
 from erpstar.llm.texts import Texts, mixed, sliced
 
 SIMILARITY = 0.8
@@ -29,6 +30,8 @@ BUCKET_BITS = 18
 WORD_BITS = 48
 #: Words that open more lines than this are split into pieces that meet pairwise.
 SHARD_ROWS = 20_000
+#: Lines meet in so many parts, by their opening words, so that the shuffle of only one is on disk.
+PARTS = 3
 #: Partners that a line asks first among the lines with the same opening word.
 ASKED_FIRST = 4
 #: Pairs compared at once.
@@ -131,24 +134,25 @@ def _likeliest(a: np.ndarray, b: np.ndarray, apart: np.ndarray, more: np.ndarray
     return a[keep], b[keep], apart[keep], more[keep]
 
 
-def _dealt(sets: DataFrame, every: bool) -> DataFrame:
+def _dealt(sets: DataFrame, every: bool) -> Iterator[DataFrame]:
     """A row for each line and opening word, in the shard where the word's lines
-    meet.  With ``every`` only words that open a line that asks."""
+    meet, in parts of the words.  With ``every`` only words that open a line that asks."""
     def openers(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield batch.column(0).flatten().to_numpy() >> (64 - BUCKET_BITS) & ((1 << BUCKET_BITS) - 1)
 
     pieces = -(-_bucket_counts(sets.select("opening"), openers) // SHARD_ROWS)
     wanted = key_filter(sets.where("asks").select(F.explode("opening").alias("word")), "word") if every else None
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch], part: int) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = batch.column(0).flatten().to_numpy().view(np.uint64)
             size = np.diff(batch.column(0).offsets.to_numpy())
             row = np.repeat(np.arange(len(size)), size)
             position = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
+            keep = words % np.uint64(PARTS) == part
             if wanted is not None:
-                keep = in_filter(wanted, words)
-                words, row, position = words[keep], row[keep], position[keep]
+                keep &= in_filter(wanted, words)
+            words, row, position = words[keep], row[keep], position[keep]
             many = pieces[words >> np.uint64(64 - BUCKET_BITS)]
             own = _line_keys(batch.column(1).to_numpy()[row], batch.column(2).to_numpy()[row]) % many.astype(np.uint64)
             other = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
@@ -162,16 +166,17 @@ def _dealt(sets: DataFrame, every: bool) -> DataFrame:
                                   names=["shard", "position", *batch.schema.names[1:]])
 
     sketches = "".join(f", {c} long" for c in SKETCH)
-    return (sets.select("opening", "doc_id", "place", "size", "asks", *SKETCH).mapInArrow(
-        run, f"shard long, position int, doc_id long, place long, size int, asks boolean{sketches}")
-        .repartition("shard").sortWithinPartitions("shard", "size"))
+    for part in range(PARTS):
+        yield (sets.select("opening", "doc_id", "place", "size", "asks", *SKETCH).mapInArrow(
+            partial(run, part=part), f"shard long, position int, doc_id long, place long, size int, asks boolean{sketches}")
+            .repartition("shard").sortWithinPartitions("shard", "size"))
 
 
 def _partners(sets: DataFrame, similarity: float, every: bool) -> DataFrame:
     """Possible earlier partners ``doc_2``, ``place_2`` of the lines that ask.
 
     The likeliest few in each shard, with ``more`` where there are others, or
-    ``every`` one.
+    ``every`` one.  Written out, each pair once.
     """
     def matched(part: pa.Table) -> pa.RecordBatch:
         shard, position, doc, place, size, asks, *sketch = (c.to_numpy() for c in part.columns)
@@ -213,7 +218,11 @@ def _partners(sets: DataFrame, similarity: float, every: bool) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(matched, whole_shards(batches, 1 << 16))
 
-    return _dealt(sets, every).mapInArrow(run, "doc_id long, place long, doc_2 long, place_2 long, more boolean")
+    parts = [stored(dealt.mapInArrow(run, "doc_id long, place long, doc_2 long, place_2 long, more boolean"), "lines")
+             for dealt in _dealt(sets, every)]
+    out = stored(reduce(DataFrame.union, parts).groupBy("doc_id", "place", "doc_2", "place_2").agg(F.max("more").alias("more")), "lines")
+    discard(*parts)
+    return out
 
 
 def _confirmed(texts: DataFrame, pairs: DataFrame, ranks: np.ndarray, similarity: float) -> DataFrame:
@@ -289,22 +298,25 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
              .select("words_hash", "first.*"))
     first = stored(first, "lines")
 
-    asked = stored(_partners(first.withColumn("asks", F.lit(True)), similarity, every=False)
-                   .groupBy("doc_id", "place", "doc_2", "place_2").agg(F.max("more").alias("more")), "lines")
+    asked = _partners(first.withColumn("asks", F.lit(True)), similarity, every=False)
     near = stored(_confirmed(texts, asked, ranks, similarity), "lines")
+    used = [lines, first, asked, near]
     unsure = asked.where("more").select("doc_id", "place").distinct().join(near, ["doc_id", "place"], "left_anti")
     if not unsure.isEmpty():
         asking = stored(first.join(unsure.withColumn("asks", F.lit(True)), ["doc_id", "place"], "left")
                         .withColumn("asks", F.coalesce("asks", F.lit(False))), "lines")
-        others = stored(_partners(asking, similarity, every=True).drop("more").distinct(), "lines")
+        others = _partners(asking, similarity, every=True)
         near = near.union(_confirmed(texts, others, ranks, similarity))
+        used += [asking, others]
 
     settled = first.select("words_hash", F.col("doc_id").alias("first_doc"), F.col("place").alias("first_place")).join(
         near.select(F.col("doc_id").alias("first_doc"), F.col("place").alias("first_place"), F.lit(True).alias("near")),
         ["first_doc", "first_place"], "left")
     later = (F.col("doc_id") != F.col("first_doc")) | (F.col("place") != F.col("first_place")) | F.col("near").isNotNull()
-    return (lines.select("words_hash", "doc_id", "place").join(settled, "words_hash").where(later)
-            .groupBy("doc_id").agg(F.collect_set("place").alias("marks")))
+    out = stored(lines.select("words_hash", "doc_id", "place").join(settled, "words_hash").where(later)
+                 .groupBy("doc_id").agg(F.collect_set("place").alias("marks")), "lines")
+    discard(*used)
+    return out
 
 
 def removed_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

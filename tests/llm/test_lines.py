@@ -1,9 +1,11 @@
+import os
 import re
 from random import Random
 
 from corpus import frame, mixed_texts, sentence
 
-from erpstar.llm.lines import removed_lines, without_repeated_lines
+from erpstar.llm.lines import removed_lines, repeated_lines, without_repeated_lines
+from erpstar.session import checkpoint_root
 
 
 def plainly(texts, t=0.8):
@@ -52,3 +54,11 @@ def test_odd_rows(spark):
     df = frame(spark, ["same words here", "same words here", "same words here", None], [None, 2, 2, 5])
     assert sorted((r.doc_id or 0, r.removed) for r in removed_lines(df).collect()) == [(0, []), (2, []), (2, []), (5, [])]
     assert removed_lines(df.limit(0)).count() == 0
+
+
+def test_only_the_result_stays_on_disk(spark):
+    folder = f"{checkpoint_root(spark)}/lines"
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    found = repeated_lines(frame(spark, near_texts()))
+    assert len(set(os.listdir(folder)) - before) == 1
+    assert found.count()
