@@ -174,7 +174,8 @@ def _followers(documents: DataFrame, words: DataFrame, pairs: DataFrame, discoun
         return [sequence[:-1], np.where(again, sequence[1:], np.uint64(0)), own]
 
     def added(history: np.ndarray, word: np.ndarray, own: np.ndarray) -> pa.RecordBatch:
-        order = np.argsort(mixed(history) ^ word)
+        # Rows with the same word lie side by side: they share most of their bytes, so the shuffle packs them well.
+        order = np.argsort(mixed(word) & ~np.uint64(0xFFFFFFFF) | mixed(history) >> np.uint64(32))
         history, word, own = history[order], word[order], own[order]
         first = np.flatnonzero(np.append(True, (history[1:] != history[:-1]) | (word[1:] != word[:-1])))
         total = np.add.reduceat(own, first)
